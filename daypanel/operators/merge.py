@@ -30,16 +30,19 @@ def merge_batch(
     batch: DataFrame,
     part_col: str,
     resolve: Callable[[DataFrame], DataFrame],
+    touched: list | None = None,
 ) -> None:
     """Merge ``batch`` into the table at ``target`` partitioned by ``part_col``.
 
     ``resolve`` receives old rows (``_batch_priority`` 0) and new rows (1) of
     the touched partitions and returns one row per key, with the same columns
-    as ``batch``.
+    as ``batch``.  ``touched`` lists the partition values of the batch when
+    the caller already knows them.
     """
     spark = batch.sparkSession
     # The partitions a batch touches: a handful of values (a month or two).
-    touched = [r[0] for r in batch.select(part_col).distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in batch.select(part_col).distinct().collect()]
     if not touched:
         return
     new = batch.withColumn(PRIORITY, F.lit(1))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.functions.numeric import round_half_even
+from daypanel.operators.joins import with_scalars
 from daypanel.operators.ranking import average_ranks
 
 
@@ -51,8 +52,8 @@ def spearman(df: DataFrame, x: str, y: str, groups: list[str] | None = None, pla
 
 
 def _join_single(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two one-row aggregates on a constant key."""
-    return left.withColumn("_k", F.lit(1)).join(right.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")
+    """Attach a one-row aggregate to every row of ``left``."""
+    return with_scalars(left, right, "left")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10, lo: float | None = None, hi: float | None = None) -> DataFrame:

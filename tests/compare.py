@@ -33,7 +33,8 @@ def rows_of_spark(df) -> list[tuple]:
 
 
 def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) AS q").fetchall()
+    cols = ", ".join(f'"{c}"' for c in columns)
+    res = con.execute(f"SELECT {cols} FROM ({sql}) AS q").fetchall()
     return [tuple(_norm(x) for x in r) for r in res]
 
 
