@@ -76,8 +76,17 @@ def histogram(df: DataFrame, column: str, bins: int = 10, lo: float | None = Non
             F.when(same, F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
         )
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("v") - F.col("lo")) / width).cast("int")
-    tagged = _join_single(vals, bounds).select(F.least(raw_bin, F.lit(bins - 1)).alias("bin"))
+    first = F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int"), F.lit(bins - 1))
+    # Correct the estimate against the edges as computed, so a value on an
+    # edge always falls in the bin that edge opens.
+    b0 = F.col("_b0")
+    fixed = (
+        F.when(F.col("v") < F.col("lo") + b0 * width, b0 - 1)
+        .when((b0 < bins - 1) & (F.col("v") >= F.col("lo") + (b0 + 1) * width), b0 + 1)
+        .otherwise(b0)
+    )
+    tagged = _join_single(vals, bounds).where(F.col("v").between(F.col("lo"), F.col("hi")))
+    tagged = tagged.withColumn("_b0", first).select(fixed.alias("bin"))
     counts = tagged.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     grid = _join_single(spark.range(bins).select(F.col("id").cast("int").alias("bin")), bounds)
     grid = grid.select(
