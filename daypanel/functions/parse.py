@@ -49,7 +49,9 @@ def parse_decimal(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """'yyyy-MM-dd' text to a date; NULL for 'unknown', malformed or impossible dates."""
     text = _col(c)
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, ISO_DATE))
+    # With the layout checked first, a plain cast is a strict parse (and
+    # faster than a pattern-based one); impossible dates such as 02-30 give NULL.
+    return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
 def parse_us_date(c: Column | str) -> Column:

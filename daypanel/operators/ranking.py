@@ -1,10 +1,12 @@
 """Exact global positions and average ranks without a single-task window.
 
-A window ordered over a whole table runs in one task.  Here the ordered key
-space is cut into contiguous ranges by boundaries taken from a small sample;
-each range is ranked in its own window partition, and the running totals of
+A window ordered over a whole table runs in one task.  Here the rows are
+range-partitioned on the ordering key (Spark samples the boundaries), each
+range is ranked in its own window partition, and the running totals of
 earlier ranges are added from a table with one row per (group, range).  The
-result is exact whatever the boundaries are; the sample only balances work.
+tagged rows are checkpointed so the range of every row is fixed before the
+two passes read it.  The result is exact whatever the boundaries are; the
+sample only balances work.
 
 Ties are handled by first collapsing rows to distinct (group, key) values
 with their multiplicity, so a value that holds a large share of the rows is
@@ -15,33 +17,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYS_PER_RANGE = 500_000
 MAX_RANGES = 4096
-SAMPLE_PER_RANGE = 8
-SEED = 20_240_101
-
-
-def _range_bounds(values: DataFrame, key: str) -> list:
-    """Sorted sample boundaries cutting the key space into roughly equal ranges."""
-    n = values.count()
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / KEYS_PER_RANGE)))
-    if ranges == 1:
-        return []
-    fraction = min(1.0, ranges * SAMPLE_PER_RANGE / n)
-    rows = values.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=SEED).collect()
-    sample = sorted(r[0] for r in rows)
-    step = max(1, len(sample) // ranges)
-    return sorted(set(sample[step::step]))
-
-
-def _range_id(key: str, bounds: list) -> Column:
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= F.col(key)))
 
 
 def positions(values: DataFrame, key: str, weight: str, groups: list[str] | None = None, name: str = "before") -> DataFrame:
@@ -50,8 +30,16 @@ def positions(values: DataFrame, key: str, weight: str, groups: list[str] | None
     ``values`` must hold each (groups, key) once; ``weight`` is its multiplicity.
     """
     groups = list(groups or [])
-    bounds = _range_bounds(values, key)
-    tagged = values.withColumn("_range", _range_id(key, bounds))
+    n = values.count()
+    ranges = max(1, min(MAX_RANGES, math.ceil(n / KEYS_PER_RANGE)))
+    if ranges == 1:
+        tagged = values.withColumn("_range", F.lit(0))
+    else:
+        tagged = (
+            values.repartitionByRange(ranges, *groups, key)
+            .withColumn("_range", F.spark_partition_id())
+            .checkpoint()
+        )
     totals = tagged.groupBy(*groups, "_range").agg(F.sum(weight).alias("_tot"))
     earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).drop("_tot")
