@@ -28,6 +28,18 @@ def _reason(checks: list[tuple[Column, str]]) -> Column:
     return F.when(joined != "", joined)
 
 
+def typed_counts(raw: DataFrame) -> DataFrame:
+    """Raw county rows (repeats kept) whose date and both counts parse, typed."""
+    return raw.select(
+        parse_iso_date("obs_date").alias("obs_date"),
+        "county",
+        "state",
+        "fips",
+        parse_int("cases").alias("cases"),
+        parse_int("deaths").alias("deaths"),
+    ).where(F.col("obs_date").isNotNull() & F.col("cases").isNotNull() & F.col("deaths").isNotNull())
+
+
 def county_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct raw county rows typed: (obs_date, county, state, fips, cases, deaths), and rejects."""
     rows = raw.distinct()

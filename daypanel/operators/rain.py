@@ -155,23 +155,32 @@ def streak_buckets(spark: SparkSession, wet_cap: int = WET_CAP, dry_cap: int = D
     return wet.unionByName(dry)
 
 
-def streak_outcomes(qualifying: DataFrame, wet_cap: int = WET_CAP, dry_cap: int = DRY_CAP) -> DataFrame:
-    """Per (kind, streak): days, mean next-day inches (2 places), percent that continue (1 place)."""
-    spark = qualifying.sparkSession
-    tagged = qualifying.select(
+def tag_streaks(qualifying: DataFrame) -> DataFrame:
+    """Each qualifying wet or dry day with its (kind, streak), next-day reading and whether the spell continues."""
+    return qualifying.select(
+        "station",
         F.when(F.col("wet"), F.lit("wet")).when(F.col("dry"), F.lit("dry")).alias("kind"),
         F.when(F.col("wet"), F.col("wet_streak")).otherwise(F.col("dry_streak")).alias("streak"),
         "next_h",
         F.when(F.col("wet"), F.col("next_wet")).otherwise(F.col("next_dry")).alias("continues"),
     ).where(F.col("kind").isNotNull())
-    agg = tagged.groupBy("kind", "streak").agg(
+
+
+def streak_sums(tagged: DataFrame, by: list[str]) -> DataFrame:
+    """Additive per-bucket sums (days, sum of next-day hundredths, continuing days) by the given keys."""
+    return tagged.groupBy(*by).agg(
         F.count(F.lit(1)).alias("days"),
         F.sum("next_h").alias("sum_next"),
         F.count_if("continues").alias("cont"),
     )
-    # The aggregate side has at most wet_cap + dry_cap rows; adaptive execution
+
+
+def outcome_table(sums: DataFrame, wet_cap: int = WET_CAP, dry_cap: int = DRY_CAP) -> DataFrame:
+    """The full (kind, streak) grid from bucket sums: days, mean next-day inches, percent continuing."""
+    spark = sums.sparkSession
+    # The sums side has at most wet_cap + dry_cap rows; adaptive execution
     # sees that at run time and broadcasts it.
-    joined = streak_buckets(spark, wet_cap, dry_cap).join(agg, ["kind", "streak"], "left")
+    joined = streak_buckets(spark, wet_cap, dry_cap).join(sums, ["kind", "streak"], "left")
     days = F.coalesce(F.col("days"), F.lit(0)).cast("bigint")
     return joined.select(
         "kind",
@@ -182,6 +191,11 @@ def streak_outcomes(qualifying: DataFrame, wet_cap: int = WET_CAP, dry_cap: int
     )
 
 
+def streak_outcomes(qualifying: DataFrame, wet_cap: int = WET_CAP, dry_cap: int = DRY_CAP) -> DataFrame:
+    """Per (kind, streak): days, mean next-day inches (2 places), percent that continue (1 place)."""
+    return outcome_table(streak_sums(tag_streaks(qualifying), ["kind", "streak"]), wet_cap, dry_cap)
+
+
 def station_summary(qualifying: DataFrame) -> DataFrame:
     """One row over all qualifying days: entities, days, mean inches, percent wet and dry."""
     agg = qualifying.agg(
