@@ -21,9 +21,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daypanel.functions.numeric import ratio_rounded, safe_divide
+from daypanel.functions.numeric import ratio_rounded, round_half_even, safe_divide
 from daypanel.functions.parse import INTEGER_TEXT, parse_iso_date
 from daypanel.operators import series
+from daypanel.operators.joins import with_scalars
 
 # Defaults of the streak study: wet at 0.50 inch or more, dry at 0.05 inch or
 # less (both inclusive), streaks capped at 10 wet and 7 dry days, 9 days of
@@ -246,3 +247,51 @@ def markov_transitions(clean: DataFrame, wet_h: int = WET_HUNDREDTHS) -> DataFra
         ratio_rounded("wet_wet", "from_wet", 1, 4).alias("p_wet_wet"),
         ratio_rounded("dry_wet", "from_dry", 1, 4).alias("p_dry_wet"),
     )
+
+
+def next_day_model(
+    qualifying: DataFrame,
+    split: dt.date,
+    rain_h: int = WET_HUNDREDTHS,
+    prior: float = 2.0,
+) -> tuple[DataFrame, DataFrame]:
+    """Learn the chance of a wet next day from the current wet and dry streak; score later days.
+
+    Days before ``split`` train a table of (wet_streak, dry_streak) ->
+    smoothed share of wet next days (``prior`` pseudo-days at the training
+    base rate); days on or after ``split`` are held out.  Returns the learned
+    table and one row of scores per sample ('train', 'test'): days, observed
+    rate, Brier score of the model and of the base rate, skill
+    (1 - model / base rate Brier), log loss and accuracy at 0.5.
+    """
+    rows = qualifying.select(
+        "wet_streak",
+        "dry_streak",
+        (F.col("next_h") >= rain_h).cast("int").alias("y"),
+        F.when(F.col("obs_date") < F.lit(split), F.lit("train")).otherwise(F.lit("test")).alias("sample"),
+    )
+    train = rows.where(F.col("sample") == "train")
+    base = train.agg(safe_divide(F.sum("y"), F.count(F.lit(1))).alias("p0"))
+    table = with_scalars(
+        train.groupBy("wet_streak", "dry_streak").agg(F.count(F.lit(1)).alias("train_days"), F.sum("y").alias("train_wet")),
+        base,
+    ).withColumn("p", (F.col("train_wet") + F.lit(prior) * F.col("p0")) / (F.col("train_days") + F.lit(prior)))
+    # The learned table has at most (wet cap + 1) x (dry cap + 1) rows.
+    scored = with_scalars(
+        rows.join(F.broadcast(table.select("wet_streak", "dry_streak", "p")), ["wet_streak", "dry_streak"], "left"), base
+    ).withColumn("p", F.coalesce("p", "p0"))
+    eps = F.lit(1e-12)
+    p = F.least(F.greatest(F.col("p"), eps), F.lit(1.0) - eps)
+    scores = scored.groupBy("sample").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("y").alias("rate"),
+        F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"),
+        F.avg((F.col("p0") - F.col("y")) ** 2).alias("base_brier"),
+        (-F.avg(F.col("y") * F.log(p) + (1 - F.col("y")) * F.log(1 - p))).alias("log_loss"),
+        F.avg(((F.col("p") >= 0.5).cast("int") == F.col("y")).cast("double")).alias("accuracy"),
+    )
+    scores = scores.withColumn("skill", 1 - F.try_divide(F.col("brier"), F.nullif(F.col("base_brier"), F.lit(0.0))))
+    out = scores.select(
+        "sample", "days", *[round_half_even(c, 4).alias(c) for c in ["rate", "brier", "base_brier", "skill", "log_loss", "accuracy"]]
+    )
+    return table.select("wet_streak", "dry_streak", "train_days", "train_wet", round_half_even("p", 4).alias("p_wet")), out

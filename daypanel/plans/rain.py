@@ -8,6 +8,8 @@ history and a next day, and aggregates by streak length.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ from daypanel.sources.sinks import write_lines, write_table
 from daypanel.sources.tables import read_table
 
 
+# Days before this date train the next-day model; later days are held out.
+MODEL_SPLIT = dt.date(2016, 1, 1)
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "station_rain")
 
@@ -83,6 +89,12 @@ def stride_sample(raw: DataFrame, k: int = 1) -> DataFrame:
     return rain.streak_outcomes(rain.qualifying_days(raw.join(chosen, "station", "left_semi")))
 
 
+def next_day_model(spark: SparkSession, folder: str, split: dt.date = MODEL_SPLIT) -> DataFrame:
+    """Scores of the streak-state model of a wet next day, on training days and on held-out later days."""
+    _, scores = rain.next_day_model(rain.qualifying_days(_raw(spark, folder)), split)
+    return scores
+
+
 def manifest_stride_sample(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
     return stride_sample(_raw(spark, folder), k)
 

@@ -105,3 +105,25 @@ def test_spell_lengths_count_complete_runs(spark):
     rows = rows_for("S5", [60, 60, 0, 0, 0, 20, 60, None, 60, 60, 60])
     got = {(r.kind, r.length): r.spells for r in rain.spell_lengths(rain.clean_days(spark.createDataFrame(rows, SCHEMA), None, None)).collect()}
     assert got == {("wet", 2): 1, ("dry", 3): 1, ("wet", 1): 1, ("wet", 3): 1}
+
+
+def test_next_day_model_learns_persistence_and_matches_counts(spark):
+    """A persistent made-up weather series: the model must beat the base rate on held-out days."""
+    rnd = random.Random(8)
+    readings, wet = [], False
+    for _ in range(3000):
+        wet = rnd.random() < (0.7 if wet else 0.15)
+        readings.append(rnd.choice([60, 90, 150]) if wet else rnd.choice([0, 0, 3, 20]))
+    rows = rows_for("S9", readings, start=dt.date(2005, 1, 1))
+    q = rain.qualifying_days(spark.createDataFrame(rows, SCHEMA))
+    split = dt.date(2010, 1, 1)
+    table, scores = rain.next_day_model(q, split)
+    by_sample = {r.sample: r for r in scores.collect()}
+    assert by_sample["test"].skill > 0.05 and by_sample["test"].days > 0
+    pdf = q.select("wet_streak", "dry_streak", "next_h", "obs_date").toPandas()
+    train = pdf[pdf.obs_date < split]
+    p0 = (train.next_h >= 50).mean()
+    g = train.assign(y=(train.next_h >= 50).astype(int)).groupby(["wet_streak", "dry_streak"])["y"].agg(["count", "sum"])
+    got = {(r.wet_streak, r.dry_streak): r.p_wet for r in table.collect()}
+    for (ws, ds), row in g.iterrows():
+        assert abs(got[(ws, ds)] - round((row["sum"] + 2 * p0) / (row["count"] + 2), 4)) < 1e-9
