@@ -57,7 +57,7 @@ def station_days(raw: DataFrame, start: dt.date | None = START, end: dt.date | N
     """One row per (station, obs_date) of the raw rows.
 
     Columns: station, obs_date (NULL groups rows whose date does not parse),
-    raw_rows, name_null (some row of the day has no name), h (largest clean
+    day (its day number), raw_rows, name_null (some row of the day has no name), h (largest clean
     reading of the day within [start, end], NULL when none).
     """
     d = parse_iso_date(F.col("obs_date"))
@@ -73,7 +73,7 @@ def station_days(raw: DataFrame, start: dt.date | None = START, end: dt.date | N
             F.col("name").isNull().alias("name_null"),
             F.when(in_range, clean_reading(raw)).alias("h"),
         )
-        .groupBy("station", "obs_date")
+        .groupBy("station", "obs_date", series.day_number(d).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("raw_rows"),
             F.max("name_null").alias("name_null"),
@@ -89,7 +89,8 @@ def with_station_gates(days: DataFrame, mean_bounds: tuple[float, float] = MEAN_
     mean4: station mean in inches of clean days, rounded half to even to 4 places.
     kept: neither gate drops the station.
     """
-    w = Window.partitionBy("station")
+    # Ordered like the calendar windows that follow, so the rows are sorted once.
+    w = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lo, hi = mean_bounds
     mean4 = ratio_rounded(F.sum("h").over(w), F.count("h").over(w), 100, 0) / F.lit(10000.0)
     first_unnamed = F.min_by(F.col("name_null"), F.col("obs_date")).over(w)
@@ -109,7 +110,7 @@ def clean_days(
     """Clean, gated station-days: (station, obs_date, day, h)."""
     gated = with_station_gates(station_days(raw, start, end), mean_bounds)
     return gated.where(F.col("kept") & F.col("h").isNotNull() & F.col("obs_date").isNotNull()).select(
-        "station", "obs_date", series.day_number("obs_date").alias("day"), "h"
+        "station", "obs_date", "day", "h"
     )
 
 
@@ -128,10 +129,14 @@ def day_features(
     """
     wet = F.col("h") >= wet_h
     dry = F.col("h") <= dry_h
-    out = series.with_full_history(clean, "station", "day", history, 1)
-    out = series.with_next_day_value(out, "station", "day", "h", "next_h")
-    out = series.with_streak(out, "station", "day", wet, wet_cap, "wet_streak")
-    out = series.with_streak(out, "station", "day", dry, dry_cap, "dry_streak")
+    # All window expressions in one select: one window operator per series.
+    out = clean.select(
+        "*",
+        series.full_history("station", "day", history, 1).alias("qualifies"),
+        series.next_day_value("station", "day", "h").alias("next_h"),
+        series.streak("station", "day", wet, wet_cap).alias("wet_streak"),
+        series.streak("station", "day", dry, dry_cap).alias("dry_streak"),
+    )
     return out.select(
         "*",
         wet.alias("wet"),

@@ -3,7 +3,8 @@
 Every operator assumes one row per (entity, date) and uses calendar days
 (``unix_date``), not row counts, so a missing day is never mistaken for the
 previous one.  All windows of one series share a single partitioning by
-entity, so a chain of them costs one shuffle.
+entity, so a chain of them costs one shuffle; the Column forms let a caller
+put them in one ``select`` so Spark evaluates them in one window operator.
 """
 
 from __future__ import annotations
@@ -22,37 +23,52 @@ def calendar_window(entity: str, day: str = "day"):
     return Window.partitionBy(entity).orderBy(day)
 
 
-def with_full_history(df: DataFrame, entity: str, day: str, before: int, after: int = 1, name: str = "qualifies") -> DataFrame:
-    """Flag rows whose ``before`` previous calendar days and ``after`` next days all exist."""
+def full_history(entity: str, day: str, before: int, after: int = 1) -> Column:
+    """True when the ``before`` previous calendar days and ``after`` next days all have rows."""
     w = calendar_window(entity, day)
     back = F.lit(True) if before == 0 else (F.col(day) - F.lag(day, before).over(w)) == before
     ahead = F.lit(True) if after == 0 else (F.lead(day, after).over(w) - F.col(day)) == after
-    return df.withColumn(name, F.coalesce(back & ahead, F.lit(False)))
+    return F.coalesce(back & ahead, F.lit(False))
 
 
-def with_next_day_value(df: DataFrame, entity: str, day: str, value: str, name: str) -> DataFrame:
+def next_day_value(entity: str, day: str, value: str) -> Column:
     """The value on the next calendar day, NULL when that day has no row."""
     w = calendar_window(entity, day)
-    return df.withColumn(name, F.when(F.lead(day).over(w) == F.col(day) + 1, F.lead(value).over(w)))
-
-
-def with_calendar_lag(df: DataFrame, entity: str, day: str, value: str, days: int, name: str) -> DataFrame:
-    """The value exactly ``days`` calendar days earlier, NULL when absent."""
-    w = calendar_window(entity, day).rangeBetween(-days, -days)
-    return df.withColumn(name, F.max(value).over(w))
+    return F.when(F.lead(day).over(w) == F.col(day) + 1, F.lead(value).over(w))
 
 
-def with_streak(df: DataFrame, entity: str, day: str, state: Column, cap: int, name: str) -> DataFrame:
+def streak(entity: str, day: str, state: Column, cap: int) -> Column:
     """Consecutive calendar days in ``state`` ending today, capped at ``cap``; 0 when not in state.
 
     The count looks back ``cap`` days only.  It is exact on rows whose
-    previous ``cap - 1`` days all exist (see ``with_full_history``); elsewhere
-    a missing day inside the look-back is not seen as a break.
+    previous ``cap - 1`` days all exist (see ``full_history``); elsewhere a
+    missing day inside the look-back is not seen as a break.
     """
     w = calendar_window(entity, day).rangeBetween(-cap, 0)
     last_break = F.max(F.when(~state, F.col(day))).over(w)
     run = F.least(F.lit(cap), F.col(day) - F.coalesce(last_break, F.col(day) - cap))
-    return df.withColumn(name, F.when(state, run).otherwise(F.lit(0)).cast("int"))
+    return F.when(state, run).otherwise(F.lit(0)).cast("int")
+
+
+def with_full_history(df: DataFrame, entity: str, day: str, before: int, after: int = 1, name: str = "qualifies") -> DataFrame:
+    """Flag rows whose ``before`` previous calendar days and ``after`` next days all exist."""
+    return df.withColumn(name, full_history(entity, day, before, after))
+
+
+def with_next_day_value(df: DataFrame, entity: str, day: str, value: str, name: str) -> DataFrame:
+    """The value on the next calendar day, NULL when that day has no row."""
+    return df.withColumn(name, next_day_value(entity, day, value))
+
+
+def with_calendar_lag(df: DataFrame, entity: str, day: str, value: str, days: int, name: str) -> DataFrame:
+    """The value exactly ``days`` calendar days earlier, NULL when absent."""
+    w = calendar_window(entity, day).rangeBetween(-days, -days)
+    return df.withColumn(name, F.max(value).over(w))
+
+
+def with_streak(df: DataFrame, entity: str, day: str, state: Column, cap: int, name: str) -> DataFrame:
+    """Consecutive calendar days in ``state`` ending today, capped at ``cap`` (see ``streak``)."""
+    return df.withColumn(name, streak(entity, day, state, cap))
 
 
 def with_previous_present(df: DataFrame, entity: str, day: str, value: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.functions.parse import parse_iso_date
-from daypanel.operators import rain, ranking, series
+from daypanel.operators import rain, ranking
 from daypanel.operators.clean import typed_station_rain
 from daypanel.plans.sqltext import sql_int_plain, sql_iso_date
 from daypanel.session import run_folder
@@ -59,9 +59,7 @@ def station_row_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.max("first_unnamed").alias("first_unnamed"),
         F.max("kept").alias("kept"),
     )
-    clean = gated.where(F.col("kept") & F.col("h").isNotNull() & F.col("obs_date").isNotNull()).select(
-        "station", series.day_number("obs_date").alias("day"), "h"
-    )
+    clean = gated.where(F.col("kept") & F.col("h").isNotNull() & F.col("obs_date").isNotNull()).select("station", "day", "h")
     qual = rain.day_features(clean).where("qualifies").groupBy("station").agg(F.count(F.lit(1)).alias("qualifying"))
     out = per_station.join(qual, "station", "left")
     status = (
