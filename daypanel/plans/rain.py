@@ -322,3 +322,25 @@ SELECT station, min(d) AS first_date, max(d) AS last_date, CAST(count(DISTINCT d
   CAST(count(*) FILTER (WHERE v < 0) AS BIGINT) AS negative
 FROM raw GROUP BY station
 """
+
+RAIN_STATION_ROW_AUDIT_SQL = _QUALIFYING_SQL + """,
+raw_counts AS (SELECT station, count(*) AS raw_rows FROM raw GROUP BY station),
+in_range AS (
+  SELECT station, count(DISTINCT d) AS clean_rows, round_even(sum(h) * 100 / count(*), 0) / 10000.0 AS mean4
+  FROM (
+    SELECT station, d, max(v) AS h FROM raw
+    WHERE d BETWEEN DATE '2000-01-01' AND DATE '2022-01-01' AND v >= 0 AND dly_sum_qf IS DISTINCT FROM 'P'
+    GROUP BY station, d
+  ) GROUP BY station
+),
+qualifying AS (SELECT station, count(*) AS n FROM feat GROUP BY station)
+SELECT r.station, CAST(r.raw_rows AS BIGINT) AS raw_rows, CAST(coalesce(c.clean_rows, 0) AS BIGINT) AS clean_rows,
+  CAST(coalesce(q.n, 0) AS BIGINT) AS qualifying,
+  CASE WHEN u.station IS NOT NULL THEN 'no_name'
+       WHEN c.mean4 IS NULL OR NOT (c.mean4 BETWEEN 0 AND 99) THEN 'mean_out_of_range'
+       ELSE 'kept' END AS status
+FROM raw_counts r
+LEFT JOIN in_range c USING (station)
+LEFT JOIN qualifying q USING (station)
+LEFT JOIN unnamed_first u USING (station)
+"""

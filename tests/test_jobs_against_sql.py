@@ -17,6 +17,7 @@ JOBS = [
     (rain.streak_outcomes, rain.RAIN_STREAK_OUTCOMES_SQL),
     (rain.station_summary, rain.RAIN_STATION_SUMMARY_SQL),
     (rain.station_manifest, rain.RAIN_STATION_MANIFEST_SQL),
+    (rain.station_row_audit, rain.RAIN_STATION_ROW_AUDIT_SQL),
     (rain.spell_lengths, rain.RAIN_SPELL_LENGTHS_SQL),
     (rain.markov_transition, rain.RAIN_MARKOV_TRANSITION_SQL),
     (rain.load_station_rain, rain.LOAD_STATION_RAIN_SQL),
