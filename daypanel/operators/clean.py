@@ -55,6 +55,22 @@ def county_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def typed_vaccinations(raw: DataFrame) -> DataFrame:
+    """Raw vaccination rows (repeats kept) whose date and both counters parse, typed."""
+    return raw.select(
+        parse_us_date("report_date").alias("report_date"),
+        "fips",
+        "recip_county",
+        "recip_state",
+        parse_int("series_complete_yes").alias("series_complete_yes"),
+        parse_int("administered_dose1_recip").alias("administered_dose1_recip"),
+    ).where(
+        F.col("report_date").isNotNull()
+        & F.col("series_complete_yes").isNotNull()
+        & F.col("administered_dose1_recip").isNotNull()
+    )
+
+
 def vaccinations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct raw vaccination rows typed, and rejects."""
     rows = raw.distinct()

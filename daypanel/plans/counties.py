@@ -161,10 +161,9 @@ def preventable_control_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_counts(counts: DataFrame) -> DataFrame:
     """One row per (fips, obs_date) of parsing rows with a code: the largest cases and deaths."""
-    good, _ = clean.county_counts(counts)
-    return good.where(F.col("fips").isNotNull()).groupBy("fips", "obs_date").agg(
-        F.max("cases").alias("cases"), F.max("deaths").alias("deaths")
-    )
+    # Repeated rows cannot change a maximum, so no separate de-duplication pass.
+    typed = clean.typed_counts(counts).where(F.col("fips").isNotNull())
+    return typed.groupBy("fips", "obs_date").agg(F.max("cases").alias("cases"), F.max("deaths").alias("deaths"))
 
 
 def county_counts_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -191,9 +190,10 @@ def county_counts_upsert(spark: SparkSession, folder: str, target: str | None =
 
 def weekly_rates(keyed: DataFrame, population: DataFrame) -> DataFrame:
     """Seven-day changes and their rates per 100,000 for dates with a row 7 days earlier."""
-    days = keyed.withColumn("day", series.day_number("obs_date"))
-    days = series.with_calendar_lag(days, "fips", "day", "cases", 7, "cases_prev")
-    days = series.with_calendar_lag(days, "fips", "day", "deaths", 7, "deaths_prev")
+    w = series.calendar_window("fips", "day").rangeBetween(-7, -7)
+    days = keyed.withColumn("day", series.day_number("obs_date")).select(
+        "*", F.max("cases").over(w).alias("cases_prev"), F.max("deaths").over(w).alias("deaths_prev")
+    )
     weekly = days.where(F.col("cases_prev").isNotNull()).select(
         "fips",
         "obs_date",

@@ -159,7 +159,8 @@ def county_key_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def vaccination_population_check(spark: SparkSession, folder: str) -> DataFrame:
     """County-days whose counters exceed the population or whose completed count fell."""
-    good, _ = clean.vaccinations(read_table(spark, folder, "vaccinations"))
+    # Repeated rows cannot change a maximum, so no separate de-duplication pass.
+    good = clean.typed_vaccinations(read_table(spark, folder, "vaccinations"))
     per_day = good.where(F.col("fips").isNotNull()).groupBy("fips", "report_date").agg(
         F.max("series_complete_yes").alias("full"), F.max("administered_dose1_recip").alias("one")
     )
