@@ -24,13 +24,21 @@ KEYS_PER_RANGE = 500_000
 MAX_RANGES = 4096
 
 
-def positions(values: DataFrame, key: str, weight: str, groups: list[str] | None = None, name: str = "before") -> DataFrame:
+def positions(
+    values: DataFrame,
+    key: str,
+    weight: str,
+    groups: list[str] | None = None,
+    name: str = "before",
+    size_hint: int | None = None,
+) -> DataFrame:
     """Add ``name``: the total weight of rows in the same group with a smaller key.
 
     ``values`` must hold each (groups, key) once; ``weight`` is its multiplicity.
+    ``size_hint`` (an upper bound on the rows of ``values``) saves counting them.
     """
     groups = list(groups or [])
-    n = values.count()
+    n = values.count() if size_hint is None else size_hint
     ranges = max(1, min(MAX_RANGES, math.ceil(n / KEYS_PER_RANGE)))
     if ranges == 1:
         tagged = values.withColumn("_range", F.lit(0))
@@ -49,14 +57,16 @@ def positions(values: DataFrame, key: str, weight: str, groups: list[str] | None
     return out.withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint")).drop("_range", "_off", "_in")
 
 
-def average_ranks(df: DataFrame, value: str, groups: list[str] | None = None, name: str = "rank") -> DataFrame:
+def average_ranks(
+    df: DataFrame, value: str, groups: list[str] | None = None, name: str = "rank", size_hint: int | None = None
+) -> DataFrame:
     """Distinct (groups, value) with the average rank (1-based) that ties share.
 
     NULL values are not ranked.  Output columns: groups..., value, ``name``.
     """
     groups = list(groups or [])
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    pos = positions(counts, value, "_n", groups, "_before")
+    pos = positions(counts, value, "_n", groups, "_before", size_hint)
     avg = F.col("_before") + (F.col("_n") + F.lit(1)) / F.lit(2.0)
     return pos.select(*groups, value, avg.alias(name))
 

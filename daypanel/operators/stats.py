@@ -34,16 +34,20 @@ def pearson(df: DataFrame, x: str, y: str, groups: list[str] | None = None, plac
     return pairs.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), rho.alias("rho"))
 
 
-def spearman(df: DataFrame, x: str, y: str, groups: list[str] | None = None, places: int | None = 3) -> DataFrame:
+def spearman(
+    df: DataFrame, x: str, y: str, groups: list[str] | None = None, places: int | None = 3, size_hint: int | None = None
+) -> DataFrame:
     """Per group: rows, complete pairs n and Spearman rho from average ranks.
 
     Ranks are computed over the complete pairs only, by the exact distributed
     ranking of ``average_ranks``; rho is the Pearson correlation of the ranks.
+    ``size_hint``, an upper bound on the rows of ``df``, saves counting them.
     """
     groups = list(groups or [])
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*groups, x, y)
-    rx = average_ranks(pairs, x, groups, "_rx")
-    ry = average_ranks(pairs, y, groups, "_ry")
+    hint = df.count() if size_hint is None else size_hint
+    rx = average_ranks(pairs, x, groups, "_rx", hint)
+    ry = average_ranks(pairs, y, groups, "_ry", hint)
     ranked = pairs.join(rx, [*groups, x]).join(ry, [*groups, y])
     rho = pearson(ranked, "_rx", "_ry", groups, places)
     rows = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"))

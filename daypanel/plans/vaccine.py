@@ -99,8 +99,10 @@ def _stored_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spearman_by_exposure(rows: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """Spearman rho of the death rate with each exposure, stacked with an ``exposure`` label."""
+    size = rows.count()
     parts = [
-        stats.spearman(rows, e, "deaths_per_100k", groups).select(*(groups or []), F.lit(e).alias("exposure"), "rows", "n", "rho")
+        stats.spearman(rows, e, "deaths_per_100k", groups, size_hint=size).select(*(groups or []), F.lit(e).alias("exposure"), "rows", "n", "rho")
         for e in EXPOSURES
     ]
     return reduce(DataFrame.unionByName, parts)
