@@ -118,20 +118,31 @@ def scatter_points(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column: n, mean, sample sd, min, interpolated quartiles, max over non-NULL values."""
-    parts = []
-    for c in columns:
+    """Per column: n, mean, sample sd, min, interpolated quartiles, max over non-NULL values.
+
+    One aggregate computes every column's statistics in a single pass; the
+    one-row result is then turned into one row per column.
+    """
+    stats_names = ["n", "mean", "sd", "min", "q25", "q50", "q75", "max"]
+    aggs = []
+    for i, c in enumerate(columns):
         v = F.col(c).cast("double")
-        agg = df.agg(
-            F.count(v).alias("n"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("sd"),
-            F.min(v).alias("min"),
-            F.percentile(v, F.lit(0.25)).alias("q25"),
-            F.percentile(v, F.lit(0.5)).alias("q50"),
-            F.percentile(v, F.lit(0.75)).alias("q75"),
-            F.max(v).alias("max"),
-        )
-        parts.append(agg.select(F.lit(c).alias("column"), "*"))
-    out = reduce(DataFrame.unionByName, parts)
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.avg(v).alias(f"mean{i}"),
+            F.stddev_samp(v).alias(f"sd{i}"),
+            F.min(v).alias(f"min{i}"),
+            F.percentile(v, F.lit(0.25)).alias(f"q25{i}"),
+            F.percentile(v, F.lit(0.5)).alias(f"q50{i}"),
+            F.percentile(v, F.lit(0.75)).alias(f"q75{i}"),
+            F.max(v).alias(f"max{i}"),
+        ]
+    one_row = df.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(F.lit(c).alias("column"), *[F.col(f"{s}{i}").alias(s) for s in stats_names])
+            for i, c in enumerate(columns)
+        ]
+    )
+    out = one_row.select(F.inline(rows))
     return out.withColumn("sd", F.when(F.col("n") >= 2, F.col("sd")))
