@@ -60,52 +60,72 @@ def _join_single(left: DataFrame, right: DataFrame) -> DataFrame:
     return with_scalars(left, right, "left")
 
 
-def histogram(df: DataFrame, column: str, bins: int = 10, lo: float | None = None, hi: float | None = None) -> DataFrame:
-    """Equal-width histogram with every bin emitted.
+def _binned(long: DataFrame, bounds: DataFrame, bins: int) -> DataFrame:
+    """Bin counts of (column, v) rows against per-column (lo, hi) bounds, every bin emitted.
 
-    Without bounds, the range is the column's minimum to maximum (widened by
-    0.5 each way when constant).  The last bin is closed.  With bounds, values
-    outside [lo, hi] are ignored.  Columns: bin, lower, upper, n.
+    ``bounds`` has one row per column, so it is broadcast.  The bin index is
+    estimated from the width, then corrected against the edges as computed,
+    so a value on an edge always falls in the bin that edge opens.
     """
-    spark = df.sparkSession
-    vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    if lo is not None and hi is not None:
-        vals = vals.where(F.col("v").between(lo, hi))
-        bounds = spark.range(1).select(F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"))
-    else:
-        mm = vals.agg(F.min("v").alias("mn"), F.max("v").alias("mx"))
-        same = F.col("mn") == F.col("mx")
-        bounds = mm.select(
-            F.when(same, F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-            F.when(same, F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
-        )
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    first = F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int"), F.lit(bins - 1))
-    # Correct the estimate against the edges as computed, so a value on an
-    # edge always falls in the bin that edge opens.
     b0 = F.col("_b0")
     fixed = (
         F.when(F.col("v") < F.col("lo") + b0 * width, b0 - 1)
         .when((b0 < bins - 1) & (F.col("v") >= F.col("lo") + (b0 + 1) * width), b0 + 1)
         .otherwise(b0)
     )
-    tagged = _join_single(vals, bounds).where(F.col("v").between(F.col("lo"), F.col("hi")))
-    tagged = tagged.withColumn("_b0", first).select(fixed.alias("bin"))
-    counts = tagged.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = _join_single(spark.range(bins).select(F.col("id").cast("int").alias("bin")), bounds)
+    b = F.broadcast(bounds)
+    tagged = long.join(b, "column").where(F.col("v").between(F.col("lo"), F.col("hi")))
+    tagged = tagged.withColumn("_b0", F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int"), F.lit(bins - 1)))
+    counts = tagged.select("column", fixed.alias("bin")).groupBy("column", "bin").agg(F.count(F.lit(1)).alias("n"))
+    grid = bounds.select("column", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     grid = grid.select(
+        "column",
         "bin",
         (F.col("lo") + F.col("bin") * width).alias("lower"),
         F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
     )
-    out = grid.join(counts, "bin", "left")
-    return out.select("bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    out = grid.join(counts, ["column", "bin"], "left")
+    return out.select("column", "bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+def _long(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, v) rows of the non-NULL values of the given columns, as doubles."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
+    return df.select(F.inline(pairs)).where(F.col("v").isNotNull())
 
 
 def histograms(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
-    """``histogram`` of each column, stacked with a ``column`` label."""
-    parts = [histogram(df, c, bins).select(F.lit(c).alias("column"), "*") for c in columns]
-    return reduce(DataFrame.unionByName, parts)
+    """Equal-width histograms of several columns in one pass, every bin emitted.
+
+    Each column's range is its minimum to maximum (widened by 0.5 each way
+    when constant); the last bin is closed.  Columns: column, bin, lower,
+    upper, n.
+    """
+    long = _long(df, columns)
+    mm = long.groupBy("column").agg(F.min("v").alias("mn"), F.max("v").alias("mx"))
+    same = F.col("mn") == F.col("mx")
+    bounds = mm.select(
+        "column",
+        F.when(same, F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
+        F.when(same, F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
+    )
+    # A column with no values still gets its bins, with NULL edges.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    bounds = names.join(bounds, "column", "left")
+    return _binned(long, bounds, bins)
+
+
+def histogram(df: DataFrame, column: str, bins: int = 10, lo: float | None = None, hi: float | None = None) -> DataFrame:
+    """Equal-width histogram of one column: bin, lower, upper, n.
+
+    Without bounds, as ``histograms``.  With bounds, values outside [lo, hi]
+    are ignored and the bins split [lo, hi].
+    """
+    if lo is None or hi is None:
+        return histograms(df, [column], bins).drop("column")
+    bounds = df.sparkSession.createDataFrame([(column, float(lo), float(hi))], "column string, lo double, hi double")
+    return _binned(_long(df, [column]), bounds, bins).drop("column")
 
 
 def scatter_points(df: DataFrame, x: str, y: str) -> DataFrame:
