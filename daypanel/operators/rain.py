@@ -39,6 +39,9 @@ START = dt.date(2000, 1, 1)
 END = dt.date(2022, 1, 1)
 MEAN_BOUNDS = (0.0, 99.0)
 REJECT_FLAG = "P"
+# Meteorological seasons in month order of their start: December to February
+# is winter, then three-month blocks of spring, summer and autumn.
+SEASONS = ("winter", "spring", "summer", "autumn")
 
 
 def reading_hundredths(raw_value: Column) -> Column:
@@ -161,10 +164,21 @@ def streak_buckets(spark: SparkSession, wet_cap: int = WET_CAP, dry_cap: int = D
     return wet.unionByName(dry)
 
 
-def tag_streaks(qualifying: DataFrame) -> DataFrame:
-    """Each qualifying wet or dry day with its (kind, streak), next-day reading and whether the spell continues."""
+def season_of(date: Column | str) -> Column:
+    """Meteorological season name of a date (December belongs to the following winter)."""
+    month = F.month(date)
+    index = (month % 12 / 3).cast("int") + 1
+    return F.element_at(F.array(*[F.lit(s) for s in SEASONS]), index)
+
+
+def tag_streaks(qualifying: DataFrame, keep: tuple[Column | str, ...] = ()) -> DataFrame:
+    """Each qualifying wet or dry day with its (kind, streak), next-day reading and whether the spell continues.
+
+    ``keep`` adds columns (or expressions) of the streak day to the result.
+    """
     return qualifying.select(
         "station",
+        *keep,
         F.when(F.col("wet"), F.lit("wet")).when(F.col("dry"), F.lit("dry")).alias("kind"),
         F.when(F.col("wet"), F.col("wet_streak")).otherwise(F.col("dry_streak")).alias("streak"),
         "next_h",
@@ -181,14 +195,25 @@ def streak_sums(tagged: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def outcome_table(sums: DataFrame, wet_cap: int = WET_CAP, dry_cap: int = DRY_CAP) -> DataFrame:
-    """The full (kind, streak) grid from bucket sums: days, mean next-day inches, percent continuing."""
+def outcome_table(
+    sums: DataFrame, wet_cap: int = WET_CAP, dry_cap: int = DRY_CAP, groups: dict[str, tuple] | None = None
+) -> DataFrame:
+    """The full (kind, streak) grid from bucket sums: days, mean next-day inches, percent continuing.
+
+    ``groups`` maps extra grouping columns of ``sums`` to all of their
+    values; the grid then holds every (group values, kind, streak).
+    """
     spark = sums.sparkSession
-    # The sums side has at most wet_cap + dry_cap rows; adaptive execution
-    # sees that at run time and broadcasts it.
-    joined = streak_buckets(spark, wet_cap, dry_cap).join(sums, ["kind", "streak"], "left")
+    grid = streak_buckets(spark, wet_cap, dry_cap)
+    for name, values in (groups or {}).items():
+        grid = grid.select(F.explode(F.array(*[F.lit(v) for v in values])).alias(name), *grid.columns)
+    by = [*(groups or {}), "kind", "streak"]
+    # The sums side has at most (wet_cap + dry_cap) x group values rows;
+    # adaptive execution sees that at run time and broadcasts it.
+    joined = grid.join(sums, by, "left")
     days = F.coalesce(F.col("days"), F.lit(0)).cast("bigint")
     return joined.select(
+        *(groups or {}),
         "kind",
         "streak",
         days.alias("days"),
@@ -202,6 +227,13 @@ def streak_outcomes(qualifying: DataFrame, wet_cap: int = WET_CAP, dry_cap: int
     return outcome_table(streak_sums(tag_streaks(qualifying), ["kind", "streak"]), wet_cap, dry_cap)
 
 
+def streak_outcomes_by_season(qualifying: DataFrame, wet_cap: int = WET_CAP, dry_cap: int = DRY_CAP) -> DataFrame:
+    """The streak table per meteorological season of the streak day: 4 x (wet_cap + dry_cap) rows."""
+    tagged = tag_streaks(qualifying, keep=(season_of("obs_date").alias("season"),))
+    sums = streak_sums(tagged, ["season", "kind", "streak"])
+    return outcome_table(sums, wet_cap, dry_cap, groups={"season": SEASONS})
+
+
 def station_summary(qualifying: DataFrame) -> DataFrame:
     """One row over all qualifying days: entities, days, mean inches, percent wet and dry."""
     agg = qualifying.agg(

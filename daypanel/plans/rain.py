@@ -35,6 +35,15 @@ def streak_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return rain.streak_outcomes(rain.qualifying_days(_raw(spark, folder)))
 
 
+def streak_outcomes_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The streak table split by the meteorological season of the streak day.
+
+    Shows whether wet and dry spells persist differently in winter, spring,
+    summer and autumn; every season has the full 17-row grid.
+    """
+    return rain.streak_outcomes_by_season(rain.qualifying_days(_raw(spark, folder)))
+
+
 def station_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Stations, days, mean rain and wet/dry shares over the qualifying days."""
     return rain.station_summary(rain.qualifying_days(_raw(spark, folder)))
@@ -247,6 +256,26 @@ SELECT g.kind, g.streak, CAST(coalesce(a.days, 0) AS BIGINT) AS days,
 FROM grid g LEFT JOIN agg a USING (kind, streak)
 """
 
+RAIN_STREAK_OUTCOMES_BY_SEASON_SQL = _QUALIFYING_SQL + """
+, agg AS (
+  SELECT CASE WHEN month(d) IN (12, 1, 2) THEN 'winter' WHEN month(d) IN (3, 4, 5) THEN 'spring'
+              WHEN month(d) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season,
+    kind, streak, count(*) AS days, sum(next_h) AS sum_next,
+    count(*) FILTER (WHERE (kind = 'wet' AND next_h >= 50) OR (kind = 'dry' AND next_h <= 5)) AS cont
+  FROM feat WHERE kind IS NOT NULL GROUP BY ALL
+),
+grid AS (
+  SELECT unnest(['winter', 'spring', 'summer', 'autumn']) AS season, kind, streak FROM (
+    SELECT 'wet' AS kind, CAST(range AS INTEGER) AS streak FROM range(1, 11)
+    UNION ALL SELECT 'dry', CAST(range AS INTEGER) FROM range(1, 8)
+  )
+)
+SELECT g.season, g.kind, g.streak, CAST(coalesce(a.days, 0) AS BIGINT) AS days,
+  round_even(a.sum_next / a.days, 0) / 100.0 AS mean_next,
+  round_even(a.cont * 1000 / CAST(a.days AS DOUBLE), 0) / 10.0 AS pct_continues
+FROM grid g LEFT JOIN agg a USING (season, kind, streak)
+"""
+
 RAIN_STATION_SUMMARY_SQL = _QUALIFYING_SQL + """
 SELECT CAST(count(DISTINCT station) AS BIGINT) AS entities, CAST(count(*) AS BIGINT) AS days,
   round_even(sum(h) / CAST(NULLIF(count(*), 0) AS DOUBLE), 0) / 100.0 AS mean,

@@ -15,6 +15,7 @@ from daypanel.plans import cases, counties, geography, profiles, rain, survey, t
 
 JOBS = [
     (rain.streak_outcomes, rain.RAIN_STREAK_OUTCOMES_SQL),
+    (rain.streak_outcomes_by_season, rain.RAIN_STREAK_OUTCOMES_BY_SEASON_SQL),
     (rain.station_summary, rain.RAIN_STATION_SUMMARY_SQL),
     (rain.station_manifest, rain.RAIN_STATION_MANIFEST_SQL),
     (rain.station_row_audit, rain.RAIN_STATION_ROW_AUDIT_SQL),

@@ -127,3 +127,26 @@ def test_next_day_model_learns_persistence_and_matches_counts(spark):
     got = {(r.wet_streak, r.dry_streak): r.p_wet for r in table.collect()}
     for (ws, ds), row in g.iterrows():
         assert abs(got[(ws, ds)] - round((row["sum"] + 2 * p0) / (row["count"] + 2), 4)) < 1e-9
+
+
+def test_seasons_split_the_streak_table(spark):
+    # Made-up readings spanning a year boundary: winter and spring days both qualify.
+    readings = [random.Random(7).choice([0, 3, 60, 80, 20]) for _ in range(140)]
+    rows = rows_for("S1", readings, start=dt.date(2004, 11, 20))
+    raw = spark.createDataFrame(rows, SCHEMA)
+    qual = rain.qualifying_days(raw)
+    by_season = {
+        (r.season, r.kind, r.streak): r.days for r in rain.streak_outcomes_by_season(qual).collect()
+    }
+    assert len(by_season) == 4 * (rain.WET_CAP + rain.DRY_CAP)
+    overall = {(r.kind, r.streak): r.days for r in rain.streak_outcomes(qual).collect()}
+    for (kind, streak), days in overall.items():
+        assert sum(by_season[(s, kind, streak)] for s in rain.SEASONS) == days
+    seasons = dict(
+        spark.createDataFrame([(dt.date(2005, m, 1),) for m in range(1, 13)], "d date")
+        .select("d", rain.season_of("d").alias("s"))
+        .collect()
+    )
+    assert [seasons[dt.date(2005, m, 1)] for m in (12, 1, 2, 3, 6, 9, 11)] == [
+        "winter", "winter", "winter", "spring", "summer", "autumn", "autumn"
+    ]
