@@ -97,6 +97,73 @@ def coverage_audit(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) ->
     return coverage_from_summary(country_summary(_cases(spark, folder)), _official(spark, folder), as_of)
 
 
+def coverage_history(cases: DataFrame, official: DataFrame) -> DataFrame:
+    """Per country and month end: line-list cases and deaths to date against the official totals then.
+
+    Months run without gaps from the country's first to its last valid
+    confirmation month.  The line list is first reduced to one row per
+    (country, month) with a partial aggregate, so the running sums and the
+    month grid hold at most one row per country and calendar month whatever
+    the number of cases.  The official side is reduced to the last report of
+    each (country code, month) and carried forward over months without one.
+    """
+    dated = cases.where(F.col("confirmed_date").isNotNull())
+    monthly = dated.groupBy("country", F.last_day("confirmed_date").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("outcome") == "death").alias("n_death"),
+        F.max("confirmed_date").alias("latest_in_month"),
+    )
+    bounds = monthly.groupBy("country").agg(
+        F.min("month_end").alias("first_end"), F.max("month_end").alias("last_end")
+    )
+    months = F.sequence(F.trunc("first_end", "month"), F.trunc("last_end", "month"), F.expr("INTERVAL 1 MONTH"))
+    grid = bounds.select("country", F.transform(months, F.last_day).alias("ends")).select(
+        "country", F.explode("ends").alias("month_end")
+    )
+    # Each report is filed under its month end; reports from before the
+    # country's first case month count for that first month.
+    filed = official.where(F.col("date_reported").isNotNull()).join(
+        bounds.select(F.col("country").alias("country_code"), "first_end"), "country_code"
+    )
+    per_month = filed.groupBy(
+        F.col("country_code").alias("country"),
+        F.greatest(F.last_day("date_reported"), F.col("first_end")).alias("month_end"),
+    ).agg(
+        F.max_by(
+            F.struct("date_reported", "cumulative_cases", "cumulative_deaths"), F.col("date_reported")
+        ).alias("report")
+    )
+    joined = grid.join(monthly, ["country", "month_end"], "left").join(per_month, ["country", "month_end"], "left")
+    w = Window.partitionBy("country").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
+    running = joined.select(
+        "country",
+        "month_end",
+        F.sum(F.coalesce("n", F.lit(0))).over(w).cast("bigint").alias("cases_to_date"),
+        F.sum(F.coalesce("n_death", F.lit(0))).over(w).cast("bigint").alias("deaths_to_date"),
+        F.max("latest_in_month").over(w).alias("latest"),
+        F.last("report", ignorenulls=True).over(w).alias("report"),
+    )
+    who_cases = F.coalesce(F.col("report.cumulative_cases"), F.lit(0)).cast("bigint")
+    who_deaths = F.coalesce(F.col("report.cumulative_deaths"), F.lit(0)).cast("bigint")
+    return running.select(
+        "country",
+        "month_end",
+        "cases_to_date",
+        "deaths_to_date",
+        F.col("report.date_reported").alias("who_date_reported"),
+        who_cases.alias("who_cumulative_cases"),
+        who_deaths.alias("who_cumulative_deaths"),
+        ratio_rounded("cases_to_date", who_cases, 100, 0).alias("case_pct"),
+        ratio_rounded("deaths_to_date", who_deaths, 100, 0).alias("death_pct"),
+        F.datediff("month_end", "latest").cast("int").alias("data_age"),
+    )
+
+
+def case_coverage_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The coverage audit at every month end: how completeness of the line list grew over time."""
+    return coverage_history(_cases(spark, folder), _official(spark, folder))
+
+
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each lower-cased category value per country and field."""
     cases = _cases(spark, folder)
@@ -295,6 +362,40 @@ FROM p
 
 OFFICIAL_LATEST_TOTALS_SQL = _LATEST_OFFICIAL_SQL
 
+CASE_COVERAGE_HISTORY_SQL = f"""
+WITH c AS ({_CASES_SQL}),
+v AS (SELECT country, d, outcome FROM c WHERE d IS NOT NULL),
+b AS (SELECT country, date_trunc('month', min(d)) AS m0, date_trunc('month', max(d)) AS m1 FROM v GROUP BY country),
+g AS (
+  SELECT country, CAST(last_day(CAST(m AS DATE)) AS DATE) AS month_end FROM (
+    SELECT country, unnest(generate_series(CAST(m0 AS TIMESTAMP), CAST(m1 AS TIMESTAMP), INTERVAL 1 MONTH)) AS m FROM b
+  )
+),
+cs AS (
+  SELECT g.country, g.month_end, count(v.d) AS cases_to_date,
+    count(v.d) FILTER (WHERE v.outcome = 'death') AS deaths_to_date, max(v.d) AS latest
+  FROM g LEFT JOIN v ON v.country = g.country AND v.d <= g.month_end
+  GROUP BY g.country, g.month_end
+),
+o AS (
+  SELECT country_code, CAST(date_reported AS DATE) AS dr, max(cumulative_cases) AS cc, max(cumulative_deaths) AS cd
+  FROM official_totals GROUP BY ALL
+),
+os AS (
+  SELECT g.country, g.month_end, max(o.dr) AS who_date
+  FROM g LEFT JOIN o ON o.country_code = g.country AND o.dr <= g.month_end
+  GROUP BY g.country, g.month_end
+)
+SELECT cs.country, cs.month_end, CAST(cs.cases_to_date AS BIGINT) AS cases_to_date,
+  CAST(cs.deaths_to_date AS BIGINT) AS deaths_to_date, os.who_date AS who_date_reported,
+  CAST(coalesce(o.cc, 0) AS BIGINT) AS who_cumulative_cases, CAST(coalesce(o.cd, 0) AS BIGINT) AS who_cumulative_deaths,
+  round_even(cs.cases_to_date * 100 / CAST(NULLIF(coalesce(o.cc, 0), 0) AS DOUBLE), 0) AS case_pct,
+  round_even(cs.deaths_to_date * 100 / CAST(NULLIF(coalesce(o.cd, 0), 0) AS DOUBLE), 0) AS death_pct,
+  CAST(cs.month_end - cs.latest AS INTEGER) AS data_age
+FROM cs JOIN os USING (country, month_end)
+LEFT JOIN o ON o.country_code = cs.country AND o.dr = os.who_date
+"""
+
 LOAD_CASE_LINE_LIST_SQL = f"""
 SELECT case_id, country, d AS confirmed_date, outcome, hospital_admission, icu_admission FROM ({_CASES_SQL})
 """

@@ -25,6 +25,7 @@ JOBS = [
     (rain.monthly_totals, rain.RAIN_MONTHLY_TOTALS_SQL),
     (rain.coverage_audit, rain.STATION_COVERAGE_AUDIT_SQL),
     (cases.coverage_audit, cases.CASE_COVERAGE_AUDIT_SQL),
+    (cases.case_coverage_history, cases.CASE_COVERAGE_HISTORY_SQL),
     (cases.category_counts, cases.CASE_CATEGORY_COUNTS_SQL),
     (cases.daily_counts, cases.LINE_LIST_DAILY_COUNTS_SQL),
     (cases.line_list_vs_official, cases.LINE_LIST_VS_OFFICIAL_DAILY_SQL),
