@@ -14,8 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daypanel.functions.numeric import ratio_rounded, round_half_even
 from daypanel.functions.parse import parse_int_or_zero, parse_iso_date, parse_us_date, text_before
 from daypanel.operators import clean, panel, stats
+from daypanel.plans import counties
 from daypanel.plans.counties import county_population
 from daypanel.plans.sqltext import sql_int, sql_iso_date, sql_us_date
 from daypanel.session import run_folder
@@ -94,6 +96,50 @@ def vaccine_mortality_panel_monthly(spark: SparkSession, folder: str) -> DataFra
     return build_panel(spark, folder, lower_bounds=False, **MONTHLY)
 
 
+def rate_trend(weekly: DataFrame, start: dt.date, length: int, count: int) -> DataFrame:
+    """Per county and period: points, mean and least-squares slope per day of the weekly death rate.
+
+    A report date belongs to period i when start + i*length <= date <
+    start + (i+1)*length; the period is found by arithmetic on the date, so
+    no join is needed and the county series stays partitioned by county.
+    The mean is taken on the exact tenths of the published rate.
+    """
+    offset = F.datediff("obs_date", F.lit(start))
+    index = F.floor(offset / F.lit(length)).cast("int")
+    y = F.col("deaths_7d_per_100k")
+    tagged = weekly.where((offset >= 0) & (offset < count * length)).select(
+        "fips",
+        F.date_add(F.lit(start), index * length).alias("start_date"),
+        F.date_add(F.lit(start), (index + 1) * length).alias("end_date"),
+        F.datediff("obs_date", F.date_add(F.lit(start), index * length)).alias("x"),
+        y.alias("y"),
+        F.rint(y * 10).cast("bigint").alias("y10"),
+    )
+    agg = tagged.groupBy("fips", "start_date", "end_date").agg(
+        F.count("y").alias("points"),
+        F.sum("y10").alias("sum_y10"),
+        F.regr_slope("y", "x").alias("slope"),
+    )
+    return agg.select(
+        "fips",
+        "start_date",
+        "end_date",
+        "points",
+        (ratio_rounded("sum_y10", "points", 1000, 0) / F.lit(10000.0)).alias("mean_deaths_7d_per_100k"),
+        round_half_even("slope", 4).alias("slope_per_day"),
+    )
+
+
+def county_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend of each county's weekly death rate within each period of the monthly panel.
+
+    Pairs with the monthly mortality panel: the panel gives deaths in a
+    period, this gives whether the weekly rate rose or fell inside it.
+    """
+    weekly = counties.weekly_county_rates(spark, folder)
+    return rate_trend(weekly, MONTHLY["start"], MONTHLY["length"], MONTHLY["count"])
+
+
 def _stored_panel(spark: SparkSession, folder: str) -> DataFrame:
     return vaccine_mortality_panel(spark, folder)
 
@@ -231,6 +277,23 @@ WHERE deaths >= 0 AND full_vax_per_100 <= 100 AND one_plus_vax_per_100 <= 100 {l
 VACCINE_MORTALITY_PANEL_SQL = _panel_sql(START, LENGTH, COUNT, LAG, True)
 VACCINE_MORTALITY_PANEL_MONTHLY_SQL = _panel_sql(lower_bounds=False, **MONTHLY)
 
+COUNTY_RATE_TREND_SQL = f"""
+WITH w AS ({counties.WEEKLY_COUNTY_RATES_SQL}),
+t AS (
+  SELECT fips, DATE '{MONTHLY["start"]}' + CAST(floor((obs_date - DATE '{MONTHLY["start"]}') / {MONTHLY["length"]}) AS INTEGER)
+      * {MONTHLY["length"]} AS start_date,
+    deaths_7d_per_100k AS y, obs_date
+  FROM w
+  WHERE obs_date >= DATE '{MONTHLY["start"]}'
+    AND obs_date < DATE '{MONTHLY["start"]}' + {MONTHLY["count"] * MONTHLY["length"]}
+)
+SELECT fips, start_date, start_date + {MONTHLY["length"]} AS end_date, CAST(count(y) AS BIGINT) AS points,
+  round_even(sum(CAST(round_even(y * 10, 0) AS BIGINT)) * 1000 / CAST(NULLIF(count(y), 0) AS DOUBLE), 0) / 10000.0
+    AS mean_deaths_7d_per_100k,
+  round_even(regr_slope(y, CAST(obs_date - start_date AS DOUBLE)), 4) AS slope_per_day
+FROM t GROUP BY fips, start_date
+"""
+
 
 def _spearman_sql(rows_sql: str, x: str, y: str, group: str | None) -> str:
     g = f"{group}, " if group else ""

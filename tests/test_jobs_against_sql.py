@@ -45,6 +45,7 @@ JOBS = [
     (counties.county_freshness_audit, counties.COUNTY_FRESHNESS_AUDIT_SQL),
     (vaccine.vaccine_mortality_panel, vaccine.VACCINE_MORTALITY_PANEL_SQL),
     (vaccine.vaccine_mortality_panel_monthly, vaccine.VACCINE_MORTALITY_PANEL_MONTHLY_SQL),
+    (vaccine.county_rate_trend, vaccine.COUNTY_RATE_TREND_SQL),
     (vaccine.panel_spearman, vaccine.PANEL_SPEARMAN_SQL),
     (vaccine.panel_spearman_by_state, vaccine.PANEL_SPEARMAN_BY_STATE_SQL),
     (vaccine.panel_histograms, vaccine.PANEL_HISTOGRAMS_SQL),
