@@ -249,31 +249,27 @@ def distinct_dates_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -
     )
 
 
-def official_totals_upsert(spark: SparkSession, folder: str, target: str | None = None, batch_days: int = 30) -> DataFrame:
-    """Deliver official totals in batches of consecutive reporting days and merge each by key.
+OFFICIAL_COLUMNS = ["country_code", "date_reported", "cumulative_cases", "cumulative_deaths"]
 
-    Batches are numbered by the rank of their reporting date among all
-    reporting dates (a calendar-sized table); the typed rows are first
-    written once partitioned by batch, so each merge reads only its batch.
+
+def merge_official_totals(batch: DataFrame, target: str) -> None:
+    """Type one delivery of raw official rows and merge it into the table keyed by (country_code, date_reported).
+
+    A later delivery replaces the values of a key it carries; keys it does
+    not carry are kept, so replaying a delivery changes nothing.  The table
+    is partitioned by reporting month and a merge rewrites only the months
+    the delivery touches.
     """
-    official = _official(spark, folder).select("country_code", "date_reported", "cumulative_cases", "cumulative_deaths")
-    dates = official.select("date_reported").distinct()
-    ranked = dates.withColumn("batch", ((F.dense_rank().over(Window.orderBy("date_reported")) - 1) / batch_days).cast("int"))
-    staged_path = run_folder(spark, "official-batches")
-    staged = official.join(F.broadcast(ranked), "date_reported").withColumn(
-        "month", F.date_format("date_reported", "yyyy-MM")
-    )
-    write_table(staged.repartition("batch"), staged_path, partition_by=["batch"])
-    staged_back = spark.read.parquet(staged_path)
-    batches = sorted(r[0] for r in staged_back.select("batch").distinct().collect())
-    path = target or run_folder(spark, "official-totals")
-    cols = ["country_code", "date_reported", "cumulative_cases", "cumulative_deaths", "month"]
+    typed = clean.official_totals(batch).where(F.col("date_reported").isNotNull())
+    monthly = typed.select(*OFFICIAL_COLUMNS, F.date_format("date_reported", "yyyy-MM").alias("month"))
     resolver = merge.latest_wins(["country_code", "date_reported", "month"], ["cumulative_cases", "cumulative_deaths"])
-    for b in batches:
-        batch = staged_back.where(F.col("batch") == b).select(*cols)
-        merge.merge_batch(path, batch, "month", resolver)
-    final = spark.read.parquet(path)
-    return final.select("country_code", "date_reported", "cumulative_cases", "cumulative_deaths")
+    merge.merge_batch(target, monthly, "month", resolver)
+
+
+def read_official_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The keyed official table written by ``merge_official_totals``."""
+    schema = "country_code string, date_reported date, cumulative_cases bigint, cumulative_deaths bigint, month string"
+    return merge.read_merged(spark, target, schema).select(*OFFICIAL_COLUMNS)
 
 
 _CASES_SQL = f"""
@@ -402,7 +398,3 @@ SELECT case_id, country, d AS confirmed_date, outcome, hospital_admission, icu_a
 
 TABLE_PREVIEW_SQL = "SELECT * FROM case_line_list ORDER BY case_id LIMIT 5"
 
-OFFICIAL_TOTALS_UPSERT_SQL = """
-SELECT DISTINCT country_code, CAST(date_reported AS DATE) AS date_reported, cumulative_cases, cumulative_deaths
-FROM official_totals
-"""

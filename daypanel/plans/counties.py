@@ -166,26 +166,28 @@ def keyed_counts(counts: DataFrame) -> DataFrame:
     return typed.groupBy("fips", "obs_date").agg(F.max("cases").alias("cases"), F.max("deaths").alias("deaths"))
 
 
-def county_counts_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge monthly batches of typed county counts into a table keyed by (fips, obs_date).
+KEYED_COLUMNS = ["fips", "obs_date", "cases", "deaths"]
 
-    The typed rows are staged once, partitioned by month; each month is then
-    merged in calendar order into the target, which is partitioned by month
-    too, so a merge reads and rewrites only that month.
+
+def merge_county_counts(batch: DataFrame, target: str) -> None:
+    """Type one delivered batch of raw county rows and merge it into the keyed table at ``target``.
+
+    The keyed table holds one row per (fips, obs_date) with the largest cases
+    and the largest deaths over every delivery, so the result does not depend
+    on batch order and replaying a batch changes nothing.  It is partitioned
+    by month: a merge reads and rewrites only the months the batch touches.
+    Rows without a code or whose date or counts do not parse are left out.
     """
-    good, _ = clean.county_counts(_counts(spark, folder))
-    typed = good.where(F.col("fips").isNotNull()).select(
-        "fips", "obs_date", "cases", "deaths", F.date_format("obs_date", "yyyy-MM").alias("month")
-    )
-    staged = run_folder(spark, "county-batches")
-    write_table(typed.repartition("month"), staged, partition_by=["month"])
-    batches = spark.read.schema(typed.schema).parquet(staged)
-    months = sorted(r[0] for r in batches.select("month").distinct().collect())
-    path = target or run_folder(spark, "county-counts-keyed")
+    typed = clean.typed_counts(batch).where(F.col("fips").isNotNull())
+    monthly = typed.select(*KEYED_COLUMNS, F.date_format("obs_date", "yyyy-MM").alias("month"))
     resolver = merge.keep_largest(["fips", "obs_date", "month"], ["cases", "deaths"])
-    for m in months:
-        merge.merge_batch(path, batches.where(F.col("month") == m), "month", resolver, touched=[m])
-    return spark.read.schema(typed.schema).parquet(path).select("fips", "obs_date", "cases", "deaths")
+    merge.merge_batch(target, monthly, "month", resolver)
+
+
+def read_keyed_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The keyed county table written by ``merge_county_counts``."""
+    schema = "fips string, obs_date date, cases bigint, deaths bigint, month string"
+    return merge.read_merged(spark, target, schema).select(*KEYED_COLUMNS)
 
 
 def weekly_rates(keyed: DataFrame, population: DataFrame) -> DataFrame:
@@ -350,8 +352,6 @@ SELECT fips, obs_date, max(cases) AS cases, max(deaths) AS deaths
 FROM ({LOAD_COUNTY_COUNTS_SQL}) WHERE fips IS NOT NULL GROUP BY fips, obs_date
 """
 
-COUNTY_COUNTS_UPSERT_SQL = _KEYED_SQL
-
 WEEKLY_COUNTY_RATES_SQL = f"""
 WITH k AS ({_KEYED_SQL}), p AS ({_POPULATION_SQL})
 SELECT a.fips, a.obs_date, a.cases - b.cases AS cases_7d, a.deaths - b.deaths AS deaths_7d,
