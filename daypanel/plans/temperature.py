@@ -29,8 +29,11 @@ def _int_field(text: F.Column) -> F.Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed daily rows and the rejected data lines with a reason."""
+TYPED_COLUMNS = ["file_name", "line_no", "station_name", "obs_date", "tmax", "tmin"]
+
+
+def tag_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its parsed fields and a reason ('' when all parse)."""
     edges = fixed_width.column_edges(lines)
     data = fixed_width.with_edges(lines, edges, COLUMNS)
     fields = data.select(
@@ -48,19 +51,41 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("tmax").isNull(), F.lit("tmax")),
         F.when(F.col("tmin").isNull(), F.lit("tmin")),
     )
-    tagged = fields.withColumn("reason", reason)
-    good = tagged.where(F.col("reason") == "").select("file_name", "line_no", "station_name", "obs_date", "tmax", "tmin")
+    return fields.withColumn("reason", reason)
+
+
+def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed daily rows and the rejected data lines with a reason."""
+    tagged = tag_lines(lines)
+    good = tagged.where(F.col("reason") == "").select(*TYPED_COLUMNS)
     bad = tagged.where(F.col("reason") != "").select("file_name", "line_no", "line", "reason")
     return good, bad
 
 
 def parse_temperature_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Typed temperature rows; lines with bad dates or temperatures go to a quarantine table."""
-    good, bad = parse_lines(read_table(spark, folder, "temperature_lines"))
+    """Typed temperature rows; lines with bad dates or temperatures go to a quarantine part.
+
+    Both parts come from one scan and one write: rows are written once,
+    partitioned by ``part`` ('typed' or 'quarantine'); typed rows carry no raw
+    line and quarantined rows no parsed fields.
+    """
+    tagged = tag_lines(read_table(spark, folder, "temperature_lines"))
+    ok = F.col("reason") == ""
+    both = tagged.select(
+        *[F.when(ok, F.col(c)).alias(c) if c not in ("file_name", "line_no") else F.col(c) for c in TYPED_COLUMNS],
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(~ok, F.col("reason")).alias("reason"),
+        F.when(ok, F.lit("typed")).otherwise(F.lit("quarantine")).alias("part"),
+    )
     path = out or run_folder(spark, "temperature")
-    write_table(good, f"{path}/typed")
-    write_table(bad, f"{path}/quarantine")
-    return spark.read.schema(good.schema).parquet(f"{path}/typed")
+    write_table(both, path, partition_by=["part"])
+    stored = spark.read.schema(both.schema).parquet(path)
+    return stored.where(F.col("part") == "typed").select(*TYPED_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines of a ``parse_temperature_lines`` output folder, with the reason."""
+    return spark.read.parquet(path).where(F.col("part") == "quarantine").select("file_name", "line_no", "line", "reason")
 
 
 def school_days(typed: DataFrame, name_contains: str = NAME_CONTAINS, threshold: int = THRESHOLD) -> DataFrame:
