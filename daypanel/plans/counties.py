@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daypanel.functions.numeric import floor_zero, ratio_rounded
 from daypanel.functions.parse import parse_int, parse_int_or_zero, parse_iso_date, strip_trailing_word
-from daypanel.operators import clean, merge, series, stats
+from daypanel.operators import clean, merge, ranking, series, stats
 from daypanel.operators.joins import with_scalars
 from daypanel.plans.sqltext import sql_int, sql_iso_date
 from daypanel.session import run_folder
@@ -100,6 +100,44 @@ def income_rate_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return cases.unionByName(deaths)
 
 
+def income_tiers(rates: DataFrame, tiers: int = 5) -> DataFrame:
+    """Per income tier of the counties with an income: counties, income range and mean rates.
+
+    A county's tier is 1 + tiers * (counties with a smaller income) div
+    (counties with an income), so counties of equal income share a tier.
+    The counts of smaller incomes come from the distributed ranking of
+    distinct incomes; no window runs over the whole table.  Mean rates are
+    taken on the exact tenths of the published 1-place rates.
+    """
+    with_income = rates.where(F.col("annual_income").isNotNull())
+    counts = with_income.groupBy("annual_income").agg(F.count(F.lit(1)).alias("_n"))
+    before = ranking.positions(counts, "annual_income", "_n", name="_before")
+    total = with_income.agg(F.count(F.lit(1)).alias("_total"))
+    tier = (F.lit(tiers) * F.col("_before")).cast("bigint") / F.col("_total")
+    tiered = with_scalars(before, total).select("annual_income", (F.floor(tier) + 1).cast("int").alias("tier"))
+    tagged = with_income.join(tiered, "annual_income")
+    tenths = {c: F.rint(F.col(c) * 10).cast("bigint") for c in ("cases_per_100k", "deaths_per_100k")}
+    agg = tagged.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("counties"),
+        F.min("annual_income").alias("min_income"),
+        F.max("annual_income").alias("max_income"),
+        *[F.sum(t).alias(f"_s_{c}") for c, t in tenths.items()],
+        *[F.count(c).alias(f"_n_{c}") for c in tenths],
+    )
+    return agg.select(
+        "tier",
+        "counties",
+        "min_income",
+        "max_income",
+        *[(ratio_rounded(f"_s_{c}", f"_n_{c}", 1, 0) / F.lit(10.0)).alias(f"mean_{c}") for c in tenths],
+    )
+
+
+def income_quintile_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest county rates by income quintile: a table to read beside the income-rate correlation."""
+    return income_tiers(latest_county_rates(spark, folder), 5)
+
+
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation, minimum, quartiles and maximum of income and both rates."""
     rates = latest_county_rates(spark, folder)
@@ -352,6 +390,18 @@ SELECT fips, obs_date, max(cases) AS cases, max(deaths) AS deaths
 FROM ({LOAD_COUNTY_COUNTS_SQL}) WHERE fips IS NOT NULL GROUP BY fips, obs_date
 """
 
+INCOME_QUINTILE_RATES_SQL = f"""
+WITH r AS ({LATEST_COUNTY_RATES_SQL}),
+i AS (SELECT * FROM r WHERE annual_income IS NOT NULL),
+t AS (SELECT *, CAST(1 + (5 * (rank() OVER (ORDER BY annual_income) - 1)) // count(*) OVER () AS INTEGER) AS tier FROM i)
+SELECT tier, CAST(count(*) AS BIGINT) AS counties, min(annual_income) AS min_income, max(annual_income) AS max_income,
+  round_even(sum(CAST(round_even(cases_per_100k * 10, 0) AS BIGINT))
+    / CAST(NULLIF(count(cases_per_100k), 0) AS DOUBLE), 0) / 10.0 AS mean_cases_per_100k,
+  round_even(sum(CAST(round_even(deaths_per_100k * 10, 0) AS BIGINT))
+    / CAST(NULLIF(count(deaths_per_100k), 0) AS DOUBLE), 0) / 10.0 AS mean_deaths_per_100k
+FROM t GROUP BY tier
+"""
+
 WEEKLY_COUNTY_RATES_SQL = f"""
 WITH k AS ({_KEYED_SQL}), p AS ({_POPULATION_SQL})
 SELECT a.fips, a.obs_date, a.cases - b.cases AS cases_7d, a.deaths - b.deaths AS deaths_7d,

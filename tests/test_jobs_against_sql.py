@@ -37,6 +37,7 @@ JOBS = [
     (counties.parse_county_income, counties.PARSE_COUNTY_INCOME_SQL),
     (counties.latest_county_rates, counties.LATEST_COUNTY_RATES_SQL),
     (counties.income_rate_correlation, counties.INCOME_RATE_CORRELATION_SQL),
+    (counties.income_quintile_rates, counties.INCOME_QUINTILE_RATES_SQL),
     (counties.numeric_profile, counties.NUMERIC_PROFILE_SQL),
     (counties.preventable_deaths, counties.PREVENTABLE_DEATHS_SQL),
     (counties.preventable_control_totals, counties.PREVENTABLE_CONTROL_TOTALS_SQL),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 
@@ -50,3 +52,35 @@ def test_pearson_complete_pairs_only(spark):
     r = stats.pearson(df, "x", "y").collect()[0]
     want = pd.DataFrame(rows, columns=["x", "y"]).dropna().corr().loc["x", "y"]
     assert r.n == 3 and abs(r.rho - round(want, 3)) < 1e-12
+
+
+def test_income_tiers_match_brute_force_with_ties_and_nulls(spark):
+    import random
+
+    from daypanel.plans import counties
+
+    rng = random.Random(11)
+    # Made-up county rates: repeated incomes, missing incomes and missing rates.
+    rows = []
+    for i in range(230):
+        income = rng.choice([None, 30000, 30000, 41000, rng.randint(20000, 90000)])
+        cases = None if i % 17 == 0 else round(rng.uniform(0, 900), 1)
+        rows.append((f"S{i % 4}", f"C{i}", income, cases, round(rng.uniform(0, 30), 1)))
+    rates = spark.createDataFrame(rows, "state string, county string, annual_income long, cases_per_100k double, deaths_per_100k double")
+    got = {r.tier: tuple(r)[1:] for r in counties.income_tiers(rates, 5).collect()}
+    known = [r for r in rows if r[2] is not None]
+    total = len(known)
+    expected = {}
+    for r in known:
+        tier = 1 + 5 * sum(1 for o in known if o[2] < r[2]) // total
+        expected.setdefault(tier, []).append(r)
+    assert set(got) == set(expected)
+
+    def mean_tenths(values):
+        vals = [round(v * 10) for v in values if v is not None]
+        return round(Fraction(sum(vals), len(vals))) / 10.0 if vals else None
+
+    for tier, members in expected.items():
+        incomes = [m[2] for m in members]
+        want = (len(members), min(incomes), max(incomes), mean_tenths([m[3] for m in members]), mean_tenths([m[4] for m in members]))
+        assert got[tier] == want
