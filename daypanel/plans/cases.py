@@ -223,16 +223,25 @@ def official_latest_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_case_line_list(spark: SparkSession, folder: str, out: str | None = None, spread: int = 16) -> DataFrame:
+def load_case_line_list(
+    spark: SparkSession, folder: str, out: str | None = None, rows_per_writer: int = 4_000_000
+) -> DataFrame:
     """Typed cases written as a table partitioned by country, then read back.
 
-    Rows are spread over ``spread`` writers per country, so a country holding
-    a large share of the cases is not written by one task.
+    Each country is written by as many tasks as its size needs (one per
+    ``rows_per_writer`` rows), so a country holding a large share of the
+    cases is split over many writers and a small one makes one file.  The
+    per-country sizes come from a partial aggregate on the country column.
     """
     typed = _cases(spark, folder)
+    sizes = typed.groupBy("country").agg(F.count(F.lit(1)).alias("_rows"))
+    writers = sizes.select("country", F.ceil(F.col("_rows") / F.lit(rows_per_writer)).cast("int").alias("_writers"))
+    # One row per country: the countries are the input files, a few hundred at most.
+    salted = typed.join(F.broadcast(writers), "country").withColumn(
+        "_writer", F.pmod(F.xxhash64("case_id"), F.col("_writers"))
+    )
     path = out or run_folder(spark, "case-line-list")
-    salted = typed.repartition(F.col("country"), F.pmod(F.xxhash64("case_id"), F.lit(spread)))
-    write_table(salted, path, partition_by=["country"])
+    write_table(salted.repartition("country", "_writer").select(*typed.columns), path, partition_by=["country"])
     return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
 
 
