@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daypanel.functions.numeric import ratio_rounded
 from daypanel.functions.parse import parse_iso_date
 from daypanel.operators import rain, ranking
 from daypanel.operators.clean import typed_station_rain
@@ -127,10 +128,51 @@ def load_station_rain(spark: SparkSession, folder: str, out: str | None = None)
     return back.select(*typed.columns)
 
 
+def usable_days(typed: DataFrame) -> DataFrame:
+    """Typed station-days with a reading that counts: present, not negative, not flagged 'P'."""
+    return typed.where(~F.col("flag").eqNullSafe("P") & F.col("inches").isNotNull() & (F.col("inches") >= 0))
+
+
+def annual_maxima(usable: DataFrame) -> DataFrame:
+    """Per station and year: the wettest day, and its empirical return period among the station's years.
+
+    The return period of a year's maximum is (years + 1) / rank, rank 1
+    being the station's largest annual maximum (Weibull plotting position;
+    equal maxima share the rank).  Years are ranked within each station,
+    whose series holds one row per year after the aggregate.
+    """
+    h = F.round(F.col("inches") * 100).cast("bigint")
+    yearly = usable.groupBy("station", F.year("obs_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.max(h).alias("max_h"),
+        # The earliest date among those with the largest reading.
+        F.min_by("obs_date", F.struct(-h, F.col("obs_date"))).alias("max_date"),
+    )
+    by_size = Window.partitionBy("station").orderBy(F.desc("max_h"))
+    whole = Window.partitionBy("station")
+    ranked = yearly.select(
+        "*", F.rank().over(by_size).alias("rank"), F.count(F.lit(1)).over(whole).alias("years")
+    )
+    return ranked.select(
+        "station",
+        "year",
+        "days",
+        (F.col("max_h") / F.lit(100.0)).alias("max_inches"),
+        "max_date",
+        F.col("rank").cast("int").alias("rank"),
+        "years",
+        ratio_rounded(F.col("years") + 1, "rank", 1, 2).alias("return_period_years"),
+    )
+
+
+def rain_annual_maxima(spark: SparkSession, folder: str) -> DataFrame:
+    """Wettest day of every station-year with its empirical return period, from all usable readings."""
+    return annual_maxima(usable_days(typed_station_rain(_raw(spark, folder))))
+
+
 def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and month: days, wet days and total inches of usable readings."""
-    typed = typed_station_rain(_raw(spark, folder))
-    usable = typed.where(~F.col("flag").eqNullSafe("P") & F.col("inches").isNotNull() & (F.col("inches") >= 0))
+    usable = usable_days(typed_station_rain(_raw(spark, folder)))
     h = F.round(F.col("inches") * 100).cast("bigint")
     agg = usable.groupBy(
         "station", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")
@@ -338,6 +380,27 @@ WHERE flag IS DISTINCT FROM 'P' AND inches IS NOT NULL AND inches >= 0
 GROUP BY station, year(obs_date), month(obs_date)
 """
 
+RAIN_ANNUAL_MAXIMA_SQL = f"""
+WITH typed AS ({LOAD_STATION_RAIN_SQL}),
+u AS (
+  SELECT station, obs_date, CAST(round(inches * 100) AS BIGINT) AS h FROM typed
+  WHERE flag IS DISTINCT FROM 'P' AND inches IS NOT NULL AND inches >= 0
+),
+y AS (SELECT station, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS days, max(h) AS max_h FROM u GROUP BY ALL),
+m AS (
+  SELECT y.station, y.year, y.days, y.max_h, min(u.obs_date) AS max_date
+  FROM y JOIN u ON u.station = y.station AND year(u.obs_date) = y.year AND u.h = y.max_h
+  GROUP BY ALL
+),
+r AS (
+  SELECT *, rank() OVER (PARTITION BY station ORDER BY max_h DESC) AS rk, count(*) OVER (PARTITION BY station) AS years
+  FROM m
+)
+SELECT station, year, CAST(days AS BIGINT) AS days, max_h / 100.0 AS max_inches, max_date, CAST(rk AS INTEGER) AS rank,
+  CAST(years AS BIGINT) AS years, round_even((years + 1) * 100 / CAST(rk AS DOUBLE), 0) / 100.0 AS return_period_years
+FROM r
+"""
+
 STATION_COVERAGE_AUDIT_SQL = f"""
 WITH raw AS (
   SELECT station, obs_date, {sql_iso_date('obs_date')} AS d, dly_sum, dly_sum_qf, {sql_int_plain('dly_sum')} AS v
