@@ -97,55 +97,78 @@ def coverage_audit(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) ->
     return coverage_from_summary(country_summary(_cases(spark, folder)), _official(spark, folder), as_of)
 
 
+REPORT_TYPE = "struct<date_reported:date,cumulative_cases:bigint,cumulative_deaths:bigint>"
+
+
 def coverage_history(cases: DataFrame, official: DataFrame) -> DataFrame:
     """Per country and month end: line-list cases and deaths to date against the official totals then.
 
     Months run without gaps from the country's first to its last valid
-    confirmation month.  The line list is first reduced to one row per
-    (country, month) with a partial aggregate, so the running sums and the
-    month grid hold at most one row per country and calendar month whatever
-    the number of cases.  The official side is reduced to the last report of
-    each (country code, month) and carried forward over months without one.
+    confirmation month.  Cases and official reports are stacked and reduced
+    together to one row per (country, month) by a single partial aggregate,
+    so each input is scanned once and a country with many cases adds no
+    more than one row per month after the map side.  Months with neither
+    are filled in from the gap to the next present month, then running
+    sums and the last report so far are taken along each country's months.
     """
-    dated = cases.where(F.col("confirmed_date").isNotNull())
-    monthly = dated.groupBy("country", F.last_day("confirmed_date").alias("month_end")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("outcome") == "death").alias("n_death"),
-        F.max("confirmed_date").alias("latest_in_month"),
+    no_report = F.lit(None).cast(REPORT_TYPE)
+    case_rows = cases.where(F.col("confirmed_date").isNotNull()).select(
+        "country",
+        F.last_day("confirmed_date").alias("month_end"),
+        F.lit(1).alias("n"),
+        F.when(F.col("outcome") == "death", 1).otherwise(0).alias("n_death"),
+        F.col("confirmed_date").alias("latest"),
+        no_report.alias("report"),
     )
-    bounds = monthly.groupBy("country").agg(
-        F.min("month_end").alias("first_end"), F.max("month_end").alias("last_end")
+    report_rows = official.where(F.col("date_reported").isNotNull()).select(
+        F.col("country_code").alias("country"),
+        F.last_day("date_reported").alias("month_end"),
+        F.lit(None).cast("int").alias("n"),
+        F.lit(None).cast("int").alias("n_death"),
+        F.lit(None).cast("date").alias("latest"),
+        F.struct("date_reported", "cumulative_cases", "cumulative_deaths").cast(REPORT_TYPE).alias("report"),
     )
-    months = F.sequence(F.trunc("first_end", "month"), F.trunc("last_end", "month"), F.expr("INTERVAL 1 MONTH"))
-    grid = bounds.select("country", F.transform(months, F.last_day).alias("ends")).select(
-        "country", F.explode("ends").alias("month_end")
+    per_month = case_rows.unionByName(report_rows).groupBy("country", "month_end").agg(
+        F.sum("n").alias("n"),
+        F.sum("n_death").alias("n_death"),
+        F.max("latest").alias("latest"),
+        # The struct orders by its date first: the month's last report.
+        F.max("report").alias("report"),
     )
-    # Each report is filed under its month end; reports from before the
-    # country's first case month count for that first month.
-    filed = official.where(F.col("date_reported").isNotNull()).join(
-        bounds.select(F.col("country").alias("country_code"), "first_end"), "country_code"
+    ordered = Window.partitionBy("country").orderBy("month_end")
+    whole = Window.partitionBy("country")
+    month_start = F.trunc("month_end", "month")
+    gap_end = F.coalesce(F.add_months(F.trunc(F.lead("month_end").over(ordered), "month"), -1), month_start)
+    with_case = F.when(F.col("n").isNotNull(), F.col("month_end"))
+    spans = per_month.select(
+        "*",
+        F.min(with_case).over(whole).alias("first_end"),
+        F.max(with_case).over(whole).alias("last_end"),
+        F.sequence(month_start, gap_end, F.expr("INTERVAL 1 MONTH")).alias("_months"),
     )
-    per_month = filed.groupBy(
-        F.col("country_code").alias("country"),
-        F.greatest(F.last_day("date_reported"), F.col("first_end")).alias("month_end"),
-    ).agg(
-        F.max_by(
-            F.struct("date_reported", "cumulative_cases", "cumulative_deaths"), F.col("date_reported")
-        ).alias("report")
+    filled = spans.select(
+        "country", "first_end", "last_end", "n", "n_death", "latest", "report", F.posexplode("_months").alias("_i", "_m")
+    ).select(
+        "country",
+        F.last_day("_m").alias("month_end"),
+        "first_end",
+        "last_end",
+        *[F.when(F.col("_i") == 0, F.col(c)).alias(c) for c in ("n", "n_death", "latest", "report")],
     )
-    joined = grid.join(monthly, ["country", "month_end"], "left").join(per_month, ["country", "month_end"], "left")
-    w = Window.partitionBy("country").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
-    running = joined.select(
+    running = Window.partitionBy("country").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
+    series = filled.select(
         "country",
         "month_end",
-        F.sum(F.coalesce("n", F.lit(0))).over(w).cast("bigint").alias("cases_to_date"),
-        F.sum(F.coalesce("n_death", F.lit(0))).over(w).cast("bigint").alias("deaths_to_date"),
-        F.max("latest_in_month").over(w).alias("latest"),
-        F.last("report", ignorenulls=True).over(w).alias("report"),
-    )
+        "first_end",
+        "last_end",
+        F.sum(F.coalesce("n", F.lit(0))).over(running).cast("bigint").alias("cases_to_date"),
+        F.sum(F.coalesce("n_death", F.lit(0))).over(running).cast("bigint").alias("deaths_to_date"),
+        F.max("latest").over(running).alias("latest"),
+        F.last("report", ignorenulls=True).over(running).alias("report"),
+    ).where(F.col("month_end").between(F.col("first_end"), F.col("last_end")))
     who_cases = F.coalesce(F.col("report.cumulative_cases"), F.lit(0)).cast("bigint")
     who_deaths = F.coalesce(F.col("report.cumulative_deaths"), F.lit(0)).cast("bigint")
-    return running.select(
+    return series.select(
         "country",
         "month_end",
         "cases_to_date",
