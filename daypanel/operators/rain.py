@@ -307,25 +307,44 @@ def next_day_model(
         (F.col("next_h") >= rain_h).cast("int").alias("y"),
         F.when(F.col("obs_date") < F.lit(split), F.lit("train")).otherwise(F.lit("test")).alias("sample"),
     )
-    train = rows.where(F.col("sample") == "train")
-    base = train.agg(safe_divide(F.sum("y"), F.count(F.lit(1))).alias("p0"))
+    # One pass over the days: counts per (sample, wet streak, dry streak)
+    # cell, at most 2 x (wet cap + 1) x (dry cap + 1) rows.  Every score is
+    # a sum over days that depends on a day only through its cell and y, so
+    # it is computed exactly from the cell counts (y is 0 or 1, y^2 = y).
+    cells = rows.groupBy("sample", "wet_streak", "dry_streak").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("k")
+    )
+    train = cells.where(F.col("sample") == "train")
+    base = train.agg(safe_divide(F.sum("k"), F.sum("n")).alias("p0"))
     table = with_scalars(
-        train.groupBy("wet_streak", "dry_streak").agg(F.count(F.lit(1)).alias("train_days"), F.sum("y").alias("train_wet")),
-        base,
+        train.select("wet_streak", "dry_streak", F.col("n").alias("train_days"), F.col("k").alias("train_wet")), base
     ).withColumn("p", (F.col("train_wet") + F.lit(prior) * F.col("p0")) / (F.col("train_days") + F.lit(prior)))
-    # The learned table has at most (wet cap + 1) x (dry cap + 1) rows.
     scored = with_scalars(
-        rows.join(F.broadcast(table.select("wet_streak", "dry_streak", "p")), ["wet_streak", "dry_streak"], "left"), base
+        cells.join(F.broadcast(table.select("wet_streak", "dry_streak", "p")), ["wet_streak", "dry_streak"], "left"), base
     ).withColumn("p", F.coalesce("p", "p0"))
     eps = F.lit(1e-12)
     p = F.least(F.greatest(F.col("p"), eps), F.lit(1.0) - eps)
+    n, k = F.col("n"), F.col("k")
+
+    def squared_error(q: Column) -> Column:
+        return n * q * q - 2 * q * k + k
+
     scores = scored.groupBy("sample").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.avg("y").alias("rate"),
-        F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"),
-        F.avg((F.col("p0") - F.col("y")) ** 2).alias("base_brier"),
-        (-F.avg(F.col("y") * F.log(p) + (1 - F.col("y")) * F.log(1 - p))).alias("log_loss"),
-        F.avg(((F.col("p") >= 0.5).cast("int") == F.col("y")).cast("double")).alias("accuracy"),
+        F.sum(n).alias("days"),
+        F.sum(k).alias("_k"),
+        F.sum(squared_error(F.col("p"))).alias("_se"),
+        F.sum(squared_error(F.col("p0"))).alias("_se0"),
+        F.sum(k * F.log(p) + (n - k) * F.log(1 - p)).alias("_ll"),
+        F.sum(F.when(F.col("p") >= 0.5, k).otherwise(n - k)).alias("_hits"),
+    )
+    scores = scores.select(
+        "sample",
+        "days",
+        safe_divide("_k", "days").alias("rate"),
+        safe_divide("_se", "days").alias("brier"),
+        safe_divide("_se0", "days").alias("base_brier"),
+        (-safe_divide("_ll", "days")).alias("log_loss"),
+        safe_divide("_hits", "days").alias("accuracy"),
     )
     scores = scores.withColumn("skill", 1 - F.try_divide(F.col("brier"), F.nullif(F.col("base_brier"), F.lit(0.0))))
     out = scores.select(

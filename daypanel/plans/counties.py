@@ -95,9 +95,24 @@ def latest_county_rates(spark: SparkSession, folder: str) -> DataFrame:
 def income_rate_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of income with the latest case rate and with the death rate."""
     rates = latest_county_rates(spark, folder)
-    cases = stats.pearson(rates, "cases_per_100k", "annual_income").select(F.lit("cases").alias("measure"), "n", "rho")
-    deaths = stats.pearson(rates, "deaths_per_100k", "annual_income").select(F.lit("deaths").alias("measure"), "n", "rho")
-    return cases.unionByName(deaths)
+    # Both measures stacked as (measure, rate, income) rows, so the rates are
+    # computed once and one grouped aggregate gives both correlations.
+    stacked = rates.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("measure"), F.col(f"{m}_per_100k").alias("rate"), F.col("annual_income").alias("income"))
+                    for m in ("cases", "deaths")
+                ]
+            )
+        ).alias("_m")
+    ).select("_m.*")
+    by_measure = stats.pearson(stacked, "rate", "income", ["measure"])
+    # Every measure gets a row, with n = 0 when it has no complete pair.
+    measures = spark.range(1).select(F.explode(F.array(F.lit("cases"), F.lit("deaths"))).alias("measure"))
+    return measures.join(by_measure, "measure", "left").select(
+        "measure", F.coalesce("n", F.lit(0)).alias("n"), "rho"
+    )
 
 
 def income_tiers(rates: DataFrame, tiers: int = 5) -> DataFrame:
@@ -135,7 +150,8 @@ def income_tiers(rates: DataFrame, tiers: int = 5) -> DataFrame:
 
 def income_quintile_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Latest county rates by income quintile: a table to read beside the income-rate correlation."""
-    return income_tiers(latest_county_rates(spark, folder), 5)
+    # One row per county: checkpointed so the tiering reads it, not the counts, three times.
+    return income_tiers(latest_county_rates(spark, folder).checkpoint(), 5)
 
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from fractions import Fraction
 
+import numpy as np
+
 from daypanel.operators import rain
 
 D0 = dt.date(2005, 3, 1)
@@ -127,6 +129,29 @@ def test_next_day_model_learns_persistence_and_matches_counts(spark):
     got = {(r.wet_streak, r.dry_streak): r.p_wet for r in table.collect()}
     for (ws, ds), row in g.iterrows():
         assert abs(got[(ws, ds)] - round((row["sum"] + 2 * p0) / (row["count"] + 2), 4)) < 1e-9
+    # Day-by-day scores from plain pandas against the scores computed from cell counts.
+    learned = {key: (row["sum"] + 2 * p0) / (row["count"] + 2) for key, row in g.iterrows()}
+    pdf = pdf.assign(
+        y=(pdf.next_h >= 50).astype(int),
+        sample=["train" if d < split else "test" for d in pdf.obs_date],
+        p=[learned.get((ws, ds), p0) for ws, ds in zip(pdf.wet_streak, pdf.dry_streak)],
+    )
+    for name, part in pdf.groupby("sample"):
+        got_row = by_sample[name]
+        pc = part.p.clip(1e-12, 1 - 1e-12)
+        brier = ((part.p - part.y) ** 2).mean()
+        base = ((p0 - part.y) ** 2).mean()
+        want = {
+            "days": len(part),
+            "rate": part.y.mean(),
+            "brier": brier,
+            "base_brier": base,
+            "skill": 1 - brier / base,
+            "log_loss": -(part.y * np.log(pc) + (1 - part.y) * np.log(1 - pc)).mean(),
+            "accuracy": ((part.p >= 0.5).astype(int) == part.y).mean(),
+        }
+        for field, value in want.items():
+            assert abs(getattr(got_row, field) - value) <= 0.5e-4 + 1e-9, field
 
 
 def test_seasons_split_the_streak_table(spark):
