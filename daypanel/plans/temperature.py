@@ -146,6 +146,24 @@ def annual_hot_days_estimate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hot_days_station_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: the least-squares trend of its yearly percent of hot school-season days.
+
+    Days are first reduced to one row per (station, year); the slope, in
+    percentage points per year, is then fitted over each station's years.
+    """
+    yearly = _school_days(spark, folder).groupBy("station_name", "year").agg(
+        F.count(F.lit(1)).alias("days"), F.count_if("hot_day").alias("hot_days")
+    )
+    pct = F.col("hot_days") * F.lit(100.0) / F.col("days")
+    return yearly.groupBy("station_name").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        round_half_even(F.regr_slope(pct, F.col("year").cast("double")), 3).alias("slope_pct_per_year"),
+    )
+
+
 def temperature_monthly_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and month: days, highest maximum, lowest minimum and mean maximum."""
     good, _ = parse_lines(read_table(spark, folder, "temperature_lines"))
@@ -236,6 +254,16 @@ SELECT station_name, CAST(days AS BIGINT) AS days, CAST(hot_days AS BIGINT) AS h
 FROM r
 """
 
+HOT_DAYS_STATION_TREND_SQL = f"""
+WITH y AS (
+  SELECT station_name, year, count(*) AS days, count(*) FILTER (WHERE hot_day) AS hot_days
+  FROM ({HOT_SCHOOL_DAYS_SQL}) GROUP BY station_name, year
+)
+SELECT station_name, CAST(count(*) AS BIGINT) AS years, min(year) AS first_year, max(year) AS last_year,
+  round_even(regr_slope(hot_days * 100.0 / days, CAST(year AS DOUBLE)), 3) AS slope_pct_per_year
+FROM y GROUP BY station_name
+"""
+
 TEMPERATURE_MONTHLY_EXTREMES_SQL = f"""
 SELECT station_name, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
   CAST(count(*) AS BIGINT) AS days, max(tmax) AS max_tmax, min(tmin) AS min_tmin,

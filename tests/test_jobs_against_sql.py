@@ -68,6 +68,7 @@ JOBS = [
     (temperature.hot_days_per_year, temperature.HOT_DAYS_PER_YEAR_SQL),
     (temperature.hot_days_era_comparison, temperature.HOT_DAYS_ERA_COMPARISON_SQL),
     (temperature.annual_hot_days_estimate, temperature.ANNUAL_HOT_DAYS_ESTIMATE_SQL),
+    (temperature.hot_days_station_trend, temperature.HOT_DAYS_STATION_TREND_SQL),
     (temperature.temperature_monthly_extremes, temperature.TEMPERATURE_MONTHLY_EXTREMES_SQL),
     (profiles.column_profile, profiles.COLUMN_PROFILE_SQL),
 ]
