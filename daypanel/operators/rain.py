@@ -124,21 +124,23 @@ def day_features(
     wet_cap: int = WET_CAP,
     dry_cap: int = DRY_CAP,
     history: int = HISTORY_DAYS,
+    entity: str | list[str] = "station",
 ) -> DataFrame:
     """Streak and next-day columns for each clean day.
 
     Adds qualifies (history and next day present), wet, dry, wet_streak,
-    dry_streak, next_h, next_wet, next_dry.
+    dry_streak, next_h, next_wet, next_dry.  ``entity`` names the series
+    key; extra key columns split a station's rows into separate series.
     """
     wet = F.col("h") >= wet_h
     dry = F.col("h") <= dry_h
     # All window expressions in one select: one window operator per series.
     out = clean.select(
         "*",
-        series.full_history("station", "day", history, 1).alias("qualifies"),
-        series.next_day_value("station", "day", "h").alias("next_h"),
-        series.streak("station", "day", wet, wet_cap).alias("wet_streak"),
-        series.streak("station", "day", dry, dry_cap).alias("dry_streak"),
+        series.full_history(entity, "day", history, 1).alias("qualifies"),
+        series.next_day_value(entity, "day", "h").alias("next_h"),
+        series.streak(entity, "day", wet, wet_cap).alias("wet_streak"),
+        series.streak(entity, "day", dry, dry_cap).alias("dry_streak"),
     )
     return out.select(
         "*",

@@ -19,11 +19,13 @@ def day_number(date_col: str | Column) -> Column:
     return F.unix_date(c)
 
 
-def calendar_window(entity: str, day: str = "day"):
-    return Window.partitionBy(entity).orderBy(day)
+def calendar_window(entity: str | list[str], day: str = "day"):
+    """Window over one series ordered by day; ``entity`` may name several partition columns."""
+    keys = [entity] if isinstance(entity, str) else list(entity)
+    return Window.partitionBy(*keys).orderBy(day)
 
 
-def full_history(entity: str, day: str, before: int, after: int = 1) -> Column:
+def full_history(entity: str | list[str], day: str, before: int, after: int = 1) -> Column:
     """True when the ``before`` previous calendar days and ``after`` next days all have rows."""
     w = calendar_window(entity, day)
     back = F.lit(True) if before == 0 else (F.col(day) - F.lag(day, before).over(w)) == before
@@ -31,13 +33,13 @@ def full_history(entity: str, day: str, before: int, after: int = 1) -> Column:
     return F.coalesce(back & ahead, F.lit(False))
 
 
-def next_day_value(entity: str, day: str, value: str) -> Column:
+def next_day_value(entity: str | list[str], day: str, value: str) -> Column:
     """The value on the next calendar day, NULL when that day has no row."""
     w = calendar_window(entity, day)
     return F.when(F.lead(day).over(w) == F.col(day) + 1, F.lead(value).over(w))
 
 
-def streak(entity: str, day: str, state: Column, cap: int) -> Column:
+def streak(entity: str | list[str], day: str, state: Column, cap: int) -> Column:
     """Consecutive calendar days in ``state`` ending today, capped at ``cap``; 0 when not in state.
 
     The count looks back ``cap`` days only.  It is exact on rows whose

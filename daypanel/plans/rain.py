@@ -63,15 +63,18 @@ def station_manifest(spark: SparkSession, folder: str, out: str | None = None) -
 def station_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per station: raw rows, clean rows, qualifying days and why a station was dropped."""
     gated = rain.with_station_gates(rain.station_days(_raw(spark, folder)))
-    per_station = gated.groupBy("station").agg(
+    # Clean days and the rest form separate series of a station (the extra
+    # key), so one window pass over the station partition gives the clean
+    # days their features and every row stays in the one per-station count.
+    clean = F.col("kept") & F.col("h").isNotNull() & F.col("obs_date").isNotNull()
+    feats = rain.day_features(gated.withColumn("_clean", clean), entity=["station", "_clean"])
+    out = feats.groupBy("station").agg(
         F.sum("raw_rows").alias("raw_rows"),
         F.count("h").alias("clean_rows"),
         F.max("first_unnamed").alias("first_unnamed"),
         F.max("kept").alias("kept"),
+        F.count_if(F.col("_clean") & F.col("qualifies")).alias("qualifying"),
     )
-    clean = gated.where(F.col("kept") & F.col("h").isNotNull() & F.col("obs_date").isNotNull()).select("station", "day", "h")
-    qual = rain.day_features(clean).where("qualifies").groupBy("station").agg(F.count(F.lit(1)).alias("qualifying"))
-    out = per_station.join(qual, "station", "left")
     status = (
         F.when(F.col("first_unnamed"), F.lit("no_name"))
         .when(~F.col("kept"), F.lit("mean_out_of_range"))
