@@ -168,6 +168,35 @@ def annual_maxima(usable: DataFrame) -> DataFrame:
     )
 
 
+def wet_day_climatology(usable: DataFrame) -> DataFrame:
+    """Per station and calendar month over all years: days, percent wet and dry by the streak thresholds, mean rain.
+
+    Wet is 0.50 inch or more and dry 0.05 inch or less, as in the streak
+    study, so these shares are the base rates its streak outcomes are read
+    against.
+    """
+    h = F.round(F.col("inches") * 100).cast("bigint")
+    agg = usable.groupBy("station", F.month("obs_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(h >= rain.WET_HUNDREDTHS).alias("_wet"),
+        F.count_if(h <= rain.DRY_HUNDREDTHS).alias("_dry"),
+        F.sum(h).alias("_h"),
+    )
+    return agg.select(
+        "station",
+        "month",
+        "days",
+        ratio_rounded("_wet", "days", 100, 1).alias("pct_wet"),
+        ratio_rounded("_dry", "days", 100, 1).alias("pct_dry"),
+        (ratio_rounded("_h", "days", 1, 0) / F.lit(100.0)).alias("mean_inches"),
+    )
+
+
+def rain_wet_day_climatology(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly base rates of wet and dry days per station, from all usable readings."""
+    return wet_day_climatology(usable_days(typed_station_rain(_raw(spark, folder))))
+
+
 def rain_annual_maxima(spark: SparkSession, folder: str) -> DataFrame:
     """Wettest day of every station-year with its empirical return period, from all usable readings."""
     return annual_maxima(usable_days(typed_station_rain(_raw(spark, folder))))
@@ -383,6 +412,19 @@ WHERE flag IS DISTINCT FROM 'P' AND inches IS NOT NULL AND inches >= 0
 GROUP BY station, year(obs_date), month(obs_date)
 """
 
+RAIN_WET_DAY_CLIMATOLOGY_SQL = f"""
+WITH typed AS ({LOAD_STATION_RAIN_SQL}),
+u AS (
+  SELECT station, obs_date, CAST(round(inches * 100) AS BIGINT) AS h FROM typed
+  WHERE flag IS DISTINCT FROM 'P' AND inches IS NOT NULL AND inches >= 0
+)
+SELECT station, CAST(month(obs_date) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS days,
+  round_even(count(*) FILTER (WHERE h >= 50) * 1000 / CAST(count(*) AS DOUBLE), 0) / 10.0 AS pct_wet,
+  round_even(count(*) FILTER (WHERE h <= 5) * 1000 / CAST(count(*) AS DOUBLE), 0) / 10.0 AS pct_dry,
+  round_even(sum(h) / CAST(count(*) AS DOUBLE), 0) / 100.0 AS mean_inches
+FROM u GROUP BY station, month(obs_date)
+"""
+
 RAIN_ANNUAL_MAXIMA_SQL = f"""
 WITH typed AS ({LOAD_STATION_RAIN_SQL}),
 u AS (

@@ -24,6 +24,7 @@ JOBS = [
     (rain.load_station_rain, rain.LOAD_STATION_RAIN_SQL),
     (rain.monthly_totals, rain.RAIN_MONTHLY_TOTALS_SQL),
     (rain.rain_annual_maxima, rain.RAIN_ANNUAL_MAXIMA_SQL),
+    (rain.rain_wet_day_climatology, rain.RAIN_WET_DAY_CLIMATOLOGY_SQL),
     (rain.coverage_audit, rain.STATION_COVERAGE_AUDIT_SQL),
     (cases.coverage_audit, cases.CASE_COVERAGE_AUDIT_SQL),
     (cases.case_coverage_history, cases.CASE_COVERAGE_HISTORY_SQL),
