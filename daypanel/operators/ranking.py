@@ -20,6 +20,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daypanel.operators.joins import with_scalars
+
 KEYS_PER_RANGE = 500_000
 MAX_RANGES = 4096
 
@@ -75,3 +77,19 @@ def row_positions(df: DataFrame, key: str, name: str = "position") -> DataFrame:
     """0-based position of each distinct key in ascending order."""
     keys = df.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_one", F.lit(1))
     return positions(keys, key, "_one", None, name).drop("_one")
+
+
+def tiers(df: DataFrame, value: str, count: int, groups: list[str] | None = None, name: str = "tier") -> DataFrame:
+    """Distinct (groups, value) with its tier among the group's rows, 1 to ``count``.
+
+    tier = 1 + count * (rows of the group with a smaller value) div (rows of
+    the group with a value), so equal values share a tier and tiers hold
+    about equal numbers of rows.  NULL values get no tier.
+    """
+    groups = list(groups or [])
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    before = positions(counts, value, "_n", groups, "_before")
+    totals = counts.groupBy(*groups).agg(F.sum("_n").alias("_total"))
+    joined = before.join(totals, groups) if groups else with_scalars(before, totals)
+    tier = F.floor((F.lit(count) * F.col("_before")).cast("bigint") / F.col("_total")) + 1
+    return joined.select(*groups, value, tier.cast("int").alias(name))

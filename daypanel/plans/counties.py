@@ -125,12 +125,7 @@ def income_tiers(rates: DataFrame, tiers: int = 5) -> DataFrame:
     taken on the exact tenths of the published 1-place rates.
     """
     with_income = rates.where(F.col("annual_income").isNotNull())
-    counts = with_income.groupBy("annual_income").agg(F.count(F.lit(1)).alias("_n"))
-    before = ranking.positions(counts, "annual_income", "_n", name="_before")
-    total = with_income.agg(F.count(F.lit(1)).alias("_total"))
-    tier = (F.lit(tiers) * F.col("_before")).cast("bigint") / F.col("_total")
-    tiered = with_scalars(before, total).select("annual_income", (F.floor(tier) + 1).cast("int").alias("tier"))
-    tagged = with_income.join(tiered, "annual_income")
+    tagged = with_income.join(ranking.tiers(with_income, "annual_income", tiers), "annual_income")
     tenths = {c: F.rint(F.col(c) * 10).cast("bigint") for c in ("cases_per_100k", "deaths_per_100k")}
     agg = tagged.groupBy("tier").agg(
         F.count(F.lit(1)).alias("counties"),

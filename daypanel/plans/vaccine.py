@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daypanel.functions.numeric import ratio_rounded, round_half_even
 from daypanel.functions.parse import parse_int_or_zero, parse_iso_date, parse_us_date, text_before
-from daypanel.operators import clean, panel, stats
+from daypanel.operators import clean, panel, ranking, stats
 from daypanel.plans import counties
 from daypanel.plans.counties import county_population
 from daypanel.plans.sqltext import sql_int, sql_iso_date, sql_us_date
@@ -165,6 +165,38 @@ def panel_spearman_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return spearman_by_exposure(rows, ["state"]).select("state", "exposure", "rows", "n", "rho")
 
 
+def exposure_tier_rates(rows: DataFrame, exposure: str = "full_vax_per_100", count: int = 10) -> DataFrame:
+    """Per period and exposure tier (deciles by default): counties, exposure range and pooled death rate.
+
+    Counties are tiered within their period by the exposure; the death rate
+    of a tier pools its counties (total deaths per 100,000 of total
+    population), so large counties weigh in by their size.
+    """
+    tiered = rows.join(ranking.tiers(rows, exposure, count, ["start_date"]), ["start_date", exposure])
+    agg = tiered.groupBy("start_date", "tier").agg(
+        F.count(F.lit(1)).alias("counties"),
+        F.min(exposure).alias("min_exposure"),
+        F.max(exposure).alias("max_exposure"),
+        F.sum("deaths").alias("deaths"),
+        F.sum("population").alias("population"),
+    )
+    return agg.select(
+        "start_date",
+        "tier",
+        "counties",
+        "min_exposure",
+        "max_exposure",
+        "deaths",
+        "population",
+        ratio_rounded("deaths", "population", 100_000, 1).alias("deaths_per_100k"),
+    )
+
+
+def panel_exposure_tier_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled death rate by full-vaccination decile of counties, per panel period: a table beside the rank correlations."""
+    return exposure_tier_rates(_stored_panel(spark, folder))
+
+
 def panel_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """10-bin histograms of each rate from its minimum to its maximum."""
     return stats.histograms(_stored_panel(spark, folder), list(RATE_COLUMNS), 10)
@@ -361,6 +393,19 @@ GROUP BY grid.bin, w.lo, w.hi, w.w
 """
 
 
+PANEL_EXPOSURE_TIER_RATES_SQL = f"""
+WITH p AS ({VACCINE_MORTALITY_PANEL_SQL}),
+t AS (
+  SELECT *, CAST(1 + (10 * (rank() OVER (PARTITION BY start_date ORDER BY full_vax_per_100) - 1))
+      // count(*) OVER (PARTITION BY start_date) AS INTEGER) AS tier
+  FROM p WHERE full_vax_per_100 IS NOT NULL
+)
+SELECT start_date, tier, CAST(count(*) AS BIGINT) AS counties, min(full_vax_per_100) AS min_exposure,
+  max(full_vax_per_100) AS max_exposure, CAST(sum(deaths) AS BIGINT) AS deaths, CAST(sum(population) AS BIGINT) AS population,
+  round_even(sum(deaths) * 1000000 / CAST(NULLIF(sum(population), 0) AS DOUBLE), 0) / 10.0 AS deaths_per_100k
+FROM t GROUP BY start_date, tier
+"""
+
 PANEL_HISTOGRAMS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", * FROM ("
     + _histogram_sql(f"SELECT {c} AS x FROM ({VACCINE_MORTALITY_PANEL_SQL})", "SELECT min(x) AS lo, max(x) AS hi FROM v", 10, True)

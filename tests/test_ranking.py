@@ -59,3 +59,17 @@ def test_constant_side_gives_null(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "x double, y double")
     row = stats.spearman(df, "x", "y").collect()[0]
     assert (row.rows, row.n, row.rho) == (3, 3, None)
+
+
+def test_tiers_match_brute_force_per_group(spark, small_ranges):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", "c"]), float(rnd.randint(0, 40))) for _ in range(400)] + [("a", None), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.v): r.tier for r in ranking.tiers(df, "v", 10, ["g"]).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        values = [v for h, v in rows if h == g and v is not None]
+        for v in set(values):
+            want[(g, v)] = 1 + 10 * sum(1 for o in values if o < v) // len(values)
+    assert got == want
+    assert set(got.values()) <= set(range(1, 11))
