@@ -197,6 +197,38 @@ def panel_exposure_tier_rates(spark: SparkSession, folder: str) -> DataFrame:
     return exposure_tier_rates(_stored_panel(spark, folder))
 
 
+def state_rollup(rows: DataFrame) -> DataFrame:
+    """Per period and state (the code's first two characters): pooled coverage and death rate.
+
+    Coverage is the population-weighted mean of the counties' published
+    per-100 values (taken on their exact tenths); the death rate pools total
+    deaths over total population, so states compare without county noise.
+    """
+    weights = {c: F.rint(F.col(c) * 10).cast("bigint") * F.col("population") for c in EXPOSURES}
+    agg = rows.groupBy("start_date", F.substring("fips", 1, 2).alias("state_fips")).agg(
+        F.max(F.substring_index("label", "-", 1)).alias("state"),
+        F.count(F.lit(1)).alias("counties"),
+        F.sum("population").alias("population"),
+        F.sum("deaths").alias("deaths"),
+        *[F.sum(w).alias(f"_w_{c}") for c, w in weights.items()],
+    )
+    return agg.select(
+        "start_date",
+        "state_fips",
+        "state",
+        "counties",
+        "population",
+        "deaths",
+        *[(ratio_rounded(f"_w_{c}", "population", 1, 0) / F.lit(10.0)).alias(c) for c in EXPOSURES],
+        ratio_rounded("deaths", "population", 100_000, 1).alias("deaths_per_100k"),
+    )
+
+
+def vaccine_panel_state_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The mortality panel rolled up to states, per period."""
+    return state_rollup(_stored_panel(spark, folder))
+
+
 def panel_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """10-bin histograms of each rate from its minimum to its maximum."""
     return stats.histograms(_stored_panel(spark, folder), list(RATE_COLUMNS), 10)
@@ -406,6 +438,18 @@ SELECT start_date, tier, CAST(count(*) AS BIGINT) AS counties, min(full_vax_per_
 FROM t GROUP BY start_date, tier
 """
 
+VACCINE_PANEL_STATE_ROLLUP_SQL = f"""
+WITH p AS ({VACCINE_MORTALITY_PANEL_SQL})
+SELECT start_date, substr(fips, 1, 2) AS state_fips, max(split_part(label, '-', 1)) AS state,
+  CAST(count(*) AS BIGINT) AS counties, CAST(sum(population) AS BIGINT) AS population, CAST(sum(deaths) AS BIGINT) AS deaths,
+  round_even(sum(CAST(round_even(full_vax_per_100 * 10, 0) AS BIGINT) * population)
+    / CAST(NULLIF(sum(population), 0) AS DOUBLE), 0) / 10.0 AS full_vax_per_100,
+  round_even(sum(CAST(round_even(one_plus_vax_per_100 * 10, 0) AS BIGINT) * population)
+    / CAST(NULLIF(sum(population), 0) AS DOUBLE), 0) / 10.0 AS one_plus_vax_per_100,
+  round_even(sum(deaths) * 1000000 / CAST(NULLIF(sum(population), 0) AS DOUBLE), 0) / 10.0 AS deaths_per_100k
+FROM p GROUP BY start_date, substr(fips, 1, 2)
+"""
+
 PANEL_HISTOGRAMS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", * FROM ("
     + _histogram_sql(f"SELECT {c} AS x FROM ({VACCINE_MORTALITY_PANEL_SQL})", "SELECT min(x) AS lo, max(x) AS hi FROM v", 10, True)

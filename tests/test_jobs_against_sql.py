@@ -52,6 +52,7 @@ JOBS = [
     (vaccine.panel_spearman, vaccine.PANEL_SPEARMAN_SQL),
     (vaccine.panel_spearman_by_state, vaccine.PANEL_SPEARMAN_BY_STATE_SQL),
     (vaccine.panel_exposure_tier_rates, vaccine.PANEL_EXPOSURE_TIER_RATES_SQL),
+    (vaccine.vaccine_panel_state_rollup, vaccine.VACCINE_PANEL_STATE_ROLLUP_SQL),
     (vaccine.panel_histograms, vaccine.PANEL_HISTOGRAMS_SQL),
     (vaccine.panel_histogram_fixed_range, vaccine.PANEL_HISTOGRAM_FIXED_RANGE_SQL),
     (vaccine.panel_scatter_points, vaccine.PANEL_SCATTER_POINTS_SQL),

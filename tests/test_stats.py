@@ -84,3 +84,32 @@ def test_income_tiers_match_brute_force_with_ties_and_nulls(spark):
         incomes = [m[2] for m in members]
         want = (len(members), min(incomes), max(incomes), mean_tenths([m[3] for m in members]), mean_tenths([m[4] for m in members]))
         assert got[tier] == want
+
+
+def test_state_rollup_pools_counties_by_population(spark):
+    import datetime as dt
+
+    from daypanel.plans import vaccine
+
+    # Made-up panel rows: two states, several counties each, one period.
+    start = dt.date(2021, 7, 1)
+    rows = [
+        ("01001", "AA-ONE", start, 1000, 10, 40.1, 50.2),
+        ("01003", "AA-TWO", start, 3000, 45, 60.3, 70.0),
+        ("01005", "AA-THREE", start, 500, 0, 20.0, 30.5),
+        ("02001", "BB-ONE", start, 2000, 7, 55.5, 66.6),
+    ]
+    panel = spark.createDataFrame(
+        rows, "fips string, label string, start_date date, population long, deaths long, full_vax_per_100 double, one_plus_vax_per_100 double"
+    )
+    got = {r.state_fips: r for r in vaccine.state_rollup(panel).collect()}
+    for code in ("01", "02"):
+        part = [r for r in rows if r[0].startswith(code)]
+        pop = sum(r[3] for r in part)
+        deaths = sum(r[4] for r in part)
+        full = round(Fraction(sum(round(r[5] * 10) * r[3] for r in part), pop)) / 10.0
+        one = round(Fraction(sum(round(r[6] * 10) * r[3] for r in part), pop)) / 10.0
+        rate = round(Fraction(deaths * 1_000_000, pop)) / 10.0
+        row = got[code]
+        assert (row.state, row.counties, row.population, row.deaths) == (part[0][1][:2], len(part), pop, deaths)
+        assert (row.full_vax_per_100, row.one_plus_vax_per_100, row.deaths_per_100k) == (full, one, rate)
