@@ -208,17 +208,27 @@ def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_list_vs_official(spark: SparkSession, folder: str) -> DataFrame:
-    """Per official (country, date): line-list cases confirmed on or before that date."""
-    daily = (
-        _cases(spark, folder)
-        .where(F.col("confirmed_date").isNotNull())
-        .groupBy(F.col("country").alias("country_code"), F.col("confirmed_date").alias("date_reported"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    """Per official (country, date): line-list cases confirmed on or before that date.
+
+    Cases and official rows are stacked and reduced together to one row per
+    (country, date) by a single partial aggregate; one window per country
+    then carries the running case count to the official dates.
+    """
+    cases = _cases(spark, folder).where(F.col("confirmed_date").isNotNull()).select(
+        F.col("country").alias("country_code"),
+        F.col("confirmed_date").alias("date_reported"),
+        F.lit(1).alias("n"),
+        F.lit(None).cast("bigint").alias("cumulative_cases"),
+    )
+    official = _official(spark, folder).select(
+        "country_code", "date_reported", F.lit(None).cast("int").alias("n"), "cumulative_cases"
+    )
+    # Official rows that share (country, date) are copies, so the maximum is their value.
+    per_day = cases.unionByName(official).groupBy("country_code", "date_reported").agg(
+        F.sum("n").alias("n"), F.max("cumulative_cases").alias("cumulative_cases")
     )
-    official = _official(spark, folder).select("country_code", "date_reported", "cumulative_cases").distinct()
-    both = official.join(daily, ["country_code", "date_reported"], "full_outer")
     w = Window.partitionBy("country_code").orderBy("date_reported").rowsBetween(Window.unboundedPreceding, 0)
-    running = both.withColumn("line_cases", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("bigint"))
+    running = per_day.withColumn("line_cases", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("bigint"))
     return running.where(F.col("cumulative_cases").isNotNull()).select(
         "country_code",
         "date_reported",
