@@ -89,6 +89,7 @@ def latest_rates(counts: DataFrame, population: DataFrame, income: DataFrame) ->
 
 
 def latest_county_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county: cases and deaths per 100,000 on the table-wide latest report date, with annual income."""
     return latest_rates(_counts(spark, folder), county_population(spark, folder), parse_county_income(spark, folder))
 
 
@@ -263,6 +264,7 @@ def weekly_rates(keyed: DataFrame, population: DataFrame) -> DataFrame:
 
 
 def weekly_county_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county and report date: seven-day new cases and deaths and their rates per 100,000."""
     return weekly_rates(keyed_counts(_counts(spark, folder)), county_population(spark, folder))
 
 
@@ -279,6 +281,7 @@ def daily_new(keyed: DataFrame) -> DataFrame:
 
 
 def county_daily_new_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county and report date: change in cases and deaths since the previous report, and the gap in days."""
     return daily_new(keyed_counts(_counts(spark, folder)))
 
 
@@ -314,6 +317,7 @@ def freshness_audit(counts: DataFrame) -> DataFrame:
 
 
 def county_freshness_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county code: first and last report, missing days, repeated rows, falling death counts and staleness."""
     return freshness_audit(_counts(spark, folder))
 
 

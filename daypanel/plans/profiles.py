@@ -38,6 +38,7 @@ def column_counts(df: DataFrame, table: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, folder: str, tables: tuple[str, ...] = PROFILED_TABLES) -> DataFrame:
+    """For every column of every input table: its type and its number of non-NULL values."""
     return reduce(DataFrame.unionByName, [column_counts(read_table(spark, folder, t), t) for t in tables])
 
 

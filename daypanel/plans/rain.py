@@ -107,6 +107,7 @@ def next_day_model(spark: SparkSession, folder: str, split: dt.date = MODEL_SPLI
 
 
 def manifest_stride_sample(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
+    """The streak table over every k-th station of the sorted station list, starting with the first."""
     return stride_sample(_raw(spark, folder), k)
 
 

@@ -102,6 +102,7 @@ def _school_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_school_days(spark: SparkSession, folder: str) -> DataFrame:
+    """School-season days of the matching stations, each flagged hot when its maximum reaches the threshold."""
     return _school_days(spark, folder)
 
 
