@@ -113,3 +113,38 @@ def test_state_rollup_pools_counties_by_population(spark):
         row = got[code]
         assert (row.state, row.counties, row.population, row.deaths) == (part[0][1][:2], len(part), pop, deaths)
         assert (row.full_vax_per_100, row.one_plus_vax_per_100, row.deaths_per_100k) == (full, one, rate)
+
+
+def test_rate_trend_matches_least_squares_per_period(spark):
+    import datetime as dt
+
+    from daypanel.plans import vaccine
+
+    # Made-up weekly rates: two counties, dates on both sides of period edges, a missing rate.
+    start = dt.date(2021, 3, 1)
+    rows = []
+    rnd = np.random.default_rng(4)
+    for fips in ("01001", "02003"):
+        for offset in range(-5, 70, 3):
+            d = start + dt.timedelta(days=offset)
+            rate = None if offset == 13 else float(np.round(rnd.uniform(0, 50), 1))
+            rows.append((fips, d, rate))
+    weekly = spark.createDataFrame(rows, "fips string, obs_date date, deaths_7d_per_100k double")
+    got = {(r.fips, r.start_date): r for r in vaccine.rate_trend(weekly, start, 30, 2).collect()}
+    want = {}
+    for fips, d, rate in rows:
+        offset = (d - start).days
+        if not 0 <= offset < 60:
+            continue
+        period_start = start + dt.timedelta(days=30 * (offset // 30))
+        want.setdefault((fips, period_start), []).append(((d - period_start).days, rate))
+    assert set(got) == set(want)
+    for key, points in want.items():
+        xs = np.array([x for x, y in points if y is not None], dtype=float)
+        ys = np.array([y for x, y in points if y is not None], dtype=float)
+        slope = np.polyfit(xs, ys, 1)[0]
+        row = got[key]
+        assert row.points == len(ys)
+        assert row.end_date == key[1] + dt.timedelta(days=30)
+        assert abs(row.slope_per_day - slope) <= 0.5e-4 + 1e-9
+        assert row.mean_deaths_7d_per_100k == round(Fraction(int(round(sum(ys) * 10)), len(ys)) * 1000) / 10000.0
