@@ -268,6 +268,41 @@ def weekly_county_rates(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_rates(keyed_counts(_counts(spark, folder)), county_population(spark, folder))
 
 
+def wave_peaks(weekly: DataFrame, reach: int = 28) -> DataFrame:
+    """Local peaks of each county's weekly death rate.
+
+    A report date is a peak when its rate is above 0, no rate within
+    ``reach`` calendar days either side is higher, and none in the ``reach``
+    days before is equal (so a plateau counts once, at its first date).
+    All windows run over the county partition in one operator.
+    """
+    w = series.calendar_window("fips", "day")
+    rate = F.col("deaths_7d_per_100k")
+    days = weekly.where(rate.isNotNull()).withColumn("day", series.day_number("obs_date"))
+    marked = days.select(
+        "fips",
+        "obs_date",
+        rate.alias("rate"),
+        F.max(rate).over(w.rangeBetween(-reach, reach)).alias("_top"),
+        F.max(rate).over(w.rangeBetween(-reach, -1)).alias("_before"),
+    )
+    peaks = marked.where(
+        (F.col("rate") > 0) & (F.col("rate") >= F.col("_top")) & F.coalesce(F.col("_before") < F.col("rate"), F.lit(True))
+    )
+    order = Window.partitionBy("fips").orderBy("obs_date")
+    return peaks.select(
+        "fips",
+        F.row_number().over(order).cast("int").alias("peak"),
+        F.col("obs_date").alias("peak_date"),
+        F.col("rate").alias("deaths_7d_per_100k"),
+    )
+
+
+def county_wave_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates and heights of the peaks of each county's weekly death rate, to time epidemic waves across counties."""
+    return wave_peaks(weekly_county_rates(spark, folder))
+
+
 def daily_new(keyed: DataFrame) -> DataFrame:
     """Change since the previous present date of each county, and the gap in days."""
     w = Window.partitionBy("fips").orderBy("obs_date")
@@ -426,6 +461,21 @@ FROM k a JOIN k b ON b.fips = a.fips AND b.obs_date = a.obs_date - 7
 LEFT JOIN p ON p.fips = a.fips
 """
 
+COUNTY_WAVE_PEAKS_SQL = f"""
+WITH w AS (SELECT * FROM ({WEEKLY_COUNTY_RATES_SQL}) WHERE deaths_7d_per_100k IS NOT NULL),
+m AS (
+  SELECT fips, obs_date, deaths_7d_per_100k AS rate,
+    max(deaths_7d_per_100k) OVER (PARTITION BY fips ORDER BY obs_date
+      RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 28 DAYS FOLLOWING) AS top,
+    max(deaths_7d_per_100k) OVER (PARTITION BY fips ORDER BY obs_date
+      RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING) AS before
+  FROM w
+)
+SELECT fips, CAST(row_number() OVER (PARTITION BY fips ORDER BY obs_date) AS INTEGER) AS peak, obs_date AS peak_date,
+  rate AS deaths_7d_per_100k
+FROM m WHERE rate > 0 AND rate >= top AND (before IS NULL OR before < rate)
+"""
+
 COUNTY_DAILY_NEW_COUNTS_SQL = f"""
 WITH k AS ({_KEYED_SQL})
 SELECT fips, obs_date, cases - lag(cases) OVER w AS new_cases, deaths - lag(deaths) OVER w AS new_deaths,

@@ -45,6 +45,7 @@ JOBS = [
     (counties.preventable_control_totals, counties.PREVENTABLE_CONTROL_TOTALS_SQL),
     (counties.weekly_county_rates, counties.WEEKLY_COUNTY_RATES_SQL),
     (counties.county_daily_new_counts, counties.COUNTY_DAILY_NEW_COUNTS_SQL),
+    (counties.county_wave_peaks, counties.COUNTY_WAVE_PEAKS_SQL),
     (counties.county_freshness_audit, counties.COUNTY_FRESHNESS_AUDIT_SQL),
     (vaccine.vaccine_mortality_panel, vaccine.VACCINE_MORTALITY_PANEL_SQL),
     (vaccine.vaccine_mortality_panel_monthly, vaccine.VACCINE_MORTALITY_PANEL_MONTHLY_SQL),
