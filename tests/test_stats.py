@@ -148,3 +148,17 @@ def test_rate_trend_matches_least_squares_per_period(spark):
         assert row.end_date == key[1] + dt.timedelta(days=30)
         assert abs(row.slope_per_day - slope) <= 0.5e-4 + 1e-9
         assert row.mean_deaths_7d_per_100k == round(Fraction(int(round(sum(ys) * 10)), len(ys)) * 1000) / 10000.0
+
+
+def test_wave_peaks_take_plateaus_once_and_skip_missing_rates(spark):
+    import datetime as dt
+
+    from daypanel.plans import counties
+
+    # Made-up weekly rates for one county: a plateau, a later lower peak, a gap and a missing rate.
+    d0 = dt.date(2021, 1, 1)
+    series_rows = [(0, 1.0), (7, 5.0), (14, 5.0), (21, 2.0), (60, 3.0), (67, None), (74, 0.0), (120, 0.0)]
+    rows = [("01001", d0 + dt.timedelta(days=o), r) for o, r in series_rows]
+    weekly = spark.createDataFrame(rows, "fips string, obs_date date, deaths_7d_per_100k double")
+    got = [tuple(r) for r in counties.wave_peaks(weekly).orderBy("peak").collect()]
+    assert got == [("01001", 1, d0 + dt.timedelta(days=7), 5.0), ("01001", 2, d0 + dt.timedelta(days=60), 3.0)]
