@@ -1,9 +1,10 @@
 """Spark session and shared-folder helpers.
 
 Jobs that write intermediate tables (typed loads, merge targets, stream
-checkpoints) put them under the cluster's shared checkpoint folder, read from
-``spark.checkpoint.dir``.  Only when a session has none (a laptop or a test)
-is a fresh local folder created and registered.
+checkpoints) put them under the folder that every machine of the cluster
+shares: ``spark.checkpoint.dir``, or the folder given to
+``SparkContext.setCheckpointDir``.  ``local_session`` sets up a local folder
+when there is neither; any other session without one gets an error.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "daypanel") -> SparkSession:
     """A local session tuned for small inputs: AQE on, UI off, UTC clock."""
     parts = shuffle_partitions or cores
-    return (
+    spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -31,20 +32,22 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .getOrCreate()
     )
+    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="daypanel-"))
+    return spark
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs: ``spark.checkpoint.dir`` when set.
+    """The folder for job outputs that the whole cluster shares.
 
-    When the session names none, a new local folder is made and registered as
-    the checkpoint folder, so later calls in the same session reuse it.
+    Also makes it the checkpoint folder, so ``checkpoint()`` works after this call.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="daypanel-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+    if root and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
+    root = root or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
