@@ -59,3 +59,23 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 16 << 20)
             stop = min(stop, batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[object, pa.Table]]:
+    """The rows of each value of ``column``, for batches that come sorted by it."""
+    held: list[pa.RecordBatch] = []
+    value = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(values)], strict=True):
+            now = batch.column(column)[start].as_py()
+            if held and now != value:
+                yield value, pa.Table.from_batches(held)
+                held = []
+            value = now
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield value, pa.Table.from_batches(held)
