@@ -26,8 +26,10 @@ from daypanel.llm.components import components
 from daypanel.llm.shingles import MinHash, shingle_set
 from daypanel.llm.tables import documents, groups, slices, stage
 
-BUCKET = 1000
-BRANCHES = 4
+#: Texts that are compared pair by pair, further samples for each split, and splits.
+BUCKET = 4000
+BRANCHES = 2
+LEVELS = 2
 
 
 @lru_cache(maxsize=4)
@@ -59,7 +61,7 @@ def sampled(docs: DataFrame, samples: int, key: str, text: str) -> DataFrame:
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, set_id binary, samples array<int>")
 
 
-def buckets(nodes: DataFrame, runs: int, size: int = BUCKET, levels: int = 3) -> DataFrame:
+def buckets(nodes: DataFrame, runs: int, size: int = BUCKET, levels: int = LEVELS) -> DataFrame:
     """(bucket, set_id) for every bucket of two texts or more.
 
     Buckets of more than ``size`` are split ``levels`` times at most, each
@@ -192,7 +194,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     Repeated rows are copies.  Other columns of ``docs`` are ignored.
     """
     runs = runs_for(threshold, recall)
-    drawn = stage(sampled(docs, runs + 3 * BRANCHES, key, text), "jaccard-samples")
+    drawn = stage(sampled(docs, runs + LEVELS * BRANCHES, key, text), "jaccard-samples")
     nodes = drawn.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("n_copies"), F.first("samples").alias("samples"))
     nodes = stage(nodes, "jaccard-nodes")
     placed = stage(buckets(nodes, runs), "jaccard-buckets")
@@ -207,6 +209,18 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     return out.select(key, F.coalesce("class_id", key).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
 
 
+def one_of_each(docs: DataFrame, text: str = "text", threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one row of every class of near copies; columns unchanged.
+
+    Rows are told apart by all of their columns, so repeated rows become one.
+    """
+    names = [f"_c{i}" for i in range(len(docs.columns))]
+    rows = docs.toDF(*names).withColumn("_row", F.xxhash64(*names))
+    classes = similar_texts(rows, "_row", names[docs.columns.index(text)], threshold)
+    keepers = classes.where(F.col("_row") == F.col("class_id")).select("_row")
+    return rows.join(keepers, "_row", "left_semi").dropDuplicates(["_row"]).select(*names).toDF(*docs.columns)
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of near copies among all documents."""
     return similar_texts(documents(spark, folder, "doc_id", "text"))
