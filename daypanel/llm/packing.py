@@ -184,10 +184,11 @@ def pack(cut: DataFrame, length: int, key: str = "doc_id", group: int = 10_000)
     return full.unionByName(rest).drop("_row")
 
 
-def sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: sequence_id and its ids, from packed pieces that carry theirs."""
-    parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-    return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"))
+def sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row for each sequence: sequence_id, its documents in order and its ids, from packed pieces that carry theirs."""
+    part = F.struct("offset", F.col(key).alias("document"), "ids")
+    parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(part)).alias("parts"))
+    return parts.select("sequence_id", F.col("parts.document").alias(f"{key}s"), F.flatten("parts.ids").alias("ids"))
 
 
 def tokenizer_file() -> str:

@@ -21,7 +21,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=4)
 def _powers(base: int, bits: int) -> np.ndarray:
     """The first 2^bits powers of ``base`` modulo 2^64."""
     steps = np.full(1 << bits, base, np.uint64)
@@ -29,25 +29,28 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """A 64-bit hash of every word between white space.
+def range_hashes(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes.
 
     Polynomials of the bytes, from differences of running sums, so the cost
-    is a few passes over the text.
+    is a few passes over the data, however long or many the ranges are.
     """
-    chars = np.frombuffer(data, np.uint8)
-    inside = ~SPACES[chars]
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64)
     n, bits = len(chars), max(16, len(chars).bit_length())
     values = (chars.astype(np.uint64) + np.uint64(1)) * _powers(_STEP, bits)[:n]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-    # The sum over a word is a multiple of the power at its start; the inverse power takes that out.
+    # The sum over a range is a multiple of the power at its start; the inverse power takes that out.
     return mix((sums[ends] - sums[starts]) * _powers(_BACK, bits)[starts])
 
 
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of every word between white space."""
+    chars = np.frombuffer(data, np.uint8)
+    inside = ~SPACES[chars]
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    return range_hashes(chars, starts, ends) if len(starts) else np.empty(0, np.uint64)
+
+
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``words`` words.
 
