@@ -35,7 +35,9 @@ WIDTH = 50
 #: Bytes of the short strings that give a window its mark.
 MARK = 16
 #: Bytes of text for each shard.
-SHARD = 8 << 20
+SHARD = 4 << 20
+#: Bytes of text, or of stretches, whose marks are worked out at a time.
+BLOCK = 1 << 20
 #: Order of rows without a key: after all others.
 LAST = (1 << 63) - 1
 SPAN = np.dtype([("id", "<i8"), ("check", "<u4"), ("begin", "<i4"), ("end", "<i4")])
@@ -47,8 +49,7 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, 0, (1,)).astype(np.uint64)
 
 
-def marks(data: np.ndarray, width: int = WIDTH) -> np.ndarray:
-    """The mark of the window at every position that has ``width`` bytes left."""
+def _marks(data: np.ndarray, width: int) -> np.ndarray:
     eights = _eights(data)
     n = len(data) - MARK + 1
     least = mix(eights[:n] * np.uint64(0x9E3779B97F4A7C15) + eights[MARK - 8 : MARK - 8 + n])
@@ -60,6 +61,17 @@ def marks(data: np.ndarray, width: int = WIDTH) -> np.ndarray:
     return least
 
 
+def marks(data: np.ndarray, at: np.ndarray, width: int = WIDTH) -> np.ndarray:
+    """The marks of the windows at the given positions, in ascending order."""
+    out = np.empty(len(at), np.uint64)
+    cuts = np.searchsorted(at, np.arange(0, len(data) + BLOCK, BLOCK))
+    for block, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
+        if a < b:
+            begin = block * BLOCK
+            out[a:b] = _marks(data[begin : begin + BLOCK + width - 1], width)[at[a:b] - begin]
+    return out
+
+
 def suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
     """The rank of every suffix by its first ``width`` bytes; equal ones share it.
 
@@ -120,13 +132,12 @@ def stretches(texts: list[bytes], ids: np.ndarray, shards: int, width: int = WID
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < width:
         return np.empty(0, SPAN), {}
-    mark = marks(data, width)
     windows = np.maximum(sizes - width + 1, 0)
     at = _ranges(ends - sizes, windows)
     if not len(at):
         return np.empty(0, SPAN), {}
     text = np.repeat(np.arange(len(texts)), windows)
-    mark = mark[at]
+    mark = marks(data, at, width)
     new = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (text[1:] != text[:-1])))
     start, text, mark = at[new], text[new], mark[new]
     count = np.diff(np.append(new, len(at)))
@@ -169,7 +180,7 @@ def settle(blobs: list[bytes], width: int = WIDTH) -> np.ndarray:
     begin, length = (np.concatenate([p[i] for p in parts]).astype(np.int64) for i in (3, 4))
     data = np.concatenate([p[5] for p in parts])
     start = np.cumsum(length) - length
-    mark = marks(data, width)[start]
+    mark = marks(data, start, width)
     # Marks of one document alone have no window to compare.
     _, group = np.unique(mark, return_inverse=True)
     low, high = np.full(int(group.max()) + 1, LAST), np.full(int(group.max()) + 1, -LAST)
@@ -178,7 +189,10 @@ def settle(blobs: list[bytes], width: int = WIDTH) -> np.ndarray:
     keep = np.flatnonzero((low < high)[group])
     if not len(keep):
         return np.empty(0, SPAN)
-    ids, checks, begin, length, start = ids[keep], checks[keep], begin[keep], length[keep], start[keep]
+    ids, checks, begin = ids[keep], checks[keep], begin[keep]
+    data = data[_ranges(start[keep], length[keep])]
+    length = length[keep]
+    start = np.cumsum(length) - length
     # Each different stretch is sorted once, for the earliest document that has it.
     _, first, which = np.unique(range_hashes(data, start, start + length) ^ mix(length.astype(np.uint64)), return_index=True, return_inverse=True)
     owner = np.full(len(first), LAST)
@@ -219,7 +233,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     shards = max(1, -(-size // SHARD))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 8 << 20):
             texts = [t.encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
             gone, packed = stretches(texts, batch.column("id").to_numpy(), shards, width)
             if len(gone):
