@@ -49,7 +49,8 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, 0, (1,)).astype(np.uint64)
 
 
-def _marks(data: np.ndarray, width: int) -> np.ndarray:
+def marks(data: np.ndarray, width: int = WIDTH) -> np.ndarray:
+    """The mark of the window at every position that has ``width`` bytes left."""
     eights = _eights(data)
     n = len(data) - MARK + 1
     least = mix(eights[:n] * np.uint64(0x9E3779B97F4A7C15) + eights[MARK - 8 : MARK - 8 + n])
@@ -61,17 +62,6 @@ def _marks(data: np.ndarray, width: int) -> np.ndarray:
     return least
 
 
-def marks(data: np.ndarray, at: np.ndarray, width: int = WIDTH) -> np.ndarray:
-    """The marks of the windows at the given positions, in ascending order."""
-    out = np.empty(len(at), np.uint64)
-    cuts = np.searchsorted(at, np.arange(0, len(data) + BLOCK, BLOCK))
-    for block, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
-        if a < b:
-            begin = block * BLOCK
-            out[a:b] = _marks(data[begin : begin + BLOCK + width - 1], width)[at[a:b] - begin]
-    return out
-
-
 def suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
     """The rank of every suffix by its first ``width`` bytes; equal ones share it.
 
@@ -124,31 +114,41 @@ def _unpack(blob: bytes, *kinds: str) -> list[np.ndarray]:
     return [np.frombuffer(data[e - s : e], k) for e, s, k in zip(ends.tolist(), sizes.tolist(), kinds, strict=True)]
 
 
-def stretches(texts: list[bytes], ids: np.ndarray, shards: int, width: int = WIDTH) -> tuple[np.ndarray, dict[int, bytes]]:
-    """What can be settled among these texts (spans to remove), and the packed stretches for each shard."""
+def _cut(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
+    """The stretches of some texts: text, first byte in it, bytes, mark and a hash of the content."""
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
-    checks = np.array([crc32(t) for t in texts], np.uint32)
     data = np.frombuffer(b"".join(texts), np.uint8)
-    if len(data) < width:
-        return np.empty(0, SPAN), {}
     windows = np.maximum(sizes - width + 1, 0)
     at = _ranges(ends - sizes, windows)
     if not len(at):
-        return np.empty(0, SPAN), {}
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     text = np.repeat(np.arange(len(texts)), windows)
-    mark = marks(data, at, width)
+    mark = marks(data, width)[at]
     new = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (text[1:] != text[:-1])))
     start, text, mark = at[new], text[new], mark[new]
-    count = np.diff(np.append(new, len(at)))
-    length = count + width - 1
+    length = np.diff(np.append(new, len(at))) + width - 1
+    return text, start - (ends - sizes)[text], length, mark, range_hashes(data, start, start + length) ^ mix(length.astype(np.uint64))
+
+
+def stretches(texts: list[bytes], ids: np.ndarray, shards: int, width: int = WIDTH) -> tuple[np.ndarray, dict[int, bytes]]:
+    """What can be settled among these texts (spans to remove), and the packed stretches for each shard."""
+    sizes = np.array([len(t) for t in texts])
+    checks = np.array([crc32(t) for t in texts], np.uint32)
+    # Some texts at a time: the arrays below have an entry for every byte.
+    block = np.cumsum(sizes) // BLOCK
+    firsts = np.flatnonzero(np.append(True, block[1:] != block[:-1])).tolist()
+    parts = [_cut(texts[a:b], width) for a, b in zip(firsts, [*firsts[1:], len(texts)], strict=True)]
+    text = np.concatenate([p[0] + a for p, a in zip(parts, firsts, strict=True)])
+    begin, length, mark, same = (np.concatenate([p[i] for p in parts]) for i in range(1, 5))
+    if not len(text):
+        return np.empty(0, SPAN), {}
+    data, start = np.frombuffer(b"".join(texts), np.uint8), begin + (np.cumsum(sizes) - sizes)[text]
     # Equal stretches: the earliest document keeps all of its own, the others lose theirs here.
-    same = range_hashes(data, start, start + length) ^ mix(length.astype(np.uint64))
     _, group = np.unique(same, return_inverse=True)
     earliest = np.full(int(group.max()) + 1, LAST)
     np.minimum.at(earliest, group, ids[text])
     lost = ids[text] > earliest[group]
-    begin = start - (ends - sizes)[text]
     gone = np.empty(int(lost.sum()), SPAN)
     gone["id"], gone["check"], gone["begin"], gone["end"] = ids[text[lost]], checks[text[lost]], begin[lost], (begin + length)[lost]
     # Neighbouring spans of a text become one.
@@ -180,18 +180,31 @@ def settle(blobs: list[bytes], width: int = WIDTH) -> np.ndarray:
     begin, length = (np.concatenate([p[i] for p in parts]).astype(np.int64) for i in (3, 4))
     data = np.concatenate([p[5] for p in parts])
     start = np.cumsum(length) - length
-    mark = marks(data, start, width)
+    mark = np.concatenate([_first_marks(data, start[a : a + 20_000], width) for a in range(0, len(start), 20_000)])
     # Marks of one document alone have no window to compare.
     _, group = np.unique(mark, return_inverse=True)
     low, high = np.full(int(group.max()) + 1, LAST), np.full(int(group.max()) + 1, -LAST)
     np.minimum.at(low, group, ids)
     np.maximum.at(high, group, ids)
-    keep = np.flatnonzero((low < high)[group])
-    if not len(keep):
-        return np.empty(0, SPAN)
-    ids, checks, begin = ids[keep], checks[keep], begin[keep]
-    data = data[_ranges(start[keep], length[keep])]
-    length = length[keep]
+    shared = (low < high)[group]
+    # Equal windows have equal marks, so some marks at a time will do.
+    turns = 1 + int(length[shared].sum()) // (2 * BLOCK)
+    out = [np.empty(0, SPAN)]
+    for turn in range(turns):
+        keep = np.flatnonzero(shared & (group % turns == turn))
+        if len(keep):
+            out.append(_compare(data[_ranges(start[keep], length[keep])], ids[keep], checks[keep], begin[keep], length[keep], width))
+    return np.concatenate(out)
+
+
+def _first_marks(data: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
+    """The marks of the windows at some positions."""
+    windows = data[(start[:, None] + np.arange(width)).ravel()]
+    return marks(windows, width)[np.arange(len(start)) * width]
+
+
+def _compare(data: np.ndarray, ids: np.ndarray, checks: np.ndarray, begin: np.ndarray, length: np.ndarray, width: int) -> np.ndarray:
+    """The spans of stretches (one after the other in ``data``) that an earlier document has too."""
     start = np.cumsum(length) - length
     # Each different stretch is sorted once, for the earliest document that has it.
     _, first, which = np.unique(range_hashes(data, start, start + length) ^ mix(length.astype(np.uint64)), return_index=True, return_inverse=True)
