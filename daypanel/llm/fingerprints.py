@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daypanel.llm.jaccard import similar_texts
 from daypanel.llm.shingles import MinHash, shingle_set
 from daypanel.llm.tables import documents, slices, stage
 
@@ -50,10 +51,10 @@ def _compared(key, text: str, own: np.ndarray, other: str, others: np.ndarray) -
     edited = half_replaced(text, other)
     changed = fingerprint(edited)
     digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-    return key, len(text), digest, own.tobytes().hex(), changed.tobytes().hex(), likeness(own, changed), likeness(own, others)
+    return key, len(text), digest, own.tobytes(), changed.tobytes(), likeness(own, changed), likeness(own, others)
 
 
-FIELDS = "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+FIELDS = "n_chars bigint, edited_sha256 string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -74,7 +75,7 @@ def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text")
     names = [key, *[f.split()[0] for f in FIELDS.split(", ")], "_part", "_last", "_first"]
     arrow = pa.schema(
         [docs.select(key).limit(0).toArrow().schema.field(0)]
-        + [pa.field(n, t) for n, t in zip(names[1:], [pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int32(), pa.string(), pa.string()], strict=True)]
+        + [pa.field(n, t) for n, t in zip(names[1:], [pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.float64(), pa.float64(), pa.int32(), pa.string(), pa.string()], strict=True)]
     )
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +100,15 @@ def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text")
             yield _batch([(*_compared(k, t, fingerprint(t), n, fingerprint(n)), None, None, None) for k, t, n in rows], arrow)
 
     down = F.col(key).desc_nulls_last()
-    ordered = docs.select(key, text).repartitionByRange(down, F.col(text)).sortWithinPartitions(down, F.col(text))
+    ordered = docs.select(key, text).repartitionByRange(down).sortWithinPartitions(down, F.col(text))
     walked = stage(ordered.mapInArrow(walk, schema), "fingerprints")
     edges = walked.where(F.col("_part").isNotNull())
     # One row for each range.
     by_part = Window.orderBy("_part")
     after = F.coalesce(F.lead("_first").over(by_part), F.first("_first").over(by_part.rowsBetween(Window.unboundedPreceding, 0)))
     closed = edges.withColumn("_next", after).select(key, "_last", "_next").mapInArrow(close, schema)
-    return walked.where(F.col("_part").isNull()).unionByName(closed).drop("_part", "_last", "_first")
+    done = walked.where(F.col("_part").isNull()).unionByName(closed).drop("_part", "_last", "_first")
+    return done.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -114,6 +116,14 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, rows: int = 5) -> DataFrame:
+    """Classes of texts whose Jaccard similarity is ``threshold`` or more, as ``jaccard.similar_texts`` returns them.
+
+    Texts meet where a band of ``rows`` least values agrees.
+    """
+    return similar_texts(docs, key, text, threshold, width=rows)
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edited form and with the next document."""
     return compare_neighbours(documents(spark, folder, "doc_id", "text"))

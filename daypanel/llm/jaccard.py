@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.llm.components import components
-from daypanel.llm.shingles import MinHash, shingle_set
+from daypanel.llm.shingles import MinHash, mix, shingle_set
 from daypanel.llm.tables import documents, groups, slices, stage
 
 #: Texts that are compared pair by pair, further samples for each split, and splits.
 BUCKET = 4000
 BRANCHES = 2
 LEVELS = 2
+#: Odd multipliers that make one number of the parts of a sample.
+STEPS = np.array([2 * k + 1 for k in range(0, 16_000, 1000)], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=4)
@@ -37,22 +39,23 @@ def sampler(samples: int) -> MinHash:
     return MinHash(samples, seed=10)
 
 
-def runs_for(threshold: float, recall: float) -> int:
+def runs_for(threshold: float, recall: float, width: int = 1) -> int:
     """Runs after which a pair at ``threshold`` has shared a sample with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold))
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**width))
 
 
 def set_id(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def sampled(docs: DataFrame, samples: int, key: str, text: str) -> DataFrame:
-    """``key``, set_id (equal for equal shingle sets) and the sampled shingles of every text."""
+def sampled(docs: DataFrame, samples: int, key: str, text: str, width: int = 1) -> DataFrame:
+    """``key``, set_id (equal for equal shingle sets) and the samples of every text, each drawn from ``width`` hash functions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             sets = [shingle_set(t.as_py()) for t in batch.column(text)]
-            rows = np.array([sampler(samples)(s) for s in sets]).astype(np.int32)
+            least = np.array([sampler(samples * width)(s) for s in sets]).astype(np.uint64).reshape(-1, width)
+            rows = (mix(least @ STEPS[:width]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             drawn = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * samples, pa.int32()), pa.array(rows.ravel()))
             ids = pa.array([set_id(s) if len(s) else None for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(key), ids, drawn], [key, "set_id", "samples"])
@@ -183,7 +186,7 @@ def verified(docs: DataFrame, nodes: DataFrame, placed: DataFrame, threshold: fl
     return spread.mapInArrow(compare, "a binary, b binary, links bigint")
 
 
-def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
+def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, recall: float = 0.9999, width: int = 1) -> DataFrame:
     """One row for every row of ``docs``: ``key``, class_id, n_links and n_copies.
 
     class_id is the least key of all texts that hang together by links of
@@ -193,8 +196,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     without a word (or NULL) form no links and are each a class of their own.
     Repeated rows are copies.  Other columns of ``docs`` are ignored.
     """
-    runs = runs_for(threshold, recall)
-    drawn = stage(sampled(docs, runs + LEVELS * BRANCHES, key, text), "jaccard-samples")
+    runs = runs_for(threshold, recall, width)
+    drawn = stage(sampled(docs, runs + LEVELS * BRANCHES, key, text, width), "jaccard-samples")
     nodes = drawn.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("n_copies"), F.first("samples").alias("samples"))
     nodes = stage(nodes, "jaccard-nodes")
     placed = stage(buckets(nodes, runs), "jaccard-buckets")

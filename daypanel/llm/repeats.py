@@ -168,15 +168,16 @@ def stretches(texts: list[bytes], ids: np.ndarray, shards: int, width: int = WID
         own = kept[a:b]
         used, which = np.unique(text[own], return_inverse=True)
         chars = data[_ranges(start[own], length[own])]
-        out[int(shard[a])] = _pack(ids[used], checks[used], which.astype(np.int32), begin[own].astype(np.int32), length[own].astype(np.int32), chars)
+        out[int(shard[a])] = _pack(np.diff(ids[used], prepend=0), checks[used], np.diff(which, prepend=0).astype(np.int32), begin[own].astype(np.int32), length[own].astype(np.int32), chars)
     return gone, out
 
 
 def settle(blobs: list[bytes], width: int = WIDTH) -> np.ndarray:
     """The spans to remove that the stretches of one shard show."""
     parts = [_unpack(b, "<i8", "<u4", "<i4", "<i4", "<i4", "u1") for b in blobs]
-    ids = np.concatenate([p[0][p[2]] for p in parts])
-    checks = np.concatenate([p[1][p[2]] for p in parts])
+    # Keys and places are sent as steps, which pack well.
+    ids = np.concatenate([np.cumsum(p[0])[np.cumsum(p[2])] for p in parts])
+    checks = np.concatenate([p[1][np.cumsum(p[2])] for p in parts])
     begin, length = (np.concatenate([p[i] for p in parts]).astype(np.int64) for i in (3, 4))
     data = np.concatenate([p[5] for p in parts])
     start = np.cumsum(length) - length
@@ -262,7 +263,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
                 columns = [pa.array(np.ascontiguousarray(spans[c]).astype(np.int64)) for c in SPAN.names]
                 yield pa.RecordBatch.from_arrays(columns, ["_id", "_check", "begin", "end"])
 
-    sent = docs.mapInArrow(cut, "shard bigint, data binary").repartition("shard").sortWithinPartitions("shard")
+    sent = docs.mapInArrow(cut, "shard bigint, data binary").repartition(shards, "shard").sortWithinPartitions("shard")
     found = stage(sent.mapInArrow(merge, "_id bigint, _check bigint, begin bigint, end bigint"), "repeated-spans")
     return found.groupBy("_id", "_check").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
 
