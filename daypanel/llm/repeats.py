@@ -37,7 +37,7 @@ MARK = 16
 #: Bytes of text for each shard.
 SHARD = 4 << 20
 #: Bytes of text, or of stretches, whose marks are worked out at a time.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: Order of rows without a key: after all others.
 LAST = (1 << 63) - 1
 SPAN = np.dtype([("id", "<i8"), ("check", "<u4"), ("begin", "<i4"), ("end", "<i4")])
@@ -181,7 +181,7 @@ def settle(blobs: list[bytes], width: int = WIDTH) -> np.ndarray:
     begin, length = (np.concatenate([p[i] for p in parts]).astype(np.int64) for i in (3, 4))
     data = np.concatenate([p[5] for p in parts])
     start = np.cumsum(length) - length
-    mark = np.concatenate([_first_marks(data, start[a : a + 20_000], width) for a in range(0, len(start), 20_000)])
+    mark = np.concatenate([_first_marks(data, start[a : a + 5000], width) for a in range(0, len(start), 5000)])
     # Marks of one document alone have no window to compare.
     _, group = np.unique(mark, return_inverse=True)
     low, high = np.full(int(group.max()) + 1, LAST), np.full(int(group.max()) + 1, -LAST)
@@ -254,6 +254,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
                 # Settled already: any shard hands it on.
                 packed[-1 - int(gone["check"][0]) % shards] = gone.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(list(packed), pa.int64()), pa.array(list(packed.values()), pa.binary())], ["shard", "data"])
+            del texts, gone, packed
+            pa.default_memory_pool().release_unused()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groups(batches, "shard"):
