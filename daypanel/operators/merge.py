@@ -21,7 +21,9 @@ PRIORITY = "_batch_priority"
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -52,7 +54,7 @@ def merge_batch(
         new = old.unionByName(new)
     merged = resolve(new).select(*batch.columns).checkpoint()
     (
-        merged.repartition(part_col)
+        merged.hint("rebalance", part_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)

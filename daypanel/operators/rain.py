@@ -61,10 +61,10 @@ def station_days(raw: DataFrame, start: dt.date | None = START, end: dt.date | N
 
     Columns: station, obs_date (NULL groups rows whose date does not parse),
     day (its day number), raw_rows, name_null (some row of the day has no name), h (largest clean
-    reading of the day within [start, end], NULL when none).
+    reading of the day within [start, end], NULL when none or undated).
     """
     d = parse_iso_date(F.col("obs_date"))
-    in_range = F.lit(True)
+    in_range = d.isNotNull()
     if start is not None:
         in_range = in_range & (d >= F.lit(start))
     if end is not None:

@@ -269,8 +269,7 @@ def load_case_line_list(
     typed = _cases(spark, folder)
     sizes = typed.groupBy("country").agg(F.count(F.lit(1)).alias("_rows"))
     writers = sizes.select("country", F.ceil(F.col("_rows") / F.lit(rows_per_writer)).cast("int").alias("_writers"))
-    # One row per country: the countries are the input files, a few hundred at most.
-    salted = typed.join(F.broadcast(writers), "country").withColumn(
+    salted = typed.join(writers, "country").withColumn(
         "_writer", F.pmod(F.xxhash64("case_id"), F.col("_writers"))
     )
     path = out or run_folder(spark, "case-line-list")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypanel.functions.numeric import round_half_even
+from daypanel.functions.numeric import ratio_rounded
 from daypanel.operators import clean
 from daypanel.session import run_folder
 from daypanel.sources.sinks import write_tsv
@@ -67,17 +67,18 @@ def survey_latest_season(spark: SparkSession, folder: str) -> DataFrame:
     for c, v in AGE_GROUP.items():
         cond = cond & (F.col(c) == v)
     per_season = typed.where(cond).groupBy("vaccine", "dose", "geography", "year_season").agg(
-        F.avg("coverage").alias("_mean"), F.count(F.lit(1)).alias("rows")
+        # In ten-thousandths, so that the mean is rounded on its exact value.
+        F.sum(F.rint(F.col("coverage") * 10000).cast("bigint")).alias("_sum"), F.count(F.lit(1)).alias("rows")
     )
     latest = per_season.groupBy("vaccine", "dose", "geography").agg(
-        F.max_by(F.struct("year_season", "_mean", "rows"), season_order("year_season")).alias("_s")
+        F.max_by(F.struct("year_season", "_sum", "rows"), season_order("year_season")).alias("_s")
     )
     return latest.select(
         "vaccine",
         "dose",
         "geography",
         F.col("_s.year_season").alias("year_season"),
-        round_half_even("_s._mean", 1).alias("coverage"),
+        (ratio_rounded("_s._sum", F.col("_s.rows") * 1000, 1, 0) / 10.0).alias("coverage"),
         F.col("_s.rows").alias("rows"),
     )
 
@@ -102,7 +103,7 @@ LOAD_SURVEY_RECORDS_SQL = _TYPED_SURVEY_SQL
 SURVEY_LATEST_SEASON_SQL = f"""
 WITH t AS ({_TYPED_SURVEY_SQL}),
 s AS (
-  SELECT vaccine, dose, geography, year_season, avg(coverage) AS m, count(*) AS rows,
+  SELECT vaccine, dose, geography, year_season, sum(CAST(round(coverage * 10000) AS BIGINT)) / (1000.0 * count(*)) AS m, count(*) AS rows,
     TRY_CAST(substr(year_season, 1, 4) AS INTEGER) AS y, CAST(length(year_season) > 4 AS INTEGER) AS r
   FROM t WHERE dimension_type = 'Age' AND dimension = '35 Months' AND geography IS NOT NULL AND coverage IS NOT NULL
   GROUP BY vaccine, dose, geography, year_season
@@ -110,6 +111,6 @@ s AS (
 k AS (
   SELECT *, row_number() OVER (PARTITION BY vaccine, dose, geography ORDER BY y DESC NULLS LAST, r DESC) AS rk FROM s
 )
-SELECT vaccine, dose, geography, year_season, round_even(m * 10, 0) / 10.0 AS coverage, CAST(rows AS BIGINT) AS rows
+SELECT vaccine, dose, geography, year_season, round_even(m, 0) / 10.0 AS coverage, CAST(rows AS BIGINT) AS rows
 FROM k WHERE rk = 1
 """

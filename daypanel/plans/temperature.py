@@ -44,6 +44,7 @@ def tag_lines(lines: DataFrame) -> DataFrame:
         parse_compact_date(fixed_width.field("DATE")).alias("obs_date"),
         _int_field(fixed_width.field("TMAX")).alias("tmax"),
         _int_field(fixed_width.field("TMIN")).alias("tmin"),
+        F.col("DATE_start").isNull().alias("_no_ruler"),
     )
     reason = F.concat_ws(
         ",",
@@ -51,7 +52,7 @@ def tag_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("tmax").isNull(), F.lit("tmax")),
         F.when(F.col("tmin").isNull(), F.lit("tmin")),
     )
-    return fields.withColumn("reason", reason)
+    return fields.withColumn("reason", F.when(F.col("_no_ruler"), F.lit("ruler")).otherwise(reason)).drop("_no_ruler")
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -141,9 +142,14 @@ def annual_hot_days_estimate(spark: SparkSession, folder: str) -> DataFrame:
     agg = _school_days(spark, folder).groupBy("station_name").agg(
         F.count(F.lit(1)).alias("days"), F.count_if("hot_day").alias("hot_days")
     )
-    rate = ratio_rounded("hot_days", "days", 1, 4)
-    return agg.select("station_name", "days", "hot_days", rate.alias("daily_rate")).withColumn(
-        "annual", round_half_even(F.col("daily_rate") * F.lit(365), 1)
+    # The rate in ten-thousandths is a whole number, so the annual figure is rounded on its exact value.
+    rate = ratio_rounded("hot_days", "days", 10_000, 0).cast("bigint")
+    return agg.select(
+        "station_name",
+        "days",
+        "hot_days",
+        (rate / F.lit(10_000.0)).alias("daily_rate"),
+        ratio_rounded(rate * 365, F.lit(10_000), 1, 1).alias("annual"),
     )
 
 

@@ -48,11 +48,11 @@ def field(name: str) -> F.Column:
 
 
 def with_edges(lines: DataFrame, edges: DataFrame, names: list[str], first_data_line: int = 3) -> DataFrame:
-    """Data lines with ``<name>_start`` and ``<name>_width`` columns for each wanted column."""
+    """Data lines with ``<name>_start`` and ``<name>_width`` columns for each wanted column, NULL where the file's ruler lacks it."""
     aggs = []
     for n in names:
         aggs.append(F.max(F.when(F.col("name") == n, F.col("start"))).alias(f"{n}_start"))
         aggs.append(F.max(F.when(F.col("name") == n, F.col("width"))).alias(f"{n}_width"))
     per_file = edges.groupBy("file_name").agg(*aggs)
     data = lines.where(F.col("line_no") >= first_data_line)
-    return data.join(per_file, "file_name", "inner")
+    return data.join(per_file, "file_name", "left")

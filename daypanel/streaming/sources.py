@@ -8,13 +8,17 @@ checkpoint folder, so a later run picks up only files it has not seen.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from daypanel.sources.tables import read_table, table_path
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in whatever store Spark reads it from."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isFile()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """The table ``name`` under ``folder`` as a streaming DataFrame with the stored schema.
 
@@ -26,8 +30,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(folder, name)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
+    if _is_file(spark, path):
+        return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(folder)
     return reader.parquet(path)
 
 
