@@ -23,6 +23,9 @@ from daypanel.llm.tables import documents, slices
 
 UNKNOWN = "und"
 PROFILE = 400
+#: Words that a profile is counted on, and different words that come to the driver.
+SAMPLE = 100_000
+DISTINCT = 20_000
 
 
 def letter_codes(text: str, alphabet: np.ndarray) -> np.ndarray:
@@ -68,7 +71,9 @@ class Profiles:
         self.top = top
         ranks: dict[int, np.ndarray] = {}
         for n, language in enumerate(self.languages):
-            text = " ".join(w for w, k in sorted(samples[language].items()) for _ in range(k))
+            # Words in proportion to their counts, about SAMPLE in all.
+            share = min(1.0, SAMPLE / max(1, samples[language].total()))
+            text = " ".join(w for w, k in sorted(samples[language].items()) for _ in range(round(k * share)))
             for rank, gram in enumerate(ranked_grams(letter_codes(text, self.alphabet), len(self.alphabet), top)):
                 ranks.setdefault(int(gram), np.full(len(self.languages), -1))[n] = rank
         self.grams = np.array(sorted(ranks), np.int64)
@@ -89,11 +94,11 @@ class Profiles:
         return self.languages[best], float(1 - apart[best] / (self.top * len(own)))
 
 
-def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = 3000, seed: int = 7) -> Profiles:
+def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = 2000, seed: int = 7) -> Profiles:
     """Profiles from at most about ``rows`` labelled texts a language, picked by a hash of the text.
 
     The words of the picked texts are counted in Spark; their counts, bounded
-    by ``rows``, come to the driver.  Rows without text or language are left out.
+    by ``DISTINCT``, come to the driver.  Rows without text or language are left out.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -107,7 +112,7 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int
     counts = words.where("word != ''").groupBy("lang", "word").count()
     # Words that stand once in a large sample hardly move a rank.
     samples: dict[str, Counter] = {language: Counter() for language in sizes}
-    common = counts.select("lang", "word", "count", F.col("count").alias("n")).orderBy(F.desc("n"), "lang", "word").limit(200_000)
+    common = counts.select("lang", "word", "count", F.col("count").alias("n")).orderBy(F.desc("n"), "lang", "word").limit(DISTINCT)
     for r in common.collect():
         samples[r["lang"]][r["word"]] = r["count"]
     return Profiles({k: v for k, v in samples.items() if v})
