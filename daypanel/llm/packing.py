@@ -31,7 +31,7 @@ from daypanel.llm.chunks import gather, split_chunks
 from daypanel.llm.tables import documents, slices, stage
 
 #: Entries of the memory of words, and letters of the longest word that stays in it.
-KEPT = 800_000
+KEPT = 250_000
 LONG = 64
 #: Parts of a chunk that the tokenizer treats by themselves: letters, and the rest up to the next letter.
 PARTS = regex.compile(r"\p{L}+|\P{L}+")
@@ -102,7 +102,7 @@ def pieces(docs: DataFrame, path: str, length: int, separator: int = 0, key: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(path)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, 4 << 20):
             texts = batch.column(text).fill_null("")
             chunks = split_chunks(texts)
             ids, at = gather(chunks, words.encode_all(chunks.firsts), words.encode_all(chunks.words))
