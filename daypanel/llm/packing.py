@@ -31,7 +31,7 @@ from daypanel.llm.chunks import gather, split_chunks
 from daypanel.llm.tables import documents, slices, stage
 
 #: Entries of the memory of words, and letters of the longest word that stays in it.
-KEPT = 250_000
+KEPT = 400_000
 LONG = 64
 #: Parts of a chunk that the tokenizer treats by themselves: letters, and the rest up to the next letter.
 PARTS = regex.compile(r"\p{L}+|\P{L}+")
