@@ -6,6 +6,8 @@ job; callers decide whether a NULL means "quarantine", "zero" or "skip".
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,14 @@ def parse_us_date(c: Column | str) -> Column:
     return F.try_to_date(_col(c), US_DATE)
 
 
+def us_date_texts(days: list[dt.date]) -> list[str]:
+    """Every way to write the given dates as 'M/d/yyyy', with month and day zero-padded or not.
+
+    A filter on these texts reaches the Parquet reader; one on the parsed date can't.
+    """
+    return [f"{m}/{d}/{day:%Y}" for day in days for m in sorted({f"{day.month}", f"{day:%m}"}) for d in sorted({f"{day.day}", f"{day:%d}"})]
+
+
 def parse_compact_date(c: Column | str) -> Column:
     """'yyyyMMdd' text to a date; '2O1O0101' and other typos give NULL."""
     text = _col(c)

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daypanel.session import checkpointed
+
 PRIORITY = "_batch_priority"
 
 
@@ -52,7 +54,7 @@ def merge_batch(
     if old is not None:
         old = old.where(F.col(part_col).isin(touched)).select(*batch.columns).withColumn(PRIORITY, F.lit(0))
         new = old.unionByName(new)
-    merged = resolve(new).select(*batch.columns).checkpoint()
+    merged = checkpointed(resolve(new).select(*batch.columns))
     (
         merged.hint("rebalance", part_col)
         .write.mode("overwrite")

@@ -8,22 +8,17 @@ tagged rows are checkpointed so the range of every row is fixed before the
 two passes read it.  The result is exact whatever the boundaries are; the
 sample only balances work.
 
-Ties are handled by first collapsing rows to distinct (group, key) values
-with their multiplicity, so a value that holds a large share of the rows is
-one row in the ranking and never a hot partition.
+The tables that are ranked hold each value once, with its multiplicity, so a
+value that holds a large share of the rows is one row in the ranking and
+never a hot partition.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daypanel.operators.joins import with_scalars
-
-KEYS_PER_RANGE = 500_000
-MAX_RANGES = 4096
+from daypanel.session import checkpointed
 
 
 def positions(
@@ -32,27 +27,25 @@ def positions(
     weight: str,
     groups: list[str] | None = None,
     name: str = "before",
-    size_hint: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the total weight of rows in the same group with a smaller key.
 
     ``values`` must hold each (groups, key) once; ``weight`` is its multiplicity.
-    ``size_hint`` (an upper bound on the rows of ``values``) saves counting them.
+    ``total`` names a further column for the total weight of the group.
     """
     groups = list(groups or [])
-    n = values.count() if size_hint is None else size_hint
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / KEYS_PER_RANGE)))
-    if ranges == 1:
-        tagged = values.withColumn("_range", F.lit(0))
-    else:
-        tagged = (
-            values.repartitionByRange(ranges, *groups, key)
-            .withColumn("_range", F.spark_partition_id())
-            .checkpoint()
-        )
+    ranges = values.repartitionByRange(*groups, key).withColumn("_range", F.spark_partition_id())
+    tagged = checkpointed(ranges)
     totals = tagged.groupBy(*groups, "_range").agg(F.sum(weight).alias("_tot"))
-    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).drop("_tot")
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *groups,
+        "_range",
+        F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off"),
+        *([F.sum("_tot").over(group).alias(total)] if total else []),
+    )
     within = Window.partitionBy(*groups, "_range").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     ranked = tagged.withColumn("_in", F.coalesce(F.sum(weight).over(within), F.lit(0)))
     out = ranked.join(offsets, [*groups, "_range"], "inner")
@@ -60,15 +53,17 @@ def positions(
 
 
 def average_ranks(
-    df: DataFrame, value: str, groups: list[str] | None = None, name: str = "rank", size_hint: int | None = None
+    df: DataFrame, value: str, groups: list[str] | None = None, name: str = "rank", weight: str | None = None
 ) -> DataFrame:
     """Distinct (groups, value) with the average rank (1-based) that ties share.
 
-    NULL values are not ranked.  Output columns: groups..., value, ``name``.
+    A row counts once, or ``weight`` times.  NULL values are not ranked.
+    Output columns: groups..., value, ``name``.
     """
     groups = list(groups or [])
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    pos = positions(counts, value, "_n", groups, "_before", size_hint)
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(size.alias("_n"))
+    pos = positions(counts, value, "_n", groups, "_before")
     avg = F.col("_before") + (F.col("_n") + F.lit(1)) / F.lit(2.0)
     return pos.select(*groups, value, avg.alias(name))
 
@@ -79,17 +74,16 @@ def row_positions(df: DataFrame, key: str, name: str = "position") -> DataFrame:
     return positions(keys, key, "_one", None, name).drop("_one")
 
 
-def tiers(df: DataFrame, value: str, count: int, groups: list[str] | None = None, name: str = "tier") -> DataFrame:
-    """Distinct (groups, value) with its tier among the group's rows, 1 to ``count``.
+def tiers(
+    values: DataFrame, value: str, weight: str, count: int, groups: list[str] | None = None, name: str = "tier"
+) -> DataFrame:
+    """Add ``name``: the tier of each value among the rows of its group, 1 to ``count``.
 
-    tier = 1 + count * (rows of the group with a smaller value) div (rows of
-    the group with a value), so equal values share a tier and tiers hold
-    about equal numbers of rows.  NULL values get no tier.
+    ``values`` holds each (groups, value) once, without NULL values, and
+    ``weight`` says how many rows have it.  tier = 1 + count * (rows of the
+    group with a smaller value) div (rows of the group), so equal values
+    share a tier and tiers hold about equal numbers of rows.
     """
-    groups = list(groups or [])
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    before = positions(counts, value, "_n", groups, "_before")
-    totals = counts.groupBy(*groups).agg(F.sum("_n").alias("_total"))
-    joined = before.join(totals, groups) if groups else with_scalars(before, totals)
+    before = positions(values, value, weight, groups, "_before", "_total")
     tier = F.floor((F.lit(count) * F.col("_before")).cast("bigint") / F.col("_total")) + 1
-    return joined.select(*groups, value, tier.cast("int").alias(name))
+    return before.withColumn(name, tier.cast("int")).drop("_before", "_total")

@@ -6,14 +6,13 @@ they scale with the number of groups, not the number of rows per group.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.functions.numeric import round_half_even
 from daypanel.operators.joins import with_scalars
-from daypanel.operators.ranking import average_ranks
+from daypanel.operators.ranking import average_ranks, positions
+from daypanel.session import checkpointed
 
 
 def _pearson(x: Column, y: Column) -> Column:
@@ -34,32 +33,36 @@ def pearson(df: DataFrame, x: str, y: str, groups: list[str] | None = None, plac
     return pairs.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), rho.alias("rho"))
 
 
-def spearman(
-    df: DataFrame, x: str, y: str, groups: list[str] | None = None, places: int | None = 3, size_hint: int | None = None
-) -> DataFrame:
+def spearman(df: DataFrame, x: str, y: str, groups: list[str] | None = None, places: int | None = 3) -> DataFrame:
     """Per group: rows, complete pairs n and Spearman rho from average ranks.
 
-    Ranks are computed over the complete pairs only, by the exact distributed
-    ranking of ``average_ranks``; rho is the Pearson correlation of the ranks.
-    ``size_hint``, an upper bound on the rows of ``df``, saves counting them.
+    The rows are first reduced to distinct (x, y) points with their number,
+    in one pass over ``df``.  Ranks are those of the complete pairs, by the
+    exact distributed ranking of ``average_ranks``; rho is the correlation of
+    the ranks, each point weighted by its number.  It is NULL where a side is
+    constant.
     """
     groups = list(groups or [])
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*groups, x, y)
-    hint = df.count() if size_hint is None else size_hint
-    rx = average_ranks(pairs, x, groups, "_rx", hint)
-    ry = average_ranks(pairs, y, groups, "_ry", hint)
+    points = checkpointed(df.groupBy(*groups, x, y).agg(F.count(F.lit(1)).alias("_w")))
+    pairs = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    rx = average_ranks(pairs, x, groups, "_rx", "_w")
+    ry = average_ranks(pairs, y, groups, "_ry", "_w")
     ranked = pairs.join(rx, [*groups, x]).join(ry, [*groups, y])
-    rho = pearson(ranked, "_rx", "_ry", groups, places)
-    rows = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"))
-    out = rows.join(rho, groups, "left") if groups else _join_single(rows, rho)
+    w, a, b = F.col("_w"), F.col("_rx"), F.col("_ry")
+    n = F.sum(w)
+    # Average ranks of n rows add up to n (n + 1) / 2, ties or not.
+    centre = n * ((n + 1) / 2) * ((n + 1) / 2)
+    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    spread = F.sqrt(F.sum(w * a * a) - centre) * F.sqrt(F.sum(w * b * b) - centre)
+    rho = F.when(varies, (F.sum(w * a * b) - centre) / spread)
+    if places is not None:
+        rho = round_half_even(rho, places)
+    by_group = ranked.groupBy(*groups).agg(n.alias("n"), rho.alias("rho"))
+    rows = points.groupBy(*groups).agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("rows"))
+    out = rows.join(by_group, groups, "left") if groups else with_scalars(rows, by_group, "left")
     return out.select(*groups, "rows", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "rho")
 
 
-def _join_single(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row of ``left``."""
-    return with_scalars(left, right, "left")
-
-
 def _binned(long: DataFrame, bounds: DataFrame, bins: int) -> DataFrame:
     """Bin counts of (column, v) rows against per-column (lo, hi) bounds, every bin emitted.
 
@@ -140,29 +143,37 @@ def scatter_points(df: DataFrame, x: str, y: str) -> DataFrame:
 def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: n, mean, sample sd, min, interpolated quartiles, max over non-NULL values.
 
-    One aggregate computes every column's statistics in a single pass; the
-    one-row result is then turned into one row per column.
+    ``df`` is read once and reduced to distinct values with their number.
+    Quartiles come from the distributed positions of those values, so no task
+    holds all values of a column.
     """
-    stats_names = ["n", "mean", "sd", "min", "q25", "q50", "q75", "max"]
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"sd{i}"),
-            F.min(v).alias(f"min{i}"),
-            F.percentile(v, F.lit(0.25)).alias(f"q25{i}"),
-            F.percentile(v, F.lit(0.5)).alias(f"q50{i}"),
-            F.percentile(v, F.lit(0.75)).alias(f"q75{i}"),
-            F.max(v).alias(f"max{i}"),
-        ]
-    one_row = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column"), *[F.col(f"{s}{i}").alias(s) for s in stats_names])
-            for i, c in enumerate(columns)
-        ]
+    counts = _long(df, columns).groupBy("column", "v").agg(F.count(F.lit(1)).alias("_n"))
+    placed = positions(counts, "v", "_n", ["column"], "_before", "_total")
+    v, n = F.col("v"), F.col("_n")
+    means = placed.groupBy("column").agg((F.sum(v * n) / F.sum(n)).alias("mean"))
+
+    def at(place: Column) -> Column:
+        """The value at a 0-based place of the ascending order."""
+        return F.max(F.when((F.col("_before") <= place) & (place < F.col("_before") + n), v))
+
+    def quantile(share: float) -> Column:
+        place = (F.col("_total") - 1) * F.lit(share)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        part = F.max(place - F.floor(place))
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high)
+
+    # One row per column, so the means are broadcast.
+    stats = placed.join(F.broadcast(means), "column").groupBy("column").agg(
+        F.sum(n).alias("n"),
+        F.max("mean").alias("mean"),
+        F.sqrt(F.try_divide(F.sum(n * (v - F.col("mean")) * (v - F.col("mean"))), F.sum(n) - 1)).alias("sd"),
+        F.min(v).alias("min"),
+        quantile(0.25).alias("q25"),
+        quantile(0.5).alias("q50"),
+        quantile(0.75).alias("q75"),
+        F.max(v).alias("max"),
     )
-    out = one_row.select(F.inline(rows))
-    return out.withColumn("sd", F.when(F.col("n") >= 2, F.col("sd")))
+    # A column without values still gets its row.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    out = names.join(stats, "column", "left")
+    return out.select("column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "sd", "min", "q25", "q50", "q75", "max")

@@ -18,7 +18,7 @@ from daypanel.functions.parse import parse_int, parse_int_or_zero, parse_iso_dat
 from daypanel.operators import clean, merge, ranking, series, stats
 from daypanel.operators.joins import with_scalars
 from daypanel.plans.sqltext import sql_int, sql_iso_date
-from daypanel.session import run_folder
+from daypanel.session import checkpointed, run_folder
 from daypanel.sources.sinks import write_table, write_tsv
 from daypanel.sources.tables import read_table
 
@@ -56,7 +56,10 @@ def parse_county_income(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_rates(counts: DataFrame, population: DataFrame, income: DataFrame) -> DataFrame:
     """Cumulative cases and deaths per 100,000 on the table-wide latest date, with income."""
-    typed = counts.where(F.col("county") != UNKNOWN_COUNTY).select(
+    known = counts.where(F.col("county") != UNKNOWN_COUNTY)
+    # Texts of this layout sort like their dates, and a filter on the text reaches the Parquet reader.
+    latest = known.where(parse_iso_date("obs_date").isNotNull()).agg(F.max("obs_date"))
+    on_latest = known.where(F.col("obs_date") == latest.scalar()).select(
         parse_iso_date("obs_date").alias("obs_date"),
         "state",
         "county",
@@ -64,8 +67,6 @@ def latest_rates(counts: DataFrame, population: DataFrame, income: DataFrame) ->
         parse_int_or_zero("cases").alias("cases"),
         parse_int_or_zero("deaths").alias("deaths"),
     )
-    latest = typed.agg(F.max("obs_date").alias("_latest"))
-    on_latest = typed.join(F.broadcast(latest), F.col("obs_date") == F.col("_latest"), "inner")
     per_county = on_latest.groupBy("state", "county").agg(
         F.max("obs_date").alias("obs_date"),
         F.max("fips").alias("fips"),
@@ -121,33 +122,34 @@ def income_tiers(rates: DataFrame, tiers: int = 5) -> DataFrame:
 
     A county's tier is 1 + tiers * (counties with a smaller income) div
     (counties with an income), so counties of equal income share a tier.
-    The counts of smaller incomes come from the distributed ranking of
-    distinct incomes; no window runs over the whole table.  Mean rates are
-    taken on the exact tenths of the published 1-place rates.
+    Counties are added up per income before the distributed ranking of
+    incomes; no window runs over the whole table.  Mean rates are taken on
+    the exact tenths of the published 1-place rates.
     """
-    with_income = rates.where(F.col("annual_income").isNotNull())
-    tagged = with_income.join(ranking.tiers(with_income, "annual_income", tiers), "annual_income")
-    tenths = {c: F.rint(F.col(c) * 10).cast("bigint") for c in ("cases_per_100k", "deaths_per_100k")}
-    agg = tagged.groupBy("tier").agg(
+    measures = ("cases_per_100k", "deaths_per_100k")
+    incomes = rates.where(F.col("annual_income").isNotNull()).groupBy("annual_income").agg(
         F.count(F.lit(1)).alias("counties"),
+        *[F.sum(F.rint(F.col(c) * 10).cast("bigint")).alias(f"_s_{c}") for c in measures],
+        *[F.count(c).alias(f"_n_{c}") for c in measures],
+    )
+    agg = ranking.tiers(incomes, "annual_income", "counties", tiers).groupBy("tier").agg(
+        F.sum("counties").alias("counties"),
         F.min("annual_income").alias("min_income"),
         F.max("annual_income").alias("max_income"),
-        *[F.sum(t).alias(f"_s_{c}") for c, t in tenths.items()],
-        *[F.count(c).alias(f"_n_{c}") for c in tenths],
+        *[F.sum(f"{part}_{c}").alias(f"{part}_{c}") for part in ("_s", "_n") for c in measures],
     )
     return agg.select(
         "tier",
         "counties",
         "min_income",
         "max_income",
-        *[(ratio_rounded(f"_s_{c}", f"_n_{c}", 1, 0) / F.lit(10.0)).alias(f"mean_{c}") for c in tenths],
+        *[(ratio_rounded(f"_s_{c}", f"_n_{c}", 1, 0) / F.lit(10.0)).alias(f"mean_{c}") for c in measures],
     )
 
 
 def income_quintile_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Latest county rates by income quintile: a table to read beside the income-rate correlation."""
-    # One row per county: checkpointed so the tiering reads it, not the counts, three times.
-    return income_tiers(latest_county_rates(spark, folder).checkpoint(), 5)
+    return income_tiers(latest_county_rates(spark, folder), 5)
 
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,10 +165,10 @@ def _share_fraction(share: float) -> tuple[int, int]:
 
 def preventable(counts: DataFrame, start: dt.date, end: dt.date, share: float) -> DataFrame:
     """Per county code: deaths between two snapshot dates (floored at 0) and the preventable share."""
-    typed = counts.where(F.col("fips").isNotNull()).select(
-        "fips", parse_iso_date("obs_date").alias("d"), parse_int_or_zero("deaths").alias("deaths")
-    )
-    snaps = typed.where(F.col("d").isin(start, end)).groupBy("fips").agg(
+    # The text is compared, not the parsed date: that filter reaches the Parquet reader.
+    edges = counts.where(F.col("fips").isNotNull() & F.col("obs_date").isin(start.isoformat(), end.isoformat()))
+    typed = edges.select("fips", parse_iso_date("obs_date").alias("d"), parse_int_or_zero("deaths").alias("deaths"))
+    snaps = typed.groupBy("fips").agg(
         F.max(F.when(F.col("d") == F.lit(start), F.col("deaths"))).alias("start_deaths"),
         F.max(F.when(F.col("d") == F.lit(end), F.col("deaths"))).alias("end_deaths"),
     )
@@ -194,7 +196,7 @@ def preventable_deaths(
 ) -> DataFrame:
     """Deaths between two dates per county and the estimated preventable share, also written as TSV."""
     path = out or run_folder(spark, "preventable-deaths")
-    result = preventable(_counts(spark, folder), start, end, share).checkpoint()
+    result = checkpointed(preventable(_counts(spark, folder), start, end, share))
     write_tsv(result, path, sort_by=["fips"])
     return result
 

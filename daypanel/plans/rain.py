@@ -31,9 +31,14 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "station_rain")
 
 
-def streak_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Days, mean next-day rain and continuation percent per (kind, streak length)."""
-    return rain.streak_outcomes(rain.qualifying_days(_raw(spark, folder)))
+def streak_outcomes(
+    spark: SparkSession, folder: str, wet_cap: int = rain.WET_CAP, dry_cap: int = rain.DRY_CAP, **params
+) -> DataFrame:
+    """Days, mean next-day rain and continuation percent per (kind, streak length).
+
+    ``params`` (dates, thresholds) go to ``qualifying_days``.
+    """
+    return rain.streak_outcomes(rain.qualifying_days(_raw(spark, folder), wet_cap=wet_cap, dry_cap=dry_cap, **params), wet_cap, dry_cap)
 
 
 def streak_outcomes_by_season(spark: SparkSession, folder: str) -> DataFrame:

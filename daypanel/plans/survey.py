@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daypanel.functions.numeric import ratio_rounded
 from daypanel.operators import clean
-from daypanel.session import run_folder
+from daypanel.session import checkpointed, run_folder
 from daypanel.sources.sinks import write_tsv
 from daypanel.sources.tables import read_table
 
@@ -40,10 +40,17 @@ def slice_records(records: DataFrame, equals: dict[str, str], excludes: dict[str
     return records.where(cond).select(*columns)
 
 
-def survey_slice(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The polio slice, unchanged text columns, also written as a tab-separated file."""
+def survey_slice(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    equals: dict[str, str] = SLICE_EQUALS,
+    excludes: dict[str, str] = SLICE_EXCLUDES,
+    columns: list[str] = SLICE_COLUMNS,
+) -> DataFrame:
+    """A slice of the survey (by default polio), unchanged text columns, also written as a tab-separated file."""
     path = out or run_folder(spark, "survey-slice")
-    result = slice_records(read_table(spark, folder, "survey_records"), SLICE_EQUALS, SLICE_EXCLUDES, SLICE_COLUMNS).checkpoint()
+    result = checkpointed(slice_records(read_table(spark, folder, "survey_records"), equals, excludes, columns))
     write_tsv(result, path)
     return result
 

@@ -7,6 +7,8 @@ are chosen by a literal substring of their name ('HIGH SCHOOL').
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,14 +99,14 @@ def school_days(typed: DataFrame, name_contains: str = NAME_CONTAINS, threshold:
     return season.withColumn("hot_day", F.col("tmax") >= threshold)
 
 
-def _school_days(spark: SparkSession, folder: str) -> DataFrame:
+def _school_days(spark: SparkSession, folder: str, name_contains: str = NAME_CONTAINS, threshold: int = THRESHOLD) -> DataFrame:
     good, _ = parse_lines(read_table(spark, folder, "temperature_lines"))
-    return school_days(good)
+    return school_days(good, name_contains, threshold)
 
 
-def hot_school_days(spark: SparkSession, folder: str) -> DataFrame:
+def hot_school_days(spark: SparkSession, folder: str, name_contains: str = NAME_CONTAINS, threshold: int = THRESHOLD) -> DataFrame:
     """School-season days of the matching stations, each flagged hot when its maximum reaches the threshold."""
-    return _school_days(spark, folder)
+    return _school_days(spark, folder, name_contains, threshold)
 
 
 def hot_days_per_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,17 +116,17 @@ def hot_days_per_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hot_days_era_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Hot days per year and percent hot for an early and a late era."""
+def hot_days_era_comparison(spark: SparkSession, folder: str, eras: Sequence[tuple[str, int, int]] = ERAS) -> DataFrame:
+    """Hot days per year and percent hot for each era (name, first year, last year), by default an early and a late one."""
     days = _school_days(spark, folder)
     era = None
-    for name, lo, hi in ERAS:
+    for name, lo, hi in eras:
         cond = F.col("year").between(lo, hi)
         era = F.when(cond, F.lit(name)) if era is None else era.when(cond, F.lit(name))
     agg = days.withColumn("era", era).where(F.col("era").isNotNull()).groupBy("era").agg(
         F.count_distinct("year").alias("years"), F.count(F.lit(1)).alias("days"), F.count_if("hot_day").alias("hot_days")
     )
-    grid = spark.createDataFrame([(name,) for name, _, _ in ERAS], "era string")
+    grid = spark.createDataFrame([(name,) for name, _, _ in eras], "era string")
     out = grid.join(agg, "era", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(

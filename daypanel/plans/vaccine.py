@@ -3,7 +3,8 @@
 The panel asks, per county and period: how many people died in the period,
 against how many were vaccinated a fixed number of days before each edge?
 Association reports (rank correlations, histograms, scatter points) read the
-panel from the table the panel job writes.
+panel from the table the panel job writes: the one at ``panel_path``, or a new
+one with the default periods.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daypanel.functions.numeric import ratio_rounded, round_half_even
-from daypanel.functions.parse import parse_int_or_zero, parse_iso_date, parse_us_date, text_before
+from daypanel.functions.parse import parse_int_or_zero, parse_iso_date, parse_us_date, text_before, us_date_texts
 from daypanel.operators import clean, panel, ranking, stats
 from daypanel.plans import counties
 from daypanel.plans.counties import county_population
@@ -74,18 +75,31 @@ def build_panel(
     lower_bounds: bool = True,
 ) -> DataFrame:
     edges = panel.period_edges(spark, start, length, count, lag)
+    # The texts of the edge dates are filtered on too, as only that reaches the Parquet reader.
+    days = sorted({start + dt.timedelta(days=length * i) for i in range(count + 1)})
+    counts = read_table(spark, folder, "county_counts").where(F.col("obs_date").isin([d.isoformat() for d in days]))
+    lagged = us_date_texts([d - dt.timedelta(days=lag) for d in days])
+    vaccinations = read_table(spark, folder, "vaccinations").where(F.col("report_date").isin(lagged))
     return panel.mortality_panel(
-        panel_deaths(read_table(spark, folder, "county_counts")),
-        panel_vaccinations(read_table(spark, folder, "vaccinations")),
+        panel_deaths(counts),
+        panel_vaccinations(vaccinations),
         county_population(spark, folder),
         edges,
         lower_bounds,
     )
 
 
-def vaccine_mortality_panel(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The 180-day panel, written as a Parquet table and read back."""
-    result = build_panel(spark, folder)
+def vaccine_mortality_panel(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    start: dt.date = START,
+    length: int = LENGTH,
+    count: int = COUNT,
+    lag: int = LAG,
+) -> DataFrame:
+    """Deaths per period (by default one of 180 days) against lagged vaccination, written as a Parquet table and read back."""
+    result = build_panel(spark, folder, start, length, count, lag)
     path = out or run_folder(spark, "mortality-panel")
     write_table(result, path)
     return spark.read.schema(result.schema).parquet(path)
@@ -140,28 +154,32 @@ def county_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
     return rate_trend(weekly, MONTHLY["start"], MONTHLY["length"], MONTHLY["count"])
 
 
-def _stored_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return vaccine_mortality_panel(spark, folder)
+def _stored_panel(spark: SparkSession, folder: str, path: str | None) -> DataFrame:
+    return spark.read.parquet(path) if path else vaccine_mortality_panel(spark, folder)
 
 
 def spearman_by_exposure(rows: DataFrame, groups: list[str] | None = None) -> DataFrame:
     """Spearman rho of the death rate with each exposure, stacked with an ``exposure`` label."""
-    size = rows.count()
-    parts = [
-        stats.spearman(rows, e, "deaths_per_100k", groups, size_hint=size).select(*(groups or []), F.lit(e).alias("exposure"), "rows", "n", "rho")
-        for e in EXPOSURES
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def panel_spearman(spark: SparkSession, folder: str) -> DataFrame:
+    groups = list(groups or [])
+    # Both exposures are ranked together, so the panel is read once.
+    pairs = F.array(*[F.struct(F.lit(e).alias("exposure"), F.col(e).alias("x")) for e in EXPOSURES])
+    stacked = rows.select(*groups, "deaths_per_100k", F.inline(pairs))
+    found = stats.spearman(stacked, "x", "deaths_per_100k", [*groups, "exposure"])
+    if groups:
+        return found
+    # An empty panel still gets a row for each exposure.
+    names = rows.sparkSession.createDataFrame([(e,) for e in EXPOSURES], "exposure string")
+    return names.join(found, "exposure", "left").select("exposure", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "n")], "rho")
+
+
+def panel_spearman(spark: SparkSession, folder: str, panel_path: str | None = None) -> DataFrame:
     """Spearman rho of the death rate with each exposure over the pooled panel."""
-    return spearman_by_exposure(_stored_panel(spark, folder))
+    return spearman_by_exposure(_stored_panel(spark, folder, panel_path))
 
 
-def panel_spearman_by_state(spark: SparkSession, folder: str) -> DataFrame:
+def panel_spearman_by_state(spark: SparkSession, folder: str, panel_path: str | None = None) -> DataFrame:
     """Spearman rho per state (the label before its first '-')."""
-    rows = _stored_panel(spark, folder).withColumn("state", F.substring_index("label", "-", 1))
+    rows = _stored_panel(spark, folder, panel_path).withColumn("state", F.substring_index("label", "-", 1))
     return spearman_by_exposure(rows, ["state"]).select("state", "exposure", "rows", "n", "rho")
 
 
@@ -170,11 +188,14 @@ def exposure_tier_rates(rows: DataFrame, exposure: str = "full_vax_per_100", cou
 
     Counties are tiered within their period by the exposure; the death rate
     of a tier pools its counties (total deaths per 100,000 of total
-    population), so large counties weigh in by their size.
+    population), so large counties weigh in by their size.  Counties are
+    added up per exposure first, so one that many share is a single row.
     """
-    tiered = rows.join(ranking.tiers(rows, exposure, count, ["start_date"]), ["start_date", exposure])
-    agg = tiered.groupBy("start_date", "tier").agg(
-        F.count(F.lit(1)).alias("counties"),
+    per_value = rows.where(F.col(exposure).isNotNull()).groupBy("start_date", exposure).agg(
+        F.count(F.lit(1)).alias("counties"), F.sum("deaths").alias("deaths"), F.sum("population").alias("population")
+    )
+    agg = ranking.tiers(per_value, exposure, "counties", count, ["start_date"]).groupBy("start_date", "tier").agg(
+        F.sum("counties").alias("counties"),
         F.min(exposure).alias("min_exposure"),
         F.max(exposure).alias("max_exposure"),
         F.sum("deaths").alias("deaths"),
@@ -192,9 +213,9 @@ def exposure_tier_rates(rows: DataFrame, exposure: str = "full_vax_per_100", cou
     )
 
 
-def panel_exposure_tier_rates(spark: SparkSession, folder: str) -> DataFrame:
+def panel_exposure_tier_rates(spark: SparkSession, folder: str, panel_path: str | None = None) -> DataFrame:
     """Pooled death rate by full-vaccination decile of counties, per panel period: a table beside the rank correlations."""
-    return exposure_tier_rates(_stored_panel(spark, folder))
+    return exposure_tier_rates(_stored_panel(spark, folder, panel_path))
 
 
 def state_rollup(rows: DataFrame) -> DataFrame:
@@ -224,32 +245,32 @@ def state_rollup(rows: DataFrame) -> DataFrame:
     )
 
 
-def vaccine_panel_state_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def vaccine_panel_state_rollup(spark: SparkSession, folder: str, panel_path: str | None = None) -> DataFrame:
     """The mortality panel rolled up to states, per period."""
-    return state_rollup(_stored_panel(spark, folder))
+    return state_rollup(_stored_panel(spark, folder, panel_path))
 
 
-def panel_histograms(spark: SparkSession, folder: str) -> DataFrame:
+def panel_histograms(spark: SparkSession, folder: str, panel_path: str | None = None) -> DataFrame:
     """10-bin histograms of each rate from its minimum to its maximum."""
-    return stats.histograms(_stored_panel(spark, folder), list(RATE_COLUMNS), 10)
+    return stats.histograms(_stored_panel(spark, folder, panel_path), list(RATE_COLUMNS), 10)
 
 
-def panel_histogram_fixed_range(spark: SparkSession, folder: str) -> DataFrame:
+def panel_histogram_fixed_range(spark: SparkSession, folder: str, panel_path: str | None = None) -> DataFrame:
     """10-bin histogram of the death rate over 0 to 200."""
     lo, hi = FIXED_RANGE
-    return stats.histogram(_stored_panel(spark, folder), "deaths_per_100k", 10, lo, hi)
+    return stats.histogram(_stored_panel(spark, folder, panel_path), "deaths_per_100k", 10, lo, hi)
 
 
-def panel_scatter_points(spark: SparkSession, folder: str) -> DataFrame:
+def panel_scatter_points(spark: SparkSession, folder: str, panel_path: str | None = None) -> DataFrame:
     """Distinct (exposure, death rate) points with their multiplicity."""
-    rows = _stored_panel(spark, folder)
+    rows = _stored_panel(spark, folder, panel_path)
     parts = [stats.scatter_points(rows, e, "deaths_per_100k").select(F.lit(e).alias("exposure"), "x", "y", "n") for e in EXPOSURES]
     return reduce(DataFrame.unionByName, parts)
 
 
-def panel_two_tail_spearman(spark: SparkSession, folder: str) -> DataFrame:
+def panel_two_tail_spearman(spark: SparkSession, folder: str, panel_path: str | None = None) -> DataFrame:
     """Spearman rho of death rate with full vaccination over the two tails only."""
-    rows = _stored_panel(spark, folder)
+    rows = _stored_panel(spark, folder, panel_path)
     tails = rows.where((F.col("full_vax_per_100") <= TAIL_LOW) | (F.col("full_vax_per_100") >= TAIL_HIGH))
     return stats.spearman(tails, "full_vax_per_100", "deaths_per_100k").select("rows", "n", "rho")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "daypanel") -> SparkSession:
@@ -51,6 +51,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under the shared root, with its lineage cut."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder path, unique to this call, under the shared root."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

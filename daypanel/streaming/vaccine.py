@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from daypanel.operators import panel
 from daypanel.plans import vaccine
 from daypanel.plans.counties import county_population
-from daypanel.session import run_folder
+from daypanel.session import checkpointed, run_folder
 from daypanel.sources.tables import read_table
 from daypanel.streaming.sources import run_available, stream_files, stream_table
 
@@ -92,13 +92,14 @@ def vaccination_panel_incremental(
         if not affected:
             return
         snaps = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snap_path)
-        rows = panel.mortality_panel(
+        published = panel.mortality_panel(
             snaps.where(F.col("kind") == "deaths").select("fips", "d", F.col("v1").alias("deaths")),
             snaps.where(F.col("kind") == "vax").select("fips", "d", F.col("v1").alias("full"), F.col("v2").alias("one"), "label"),
             population,
             edges.where(F.col("start_date").isin(affected)),
             lower_bounds,
-        ).checkpoint()
+        )
+        rows = checkpointed(published)
         for s in affected:
             # Replace the whole period, including with no rows when none qualify now.
             rows.where(F.col("start_date") == F.lit(s)).drop("start_date").write.mode("overwrite").parquet(

@@ -11,9 +11,11 @@ from daypanel.operators import ranking, stats
 
 
 @pytest.fixture
-def small_ranges(monkeypatch):
-    """Force many key ranges so range offsets are exercised on small inputs."""
-    monkeypatch.setattr(ranking, "KEYS_PER_RANGE", 7)
+def small_ranges(spark):
+    """Keep Spark from merging small key ranges, so range offsets are exercised on small inputs."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_average_ranks_match_pandas(spark, small_ranges):
@@ -55,6 +57,18 @@ def test_spearman_matches_pandas_with_ties_and_nulls(spark, small_ranges):
         assert (got_rho is None and want_rho is None) or abs(got_rho - want_rho) < 1e-9
 
 
+def test_spearman_with_most_rows_tied_at_zero(spark, small_ranges):
+    rnd = random.Random(23)
+    rows = [(0.0 if rnd.random() < 0.9 else rnd.random(), float(rnd.randint(0, 300))) for _ in range(3000)]
+    got = stats.spearman(spark.createDataFrame(rows, "x double, y double"), "x", "y", places=None).first()
+    want = pd.DataFrame(rows, columns=["x", "y"]).rank().corr().loc["x", "y"]
+    assert (got.rows, got.n) == (3000, 3000) and got.rho == pytest.approx(want, abs=1e-9)
+
+
+def test_spearman_of_no_rows(spark):
+    assert tuple(stats.spearman(spark.createDataFrame([], "x double, y double"), "x", "y").first()) == (0, 0, None)
+
+
 def test_constant_side_gives_null(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "x double, y double")
     row = stats.spearman(df, "x", "y").collect()[0]
@@ -64,8 +78,8 @@ def test_constant_side_gives_null(spark):
 def test_tiers_match_brute_force_per_group(spark, small_ranges):
     rnd = random.Random(5)
     rows = [(rnd.choice(["a", "b", "c"]), float(rnd.randint(0, 40))) for _ in range(400)] + [("a", None), ("b", None)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.v): r.tier for r in ranking.tiers(df, "v", 10, ["g"]).collect()}
+    counts = spark.createDataFrame(rows, "g string, v double").dropna().groupBy("g", "v").count()
+    got = {(r.g, r.v): r.tier for r in ranking.tiers(counts, "v", "count", 10, ["g"]).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         values = [v for h, v in rows if h == g and v is not None]
