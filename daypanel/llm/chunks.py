@@ -49,9 +49,16 @@ def gather(chunks: Chunks, firsts: Sequence[Sequence[int]], words: Sequence[Sequ
     is_first[starts] = True
     order[is_first] = len(words) + np.arange(n)
     order[~is_first] = chunks.at
-    each = lengths[order]
-    ends = np.cumsum(each)
-    total = int(ends[-1]) if n else 0
-    ids = flat[np.repeat(begins[order] - (ends - each), each) + np.arange(total)]
-    offsets = np.concatenate([[0], ends[np.append(starts[1:], len(order)) - 1]]) if n else np.zeros(1, np.int64)
-    return ids, offsets.astype(np.int64)
+    return lay_out(flat, begins[order], begins[order] + lengths[order], chunks.counts + 1)
+
+
+def lay_out(flat: np.ndarray, begins: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of ``flat`` one after the other, and where each text starts (with the end as last entry).
+
+    ``counts`` says how many stretches, one or more, each text has.
+    """
+    each = ends - begins
+    after = np.cumsum(each)
+    total = int(after[-1]) if len(after) else 0
+    ids = flat[np.repeat(begins - (after - each), each) + np.arange(total)]
+    return ids, np.concatenate([[0], after[np.cumsum(counts) - 1]]).astype(np.int64) if len(counts) else np.zeros(1, np.int64)

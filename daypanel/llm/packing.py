@@ -17,75 +17,82 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from daypanel.llm.chunks import gather, split_chunks
+from daypanel.llm.chunks import lay_out
 from daypanel.llm.tables import documents, slices, stage
 
-#: Entries of the memory of words, and letters of the longest word that stays in it.
-KEPT = 400_000
-LONG = 64
-#: Parts of a chunk that the tokenizer treats by themselves: letters, and the rest up to the next letter.
-PARTS = regex.compile(r"\p{L}+|\P{L}+")
+#: Bytes of words and ids that are remembered before a fresh start.
+MEMORY = 64 << 20
+#: A letter or digit with a symbol after it.  The tokenizer parts them anyway, so a space may go between.
+#: Apostrophes bind letters, and letters that end in a mark once normalized may join a symbol: neither is listed.
+ENDED = r"([0-9A-Za-zÀ-ÖØ-öø-įı-ɏА-я])([!-&(-/:-@\[-`{-~])"
+#: Stands between words that are encoded in one line.
+MARK = "\x01"
 
 
 class WordTokenizer:
-    """Ids of chunks between white space.
+    """Ids of whole texts.
 
-    The tokenizer splits at white space and encodes each word by itself, so a
-    word seen before (in any case) needn't be encoded again.
+    The tokenizer lower-cases, splits at white space and encodes each word by
+    itself, so a word seen before needn't be encoded again.  Known words and
+    their ids are columns: one look-up serves a whole batch.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def encode_all(self, chunks: list[str]) -> list[tuple[int, ...]]:
-        """Ids of every chunk (no white space but line breaks inside)."""
-        known = self.known
-        if len(known) > KEPT:
-            known.clear()
-        new = [c for c in set(chunks) if c not in known]
-        parts = [(x,) if x.isalpha() else self._parts(x) for x in (c.lower() if c.isascii() else c for c in new)]
-        self._learn({p for own in parts for p in own if p not in known})
-        for c, own in zip(new, parts, strict=True):
-            known[c] = known[own[0]] if len(own) == 1 else tuple([i for p in own for i in known[p]])
-        out = [known[c] for c in chunks]
-        for c in new:
-            if len(c) > LONG:
-                known.pop(c, None)
-        return out
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode words that are new: those of letters in lines of many, told apart by the tokens that end a word."""
-        words = [w for w in new if w.lower().isalpha()]
-        for start in range(0, len(words), 50_000):
-            block = words[start : start + 50_000]
-            lines = [" ".join(block[i : i + 100]) for i in range(0, len(block), 100)]
-            ids = [i for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in e.ids]
-            ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-            if len(ends) != len(block):
-                raise ValueError("the tokenizer splits a word of letters")
-            self.known.update((w, tuple(ids[a:b])) for w, a, b in zip(block, [0, *ends], ends, strict=False))
-        others = list(new.difference(words))
-        self.known.update(zip(others, (tuple(e.ids) for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True))
-
-    @staticmethod
-    def _parts(chunk: str) -> tuple[str, ...]:
-        # An apostrophe may bind letters to it ('s, 're), and a mark may still join what it follows.
-        return (chunk,) if "'" in chunk or not is_normalized("NFC", chunk) else tuple(PARTS.findall(chunk))
+        (self.mark,) = self._encode([MARK])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([""], pa.large_string())
+        self.ids = np.zeros(0, np.int32)
+        self.ends = np.zeros(2, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: pa.Array) -> None:
+        new = words.to_pylist()
+        # A word that holds the mark itself is encoded alone, and its place in the line stays empty.
+        odd = {i: own for i, w in enumerate(new) if MARK in w for own in self._encode([w])}
+        plain = ["" if i in odd else w for i, w in enumerate(new)] if odd else new
+        lines = [f" {MARK} ".join([*plain[i : i + 100], ""]) for i in range(0, len(plain), 100)]
+        ids = np.fromiter((i for own in self._encode(lines) for i in own), np.int32)
+        marks = ids == self.mark
+        ends = np.flatnonzero(marks) - np.arange(len(new))
+        ids = ids[~marks]
+        if odd:
+            parts = np.split(ids, ends[:-1])
+            for i, own in odd.items():
+                parts[i] = np.array(own, np.int32)
+            ids, ends = np.concatenate(parts), np.cumsum([len(p) for p in parts])
+        self.words = pa.concat_arrays([self.words, words])
+        self.ends = np.concatenate([self.ends, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of every text (no NULLs), one after the other, and where each text starts (with the end as last entry)."""
+        texts = pc.replace_substring(texts.cast(pa.large_string()), "\n", " ")
+        # Case decides whether a letter and a mark become one character, so texts with marks keep theirs.
+        texts = pc.if_else(pc.match_substring_regex(texts, r"\p{M}"), texts, pc.ascii_lower(texts))
+        parts = pc.split_pattern(pc.replace_substring_regex(texts, ENDED, r"\1 \2"), " ")
+        coded = parts.flatten().dictionary_encode()
+        if self.words.nbytes + self.ids.nbytes + self.ends.nbytes > MEMORY:
+            self._forget()
+        new = coded.dictionary.filter(pc.is_null(pc.index_in(coded.dictionary, value_set=self.words)))
+        if len(new):
+            self._learn(new)
+        order = pc.index_in(coded.dictionary, value_set=self.words).to_numpy()[coded.indices.to_numpy()]
+        return lay_out(self.ids, self.ends[order], self.ends[order + 1], pc.list_value_length(parts).to_numpy())
 
 
 @lru_cache(maxsize=1)
@@ -102,10 +109,8 @@ def pieces(docs: DataFrame, path: str, length: int, separator: int = 0, key: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(path)
-        for batch in slices(batches, text, 4 << 20):
-            texts = batch.column(text).fill_null("")
-            chunks = split_chunks(texts)
-            ids, at = gather(chunks, words.encode_all(chunks.firsts), words.encode_all(chunks.words))
+        for batch in slices(batches, text, 8 << 20):
+            ids, at = words.encode(batch.column(text).fill_null(""))
             # A separator after each document.
             ids = np.insert(ids, at[1:], separator).astype("<u4")
             at = at + np.arange(len(at))
