@@ -20,7 +20,8 @@ from daypanel.session import checkpointed
 PRIORITY = "_batch_priority"
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is stored there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
@@ -50,7 +51,7 @@ def merge_batch(
     if not touched:
         return
     new = batch.withColumn(PRIORITY, F.lit(1))
-    old = _existing(spark, target, batch.schema)
+    old = existing(spark, target, batch.schema)
     if old is not None:
         old = old.where(F.col(part_col).isin(touched)).select(*batch.columns).withColumn(PRIORITY, F.lit(0))
         new = old.unionByName(new)

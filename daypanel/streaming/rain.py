@@ -1,9 +1,9 @@
 """Station rain streams: deduplicated station-days and a streak table kept current.
 
 Both jobs keep their state in tables partitioned by station instead of in
-streaming state: a micro-batch is merged into the partitions of the stations
-it touches, so late and out-of-order days are placed correctly and a replayed
-batch rewrites the same partitions.
+streaming state, so late and out-of-order days are placed correctly and a
+replayed batch changes nothing.  Station-days are only ever appended: a batch
+reads the years that it touches and adds the rows that say something new.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ from daypanel.sources.sinks import write_table
 from daypanel.sources.tables import read_table
 from daypanel.streaming.sources import run_available, stream_files, stream_table
 
-DAY_COLUMNS = ["station", "obs_date", "name", "inches", "flag"]
+DAY_VALUES = ["name", "inches", "flag"]
+DAY_COLUMNS = ["station", "obs_date", *DAY_VALUES]
+DAY_SCHEMA = "obs_date date, name string, inches double, flag string, station string, year int"
+SUM_SCHEMA = "kind string, streak int, days bigint, sum_next bigint, cont bigint, station string"
 
 
 def _rows(spark: SparkSession, folder: str, source: str | None, max_files: int | None) -> DataFrame:
@@ -44,15 +47,47 @@ def rain_daily_stream_dedup(
         F.col("dly_sum_qf").alias("flag"),
     ).where(F.col("obs_date").isNotNull())
     target = f"{work}/days"
-    # Repeats resolve to the largest value of each column, the non-NULL name
-    # among them; the same rule over old and new rows makes replays harmless.
-    resolver = merge.keep_largest(["station", "obs_date"], ["name", "inches", "flag"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_batch(target, batch, "station", resolver)
+        append_new_days(target, batch)
 
     run_available(typed.writeStream.foreachBatch(publish), f"{work}/checkpoint")
-    return spark.read.schema(typed.schema).parquet(target).select(*DAY_COLUMNS)
+    return read_days(spark, target)
+
+
+def read_days(spark: SparkSession, target: str) -> DataFrame:
+    """One row per (station, date) of the appended days: the largest value of each column, a non-NULL name among them."""
+    stored = merge.existing(spark, target, DAY_SCHEMA)
+    if stored is None:
+        stored = spark.createDataFrame([], DAY_SCHEMA)
+    return stored.groupBy("station", "obs_date").agg(*[F.max(v).alias(v) for v in DAY_VALUES]).select(*DAY_COLUMNS)
+
+
+def append_new_days(target: str, batch: DataFrame) -> None:
+    """Append the station-days of ``batch`` that are new, or raise a value of what the table has.
+
+    Stored files are never rewritten.  Only the years of the batch are read;
+    their list is short whatever the size of the batch.
+    """
+    new = batch.withColumn("year", F.year("obs_date"))
+    years = [r["year"] for r in new.select("year").distinct().collect()]
+    if not years:
+        return
+    rows = new.withColumn("_stored", F.lit(False))
+    stored = merge.existing(batch.sparkSession, target, DAY_SCHEMA)
+    if stored is not None:
+        rows = rows.unionByName(stored.where(F.col("year").isin(years)).withColumn("_stored", F.lit(True)))
+    best = rows.groupBy("station", "year", "obs_date").agg(
+        F.bool_or("_stored").alias("_stored"),
+        *[F.max(v).alias(v) for v in DAY_VALUES],
+        *[F.max(F.when(F.col("_stored"), F.col(v))).alias(f"_{v}") for v in DAY_VALUES],
+    )
+    same = F.col("_stored")
+    for v in DAY_VALUES:
+        same = same & F.col(v).eqNullSafe(F.col(f"_{v}"))
+    # A station's year has at most 366 rows, so one file each is no burden on a task.
+    fresh = best.where(~same).select("station", "year", "obs_date", *DAY_VALUES).repartition("station", "year")
+    fresh.write.mode("append").partitionBy("station", "year").parquet(target)
 
 
 def rain_streaks_stream(
@@ -71,13 +106,10 @@ def rain_streaks_stream(
     """
     work = workdir or run_folder(spark, "rain-streaks-stream")
     rows = _rows(spark, folder, source, max_files)
-    raw_schema = rows.schema
+    raw_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     landing, sums_path = f"{work}/raw", f"{work}/station_sums"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        touched = [r[0] for r in batch.select("station").distinct().collect()]
-        if not touched:
-            return
         (
             batch.withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite")
@@ -85,11 +117,13 @@ def rain_streaks_stream(
             .partitionBy("station", "batch")
             .parquet(landing)
         )
-        history = spark.read.schema(raw_schema).parquet(landing).where(F.col("station").isin(touched))
+        landed = spark.read.schema(f"{raw_schema}, batch bigint").parquet(landing)
+        touched = landed.where(F.col("batch") == batch_id).select("station").distinct()
+        history = landed.drop("batch").join(touched, "station", "left_semi")
         sums = rain.streak_sums(rain.tag_streaks(rain.qualifying_days(history)), ["station", "kind", "streak"])
         # One marker row per touched station, so a station whose days no
         # longer qualify has its old sums replaced too.
-        markers = spark.createDataFrame([(s,) for s in touched], "station string").select(
+        markers = touched.select(
             "station", F.lit(None).cast("string").alias("kind"), F.lit(None).cast("int").alias("streak"),
             F.lit(0).cast("bigint").alias("days"), F.lit(None).cast("bigint").alias("sum_next"), F.lit(0).cast("bigint").alias("cont"),
         )
@@ -103,7 +137,7 @@ def rain_streaks_stream(
         )
 
     run_available(rows.writeStream.foreachBatch(publish), f"{work}/checkpoint")
-    per_station = spark.read.parquet(sums_path).where(F.col("kind").isNotNull())
+    per_station = spark.read.schema(SUM_SCHEMA).parquet(sums_path).where(F.col("kind").isNotNull())
     totals = per_station.groupBy("kind", "streak").agg(
         F.sum("days").alias("days"), F.sum("sum_next").alias("sum_next"), F.sum("cont").alias("cont")
     )

@@ -7,6 +7,7 @@ files, add the rest and run again with the same work folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -83,6 +84,32 @@ def test_rain_streams_handle_late_days(spark, small_dir, staged, tmp_path):
     assert same(streaks, rain_ops.streak_outcomes(rain_ops.qualifying_days(raw)))
 
 
+def test_a_day_of_readings_leaves_stored_files_alone(spark, tmp_path):
+    # Made-up readings: two stations over two years, then one day of which one row supplies a missing name.
+    schema = "station string, obs_date date, name string, inches double, flag string"
+    target = str(tmp_path / "days")
+
+    def files():
+        found = [os.path.join(d, f) for d, _, names in os.walk(target) for f in names if f.endswith(".parquet")]
+        return {os.path.relpath(f, target): os.stat(f).st_mtime_ns for f in found}
+
+    def day(year, n):
+        return dt.date(year, 3, n)
+
+    first = [("007", day(y, n), None, 0.1 * n, None) for y in (2001, 2002) for n in (1, 2, 3)] + [("8", day(2001, 1), "Eight", None, "P")]
+    rain_streams.append_new_days(target, spark.createDataFrame(first, schema))
+    before = files()
+    late = spark.createDataFrame([("007", day(2002, 3), "Seven", 0.3, None), ("8", day(2002, 3), "Eight", 0.0, None), first[0]], schema)
+    for _ in range(2):
+        rain_streams.append_new_days(target, late)
+        after = files()
+        assert before.items() <= after.items()
+        assert sorted(os.path.dirname(f) for f in after.keys() - before.keys()) == ["station=007/year=2002", "station=8/year=2002"]
+    got = {(r["station"], r["obs_date"]): (r["name"], r["inches"], r["flag"]) for r in rain_streams.read_days(spark, target).collect()}
+    assert len(got) == 8
+    assert got["007", day(2002, 3)][0] == "Seven" and got["007", day(2001, 1)] == (None, 0.1, None) and got["8", day(2001, 1)] == ("Eight", None, "P")
+
+
 def test_county_latest_stream_counts_each_row_once(spark, small_dir, staged, tmp_path):
     paths, landing = staged("county_counts", "obs_date")
     work = str(tmp_path / "work")
