@@ -1,8 +1,8 @@
 """Typed views of the raw input tables.
 
 Each function takes the stored table (text columns as landed) and returns a
-typed DataFrame; loaders that quarantine return the accepted rows and the
-rejected rows with a ``reason``.
+typed DataFrame; those for loads with a quarantine keep the rejected rows
+too, as they landed and with a ``reason``.
 """
 
 from __future__ import annotations
@@ -40,19 +40,28 @@ def typed_counts(raw: DataFrame) -> DataFrame:
     ).where(F.col("obs_date").isNotNull() & F.col("cases").isNotNull() & F.col("deaths").isNotNull())
 
 
-def county_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct raw county rows typed: (obs_date, county, state, fips, cases, deaths), and rejects."""
-    rows = raw.distinct()
-    d = parse_iso_date("obs_date")
-    cases = parse_int("cases")
-    deaths = parse_int("deaths")
-    reason = _reason([(d.isNotNull(), "obs_date"), (cases.isNotNull(), "cases"), (deaths.isNotNull(), "deaths")])
-    tagged = rows.select("*", d.alias("_d"), cases.alias("_c"), deaths.alias("_x"), reason.alias("reason"))
-    good = tagged.where(F.col("reason").isNull()).select(
-        F.col("_d").alias("obs_date"), "county", "state", "fips", F.col("_c").alias("cases"), F.col("_x").alias("deaths")
+def _with_rejects(raw: DataFrame, typed: dict[str, Column], required: list[str]) -> DataFrame:
+    """Distinct rows of ``raw`` as typed columns, with ``part`` 'typed' or 'quarantine'.
+
+    A row whose ``required`` columns don't all parse is a reject: it has no
+    typed values but its landed fields (``landed``) and the ``reason``.
+    """
+    reason = _reason([(typed[c].isNotNull(), c) for c in required])
+    return raw.distinct().select(
+        *[F.when(reason.isNull(), value).alias(name) for name, value in typed.items()],
+        F.when(reason.isNotNull(), F.struct(*raw.columns)).alias("landed"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.lit("typed")).otherwise(F.lit("quarantine")).alias("part"),
     )
-    bad = tagged.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
-    return good, bad
+
+
+def county_counts(raw: DataFrame) -> DataFrame:
+    """Distinct raw county rows typed (obs_date, county, state, fips, cases, deaths), rejects among them."""
+    typed = {
+        "obs_date": parse_iso_date("obs_date"), "county": F.col("county"), "state": F.col("state"), "fips": F.col("fips"),
+        "cases": parse_int("cases"), "deaths": parse_int("deaths"),
+    }
+    return _with_rejects(raw, typed, ["obs_date", "cases", "deaths"])
 
 
 def typed_vaccinations(raw: DataFrame) -> DataFrame:
@@ -71,26 +80,13 @@ def typed_vaccinations(raw: DataFrame) -> DataFrame:
     )
 
 
-def vaccinations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct raw vaccination rows typed, and rejects."""
-    rows = raw.distinct()
-    d = parse_us_date("report_date")
-    full = parse_int("series_complete_yes")
-    one = parse_int("administered_dose1_recip")
-    reason = _reason(
-        [(d.isNotNull(), "report_date"), (full.isNotNull(), "series_complete_yes"), (one.isNotNull(), "administered_dose1_recip")]
-    )
-    tagged = rows.select("*", d.alias("_d"), full.alias("_f"), one.alias("_o"), reason.alias("reason"))
-    good = tagged.where(F.col("reason").isNull()).select(
-        F.col("_d").alias("report_date"),
-        "fips",
-        "recip_county",
-        "recip_state",
-        F.col("_f").alias("series_complete_yes"),
-        F.col("_o").alias("administered_dose1_recip"),
-    )
-    bad = tagged.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
-    return good, bad
+def vaccinations(raw: DataFrame) -> DataFrame:
+    """Distinct raw vaccination rows typed, rejects among them."""
+    typed = {
+        "report_date": parse_us_date("report_date"), "fips": F.col("fips"), "recip_county": F.col("recip_county"), "recip_state": F.col("recip_state"),
+        "series_complete_yes": parse_int("series_complete_yes"), "administered_dose1_recip": parse_int("administered_dose1_recip"),
+    }
+    return _with_rejects(raw, typed, ["report_date", "series_complete_yes", "administered_dose1_recip"])
 
 
 def station_rain(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from daypanel.operators import clean, merge, ranking, series, stats
 from daypanel.operators.joins import with_scalars
 from daypanel.plans.sqltext import sql_int, sql_iso_date
 from daypanel.session import checkpointed, run_folder
-from daypanel.sources.sinks import write_table, write_tsv
+from daypanel.sources.sinks import write_tsv, write_with_rejects
 from daypanel.sources.tables import read_table
 
 # County-name suffixes removed before matching income rows to count rows.
@@ -41,12 +41,8 @@ def county_population(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_county_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Typed distinct county rows written as a table; rejected rows go to a quarantine table."""
-    good, bad = clean.county_counts(_counts(spark, folder))
-    path = out or run_folder(spark, "county-counts")
-    write_table(good, f"{path}/typed")
-    write_table(bad, f"{path}/quarantine")
-    return spark.read.schema(good.schema).parquet(f"{path}/typed")
+    """Typed distinct county rows written as a table; rejected rows go to a quarantine part."""
+    return write_with_rejects(clean.county_counts(_counts(spark, folder)), out or run_folder(spark, "county-counts"))
 
 
 def parse_county_income(spark: SparkSession, folder: str) -> DataFrame:

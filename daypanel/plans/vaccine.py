@@ -22,7 +22,7 @@ from daypanel.plans import counties
 from daypanel.plans.counties import county_population
 from daypanel.plans.sqltext import sql_int, sql_iso_date, sql_us_date
 from daypanel.session import run_folder
-from daypanel.sources.sinks import write_table
+from daypanel.sources.sinks import write_table, write_with_rejects
 from daypanel.sources.tables import read_table
 
 # The default panel: one 180-day period from 2021-07-01, exposures read 30 days earlier.
@@ -276,12 +276,8 @@ def panel_two_tail_spearman(spark: SparkSession, folder: str, panel_path: str |
 
 
 def load_vaccinations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Typed distinct vaccination rows written as a table; rejects go to a quarantine table."""
-    good, bad = clean.vaccinations(read_table(spark, folder, "vaccinations"))
-    path = out or run_folder(spark, "vaccinations")
-    write_table(good, f"{path}/typed")
-    write_table(bad, f"{path}/quarantine")
-    return spark.read.schema(good.schema).parquet(f"{path}/typed")
+    """Typed distinct vaccination rows written as a table; rejects go to a quarantine part."""
+    return write_with_rejects(clean.vaccinations(read_table(spark, folder, "vaccinations")), out or run_folder(spark, "vaccinations"))
 
 
 def county_key_normalize(spark: SparkSession, folder: str) -> DataFrame:

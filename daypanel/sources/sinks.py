@@ -6,7 +6,8 @@ the caller (normally under the shared checkpoint folder).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
@@ -18,6 +19,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def write_with_rejects(rows: DataFrame, path: str) -> DataFrame:
+    """Write typed and rejected rows in one pass, partitioned by ``part``, and return the typed ones."""
+    write_table(rows, path, partition_by=["part"])
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.where(F.col("part") == "typed").drop("landed", "reason", "part")
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected rows under ``path`` as they landed, each with the columns that didn't parse as ``reason``."""
+    return spark.read.parquet(path).where(F.col("part") == "quarantine").select("landed.*", "reason")
+
+
 def write_tsv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str:
     """Write UTF-8 tab-separated text with a header; empty strings stay empty, spaces are kept.
 

@@ -33,3 +33,24 @@ def test_lines_of_a_file_without_ruler_are_quarantined(spark):
     good, bad = temperature.parse_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
     assert [(r["obs_date"], r["tmax"], r["tmin"]) for r in good.collect()] == [(dt.date(2001, 2, 3), 71, 50)]
     assert [(r["file_name"], r["line_no"], r["reason"]) for r in bad.collect()] == [("b", 3, "ruler")]
+
+
+def test_rejected_rows_are_kept_as_they_landed(spark, tmp_path):
+    # Made-up rows: a repeat, a bad count, and a row with neither date nor deaths.
+    from daypanel.operators import clean
+    from daypanel.sources import sinks
+
+    rows = [("2021-01-05", "A", "S", "01001", "1,000", "1")] * 2 + [("2021-01-06", "A", "S", "01001", "x", "1"), ("soon", "B", "S", None, "5", None)]
+    raw = spark.createDataFrame(rows, "obs_date string, county string, state string, fips string, cases string, deaths string")
+    path = str(tmp_path / "counts")
+    typed = sinks.write_with_rejects(clean.county_counts(raw), path)
+    assert [(str(r["obs_date"]), r["fips"], r["cases"], r["deaths"]) for r in typed.collect()] == [("2021-01-05", "01001", 1000, 1)]
+    assert sorted(map(tuple, sinks.read_rejects(spark, path).collect())) == [(*rows[2], "cases"), (*rows[3], "obs_date,deaths")]
+
+    shots = [("01/05/2021", "01001", "A", "AL", "7", "9"), ("2021", "01001", "A", "AL", "7", "")]
+    raw = spark.createDataFrame(
+        shots, "report_date string, fips string, recip_county string, recip_state string, series_complete_yes string, administered_dose1_recip string"
+    )
+    path = str(tmp_path / "shots")
+    assert [r["series_complete_yes"] for r in sinks.write_with_rejects(clean.vaccinations(raw), path).collect()] == [7]
+    assert [r["reason"] for r in sinks.read_rejects(spark, path).collect()] == ["report_date,administered_dose1_recip"]
