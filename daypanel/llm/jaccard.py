@@ -3,8 +3,9 @@
 Every run samples one shingle of each text, the least under the run's hash
 function, so that two texts share it as often as their sets overlap.  Texts
 with the same sample fall into a bucket.  Small buckets are compared pair by
-pair; large ones are split again on further samples.  Runs are repeated until
-a pair at the threshold is found with the wanted probability.
+pair; large ones are split again on further samples, which no other run uses.
+Runs are repeated until a pair at the threshold is found with the wanted
+probability, even if every bucket that it is in is split.
 
 Equal sets are one node from the start, so copies cost nothing, and a link
 found in several buckets counts once: in the first bucket that both texts share.
@@ -28,8 +29,10 @@ from daypanel.llm.tables import documents, groups, slices, stage
 
 #: Texts that are compared pair by pair, further samples for each split, and splits.
 BUCKET = 4000
-BRANCHES = 2
+BRANCHES = 3
 LEVELS = 2
+#: Samples of a run: its own, then those of its splits.
+SAMPLES = 1 + LEVELS * BRANCHES
 #: Odd multipliers that make one number of the parts of a sample.
 STEPS = np.array([2 * k + 1 for k in range(0, 16_000, 1000)], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,23 +43,29 @@ def sampler(samples: int) -> MinHash:
 
 
 def runs_for(threshold: float, recall: float, width: int = 1) -> int:
-    """Runs after which a pair at ``threshold`` has shared a sample with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**width))
+    """Runs after which a pair at ``threshold`` has met with probability ``recall``, in buckets that are all split as often as can be."""
+    met = threshold**width * (1 - (1 - threshold) ** BRANCHES) ** LEVELS
+    return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
 def set_id(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def sampled(docs: DataFrame, samples: int, key: str, text: str, width: int = 1) -> DataFrame:
-    """``key``, set_id (equal for equal shingle sets) and the samples of every text, each drawn from ``width`` hash functions."""
+def sampled(docs: DataFrame, runs: int, key: str, text: str, width: int = 1) -> DataFrame:
+    """``key``, set_id (equal for equal shingle sets) and ``SAMPLES`` samples of every text for each run.
+
+    A run's own sample is drawn from ``width`` hash functions, those of its splits from one each.
+    """
+    each = width + SAMPLES - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             sets = [shingle_set(t.as_py()) for t in batch.column(text)]
-            least = np.array([sampler(samples * width)(s) for s in sets]).astype(np.uint64).reshape(-1, width)
-            rows = (mix(least @ STEPS[:width]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            drawn = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * samples, pa.int32()), pa.array(rows.ravel()))
+            least = np.array([sampler(runs * each)(s) for s in sets]).astype(np.uint64).reshape(-1, each)
+            parts = np.column_stack([least[:, :width] @ STEPS[:width], least[:, width:]])
+            rows = (mix(parts) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            drawn = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * runs * SAMPLES, pa.int32()), pa.array(rows.ravel()))
             ids = pa.array([set_id(s) if len(s) else None for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(key), ids, drawn], [key, "set_id", "samples"])
 
@@ -68,13 +77,14 @@ def buckets(nodes: DataFrame, runs: int, size: int = BUCKET, levels: int = LEVEL
     """(bucket, set_id) for every bucket of two texts or more.
 
     Buckets of more than ``size`` are split ``levels`` times at most, each
-    time on ``BRANCHES`` further samples.  What is still large then holds
-    texts that are nearly all alike: its members are dealt to blocks, and
-    every two blocks meet in a bucket of their own, so no pair is lost.
+    time on ``BRANCHES`` further samples; a pair that shares none of them is
+    lost to this run, which ``runs_for`` allows for.  What is still large then
+    holds texts that are nearly all alike: its members are dealt to blocks,
+    and every two blocks meet in a bucket of their own, which loses no pair.
     """
-    n = F.size("samples")
     now = nodes.select("set_id", "samples", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("at"))
-    now = now.select("set_id", "samples", "at", F.xxhash64("at", F.get("samples", F.col("at"))).alias("bucket"))
+    now = now.select("set_id", "at", F.slice("samples", F.col("at") * SAMPLES + 1, SAMPLES).alias("samples"))
+    now = now.select("set_id", "samples", F.xxhash64("at", F.get("samples", F.lit(0))).alias("bucket"))
     done = []
     for level in range(levels + 1):
         sizes = now.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -84,12 +94,9 @@ def buckets(nodes: DataFrame, runs: int, size: int = BUCKET, levels: int = LEVEL
         if large.isEmpty():
             break
         if level < levels:
-            # Further samples, the same for all members of a bucket.
-            step = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("step")
-            further = large.select("set_id", "samples", "bucket", "at", step)
-            at = F.pmod(F.col("at") + F.col("step") + BRANCHES * level, n).alias("at")
-            further = further.select("set_id", "samples", "bucket", at)
-            now = further.select("set_id", "samples", "at", F.xxhash64("bucket", "at", F.get("samples", F.col("at"))).alias("bucket"))
+            step = F.explode(F.sequence(F.lit(BRANCHES * level + 1), F.lit(BRANCHES * (level + 1)))).alias("at")
+            further = large.select("set_id", "samples", "bucket", step)
+            now = further.select("set_id", "samples", F.xxhash64("bucket", "at", F.get("samples", F.col("at"))).alias("bucket"))
         else:
             blocks = F.ceil(2 * F.col("members") / size)
             own = large.select("bucket", "set_id", blocks.alias("blocks"), F.pmod(F.xxhash64("set_id"), blocks).alias("own"))
@@ -197,7 +204,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     Repeated rows are copies.  Other columns of ``docs`` are ignored.
     """
     runs = runs_for(threshold, recall, width)
-    drawn = stage(sampled(docs, runs + LEVELS * BRANCHES, key, text, width), "jaccard-samples")
+    drawn = stage(sampled(docs, runs, key, text, width), "jaccard-samples")
     nodes = drawn.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("n_copies"), F.first("samples").alias("samples"))
     nodes = stage(nodes, "jaccard-nodes")
     placed = stage(buckets(nodes, runs), "jaccard-buckets")
