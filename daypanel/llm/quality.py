@@ -2,9 +2,11 @@
 
 Fixed cutoffs suit one kind of text.  Here every measure of a document is
 held against its own group: mergeable quantile sketches (KLL) per (language,
-source) give the quartiles, and a document is dropped when a measure lies far
-above the upper one.  Groups with few documents borrow the merged sketch of
-their language, and languages with few documents that of the corpus.
+source) give what is usual there, and a document is dropped when a measure
+lies far above it.  Most documents have no symbols or repeats at all, so for
+these a high quantile tells what is usual, and for the length of words the
+upper quartile.  Groups with few documents borrow the merged sketch of their
+language, and languages with few documents that of the corpus.
 
 Everything is built-in column functions.  The text is read once; the
 measures, a few numbers a document, are stored and joined with the limits.
@@ -22,8 +24,16 @@ SPACE = r"\x20\x09-\x0D"
 SYMBOL = "[#*$%&|<>]"
 WINDOW = 5
 
-#: Measures that are bad when high, each with the least value that may ever drop a document.
-MEASURES = {"symbol_share": 0.1, "dup_line_share": 0.3, "repeat_share": 0.1, "word_length": 12.0}
+#: Measures that are bad when high.  For each: the quantile that is still usual, how many times its distance
+#: from the middle a document may lie above it, and a guard for groups without any spread: the least limit.
+MEASURES = {
+    "symbol_share": (0.95, 0.5, 0.02),
+    "dup_line_share": (0.98, 0.5, 0.05),
+    "repeat_share": (0.98, 0.5, 0.02),
+    "word_length": (0.75, 6.0, 4.0),
+}
+#: Size of the sketches: ranks are right to about 0.3%.
+SKETCH = 1000
 
 
 def _covered(positions: Column) -> Column:
@@ -94,8 +104,10 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def limits(measured: DataFrame, group_columns: list[str], spread: float, enough: int) -> DataFrame:
-    """Per group the highest value of each measure that is still kept: upper quartile + ``spread`` x (upper - middle).
+def limits(measured: DataFrame, group_columns: list[str], enough: int) -> DataFrame:
+    """Per group the highest value of each measure that is still kept: usual + spread x (usual - middle), by ``MEASURES``.
+
+    Documents that fail outright have no say, and a group of only such ones has no row.
 
     Sketches are built per group and merged upwards (all columns, then one
     fewer, down to the whole corpus); a group uses the first level that holds
@@ -103,31 +115,31 @@ def limits(measured: DataFrame, group_columns: list[str], spread: float, enough:
     """
     names = list(MEASURES)
     rates = _rates()
-    sketch = measured.groupBy(*group_columns).agg(
-        F.count(F.lit(1)).alias("_n0"), *[F.kll_sketch_agg_double(F.coalesce(rates[m], F.lit(0.0))).alias(f"{m}_0") for m in names]
+    sketch = measured.where("NOT base_failed").groupBy(*group_columns).agg(
+        F.count(F.lit(1)).alias("_n0"), *[F.kll_sketch_agg_double(F.coalesce(rates[m], F.lit(0.0)), SKETCH).alias(f"{m}_0") for m in names]
     )
     out = sketch
     for level in range(1, len(group_columns) + 1):
         keep = group_columns[: len(group_columns) - level]
         merged = sketch.groupBy(*keep).agg(
-            F.sum("_n0").alias(f"_n{level}"), *[F.kll_merge_agg_double(f"{m}_0").alias(f"{m}_{level}") for m in names]
+            F.sum("_n0").alias(f"_n{level}"), *[F.kll_merge_agg_double(f"{m}_0", SKETCH).alias(f"{m}_{level}") for m in names]
         )
         merged = merged.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keep)], *merged.columns[len(keep) :])
         on = [out[k].eqNullSafe(merged[f"_k{i}"]) for i, k in enumerate(keep)]
         out = (out.join(merged, on) if on else out.crossJoin(F.broadcast(merged))).drop(*[f"_k{i}" for i in range(len(keep))])
     last = len(group_columns)
     tops = []
-    for m in names:
+    for m, (quantile, spread, guard) in MEASURES.items():
         chosen = F.col(f"{m}_{last}")
         for level in range(last - 1, -1, -1):
             chosen = F.when(F.col(f"_n{level}") >= enough, F.col(f"{m}_{level}")).otherwise(chosen)
-        upper, middle = (F.kll_sketch_get_quantile_double(chosen, F.lit(q)) for q in (0.75, 0.5))
-        tops.append(F.greatest(F.lit(MEASURES[m]), upper + spread * (upper - middle)).alias(f"max_{m}"))
+        usual, middle = (F.kll_sketch_get_quantile_double(chosen, F.lit(q)) for q in (quantile, 0.5))
+        tops.append(F.greatest(F.lit(guard), usual + spread * (usual - middle)).alias(f"max_{m}"))
     return out.select(*group_columns, *tops)
 
 
 def apply_rules(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ("lang", "source"), spread: float = 6.0, enough: int = 200
+    docs: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ("lang", "source"), enough: int = 1000
 ) -> DataFrame:
     """Counts and verdict for every row.
 
@@ -140,7 +152,7 @@ def apply_rules(
     """
     measured = stage(measures(docs, key, text, list(groups)), "quality-measures")
     columns = [f"_g{i}" for i in range(len(groups))]
-    tops = limits(measured, columns, spread, enough)
+    tops = limits(measured, columns, enough)
     tops = tops.select(*[F.col(c).alias(f"{c}_of") for c in columns], *[f"max_{m}" for m in MEASURES])
     joined = measured.join(tops, [measured[c].eqNullSafe(tops[f"{c}_of"]) for c in columns], "left")
     within = F.lit(True)
