@@ -1,7 +1,8 @@
 """License labels: stated phrases, and text blocks that contain a license notice.
 
-A text block (a line) matches a notice when it holds at least a given share
-of the notice's distinct words.  Candidates come from an exact prefix-filter
+A text block matches a notice when it holds at least a given share of the
+notice's distinct words.  Blocks are the lines of a text, and all runs of as
+many words as the notice has, wherever lines end: most notices are wrapped.  Candidates come from an exact prefix-filter
 join: words are ordered by their frequency in the whole corpus, rarest
 first.  A block that reaches the threshold must have ``need`` of a notice's
 ``n`` words at all (length filter), and its first shared word must stand early
@@ -98,6 +99,24 @@ def notice_hits(held: Column, counts: dict[str, int], threshold: float) -> Colum
     return F.filter(F.array(*found), lambda h: h.isNotNull())
 
 
+def wrapped_hits(words: Column, held: Column, threshold: float) -> Column:
+    """Array of (label, containment) of the notices that a run of words matches, as long as the notice itself.
+
+    Runs are tried only in texts that hold enough of the notice's words at all (``held``), and only from one of these words on.
+    """
+
+    def most(notice: str) -> Column:
+        own = F.array(*map(F.lit, sorted(set(notice.split()))))
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(own, F.get(words, i)))
+        return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice(words, i + 1, len(notice.split())), own))))
+
+    found = []
+    for label, notice in NOTICES:
+        hit = F.struct(F.lit(label).alias("label"), (most(notice) / F.lit(float(len(set(notice.split()))))).alias("score"))
+        found.append(F.when(_shared(held, notice) >= _need(notice, threshold), hit))
+    return F.filter(F.array(*found), lambda h: h["score"] >= threshold - 1e-9)
+
+
 def label_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """Licenses of every text.
 
@@ -121,11 +140,13 @@ def label_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
     # At most one row for each word of the notices.
     counts = {r[0]: r[1] for r in read.select(F.explode("_held").alias("w")).groupBy("w").count().collect()}
 
-    blocks = F.transform(F.split("_text", "\n"), lambda b: _held(_words(b)))
+    lines = F.transform(F.split("_text", "\n"), lambda b: _held(_words(b)))
+    wrapped = bound(F.array_remove(_words(F.col("_text")), ""), lambda w: wrapped_hits(w, F.col("_held"), threshold))
+    hits = F.concat(F.flatten(F.transform(lines, lambda h: notice_hits(h, counts, threshold))), wrapped)
     found = read.select(
         "*",
         F.when(F.col("_text").isNotNull(), bound(F.array_remove(_words(F.col("_text")), ""), phrase_places)).otherwise(F.array().cast(PLACES)).alias("_places"),
-        F.when(F.col("_text").isNotNull(), F.flatten(F.transform(blocks, lambda h: notice_hits(h, counts, threshold)))).otherwise(F.array().cast(HITS)).alias("_hits"),
+        F.when(F.col("_text").isNotNull(), hits).otherwise(F.array().cast(HITS)).alias("_hits"),
     )
     base_labels = F.array_distinct(F.col("_places.label"))
     labels = F.array_distinct(F.concat(base_labels, F.col("_hits.label")))
