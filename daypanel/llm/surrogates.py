@@ -58,7 +58,7 @@ PATTERNS = {
 }
 ANY = "|".join(p.replace(r"([ -]?)", r"(?<gap>[ -]?)").replace(r"\1", r"\k<gap>") for p in PATTERNS.values())
 #: What every match of ``ANY`` holds, cheap to look for.
-HINT = rf"@|AKIA|\d[ .-]?\d\d|(?i:password=|token ?=|api_key=|secret=)|\b(?:{_title(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)})\.? \p{{Lu}}"
+HINT = rf"@|AKIA|\d[ .-]?\d\d|\d\.\d{{1,3}}\.\d|(?i:password=|token ?=|api_key=|secret=)|\b(?:{_title(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)})\.? \p{{Lu}}"
 #: Rounds of drawing in the entity's own format; what is left then gets a longer one.
 ROUNDS = 8
 
