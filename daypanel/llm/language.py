@@ -5,27 +5,23 @@ word edges) in order.  A document's own list is compared with each profile:
 every n-gram adds the distance between its two places, or the most possible
 if the profile lacks it.  The profile with the least sum names the language.
 
-Profiles are learned from a bounded sample of labelled rows; every text is
-then judged whole, in numpy, one batch at a time.
+Profiles are counted in Spark on a bounded sample of labelled rows of each
+language; every text is then judged whole, in numpy, one batch at a time.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daypanel.llm.tables import documents, slices
 
 UNKNOWN = "und"
 PROFILE = 400
-#: Words that a profile is counted on, and different words that come to the driver.
-SAMPLE = 100_000
-DISTINCT = 20_000
 
 
 def letter_codes(text: str, alphabet: np.ndarray) -> np.ndarray:
@@ -63,19 +59,19 @@ def ranked_grams(codes: np.ndarray, letters: int, top: int = PROFILE) -> np.ndar
 class Profiles:
     """Ranked n-grams of each language over a common alphabet."""
 
-    def __init__(self, samples: dict[str, Counter], top: int = PROFILE):
-        """``samples``: for each language the counts of its words."""
-        self.languages = sorted(samples)
-        points = {ord(c) for words in samples.values() for w in words for c in w if c.isalpha()}
-        self.alphabet = np.array(sorted(points) or [97], np.uint32)
+    def __init__(self, ranked: dict[str, list[str]], letters: set[str], top: int = PROFILE):
+        """``ranked``: for each language its n-grams, most frequent first, with a space for a word's edge; ``letters``: all that the languages use."""
+        self.languages = sorted(ranked)
+        self.alphabet = np.array(sorted(map(ord, letters)) or [97], np.uint32)
         self.top = top
+        codes = {" ": 0} | {chr(p): i + 2 for i, p in enumerate(self.alphabet.tolist())}
+        base = len(self.alphabet) + 2
         ranks: dict[int, np.ndarray] = {}
         for n, language in enumerate(self.languages):
-            # Words in proportion to their counts, about SAMPLE in all.
-            share = min(1.0, SAMPLE / max(1, samples[language].total()))
-            text = " ".join(w for w, k in sorted(samples[language].items()) for _ in range(round(k * share)))
-            for rank, gram in enumerate(ranked_grams(letter_codes(text, self.alphabet), len(self.alphabet), top)):
-                ranks.setdefault(int(gram), np.full(len(self.languages), -1))[n] = rank
+            for rank, gram in enumerate(ranked[language][:top]):
+                # The same numbers as in ranked_grams.
+                number = sum(base**k for k in range(1, len(gram))) + sum(codes[c] * base**k for k, c in enumerate(reversed(gram)))
+                ranks.setdefault(number, np.full(len(self.languages), -1))[n] = rank
         self.grams = np.array(sorted(ranks), np.int64)
         self.ranks = np.array([ranks[g] for g in sorted(ranks)]).reshape(len(ranks), len(self.languages))
 
@@ -97,25 +93,33 @@ class Profiles:
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = 2000, seed: int = 7) -> Profiles:
     """Profiles from at most about ``rows`` labelled texts a language, picked by a hash of the text.
 
-    The words of the picked texts are counted in Spark; their counts, bounded
-    by ``DISTINCT``, come to the driver.  Rows without text or language are left out.
+    All n-grams of the picked texts are counted; each language's most frequent
+    ones and the letters in use come to the driver, so that no language takes
+    room from another.  Rows without text or language are left out.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return Profiles({})
+        return Profiles({}, set())
     share = F.lit(0.0)
     for language, n in sizes.items():
         share = F.when(F.col("lang") == language, F.lit(min(1.0, rows / n))).otherwise(share)
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     words = labelled.where(draw < share).select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
     counts = words.where("word != ''").groupBy("lang", "word").count()
-    # Words that stand once in a large sample hardly move a rank.
-    samples: dict[str, Counter] = {language: Counter() for language in sizes}
-    common = counts.select("lang", "word", "count", F.col("count").alias("n")).orderBy(F.desc("n"), "lang", "word").limit(DISTINCT)
-    for r in common.collect():
-        samples[r["lang"]][r["word"]] = r["count"]
-    return Profiles({k: v for k, v in samples.items() if v})
+    edged = F.concat(F.lit(" "), "word", F.lit(" "))
+
+    def runs(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length("word") + 3 - n), lambda i: F.substr(edged, i, F.lit(n)))
+
+    grams = counts.select("lang", "count", F.explode(F.concat(F.split("word", ""), runs(2), runs(3))).alias("gram")).groupBy("lang", "gram").agg(F.sum("count").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), F.length("gram"), "gram"))
+    ranked: dict[str, list[str]] = {}
+    letters: set[str] = set()
+    for r in grams.withColumn("place", place).where((F.col("place") <= PROFILE) | (F.length("gram") == 1)).orderBy("lang", "place").collect():
+        ranked.setdefault(r["lang"], []).append(r["gram"])
+        letters.update(r["gram"].strip(" "))
+    return Profiles(ranked, letters)
 
 
 def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame:
