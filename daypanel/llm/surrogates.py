@@ -7,6 +7,10 @@ digits and letters letters of the same case, addresses stay addresses, and a
 name keeps its script and the gender that its title gives.  It is drawn from
 a keyed hash, so that without the key it can't be traced back.
 
+Names are drawn for word by word, so that "Mr John Smith" and "Mr Smith" keep
+a surname in common, and the words of a name are replaced wherever else they
+stand in the same text, with or without a title.
+
 All distinct entities are drawn for together.  Where two get the same
 stand-in, or one gets a string that is itself an entity, one of them draws
 again until all differ.
@@ -59,6 +63,10 @@ PATTERNS = {
 ANY = "|".join(p.replace(r"([ -]?)", r"(?<gap>[ -]?)").replace(r"\1", r"\k<gap>") for p in PATTERNS.values())
 #: What every match of ``ANY`` holds, cheap to look for.
 HINT = rf"@|AKIA|\d[ .-]?\d\d|\d\.\d{{1,3}}\.\d|(?i:password=|token ?=|api_key=|secret=)|\b(?:{_title(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)})\.? \p{{Lu}}"
+#: A name as ``PATTERNS`` finds it: a surname, or a given name and a surname.
+NAME = r"^\p{Lu}\p{L}+( \p{Lu}\p{L}+)?$"
+#: Between letters and all else.
+EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
 #: Rounds of drawing in the entity's own format; what is left then gets a longer one.
 ROUNDS = 8
 
@@ -69,7 +77,7 @@ def kind_of(entity: Column) -> Column:
         # Secrets are told by what stands before them, so they come last here.
         shape = r"AKIA[0-9A-Z]{16}" if kind == "secret" else pattern
         out = F.when(entity.rlike(f"^(?:{shape})$"), kind).otherwise(out)
-    return F.when((out == "name") & ~entity.rlike(r"^\p{Lu}\p{L}+( \p{Lu}\p{L}+)?$"), "secret").otherwise(out)
+    return F.when((out == "name") & ~entity.rlike(NAME), "secret").otherwise(out)
 
 
 def _digits(seed: Column, n: int) -> Column:
@@ -97,15 +105,17 @@ def _pick(words: tuple[str, ...], seed: Column, salt: int) -> Column:
     return F.get(F.array(*map(F.lit, words)), F.pmod(F.xxhash64(seed, F.lit(salt)), F.lit(len(words))).cast("int"))
 
 
-def _name(entity: Column, gender: Column, seed: Column) -> Column:
+def _name(entity: Column, gender: Column, seed: Column, turn: int) -> Column:
+    """A surname, or a given name if ``gender`` is set (x: unknown).  There are few given names, so later turns add syllables."""
     out = None
-    for script, test in (("cyrillic", r"^\p{IsCyrillic}"), ("greek", r"^\p{IsGreek}"), ("latin", "")):
+    for script, test in (("latin", ""), ("greek", r"^\p{IsGreek}"), ("cyrillic", r"^\p{IsCyrillic}")):
         given = F.when(gender == "m", _pick(NAMES[f"{script}_m"], seed, 1)).when(gender == "f", _pick(NAMES[f"{script}_f"], seed, 1))
         given = given.otherwise(_pick(NAMES.get(f"{script}_x", NAMES[f"{script}_m"] + NAMES[f"{script}_f"]), seed, 1))
+        given = F.concat(given, *[_pick(SYLLABLES[script], seed, k) for k in range(6, 6 + min(turn, 4))])
         surname = F.initcap(F.concat(*[_pick(SYLLABLES[script], seed, k) for k in range(2, 6)]))
-        whole = F.when(F.contains(entity, F.lit(" ")), F.concat(given, F.lit(" "), surname)).otherwise(surname)
-        out = [*(out or []), (test, whole)]
-    return F.when(entity.rlike(out[0][0]), out[0][1]).when(entity.rlike(out[1][0]), out[1][1]).otherwise(out[2][1])
+        word = F.when(gender.isNotNull(), given).otherwise(surname)
+        out = word if out is None else F.when(entity.rlike(test), word).otherwise(out)
+    return out
 
 
 def draw(kind: Column, entity: Column, gender: Column, key: str, turn: int) -> Column:
@@ -120,7 +130,7 @@ def draw(kind: Column, entity: Column, gender: Column, key: str, turn: int) -> C
         .when(kind == "ip", F.concat_ws(".", *[o.cast("string") for o in octet]))
         # The country code of a phone number stays.
         .when((kind == "phone") & entity.startswith("+"), F.concat(F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)|^\+\d", 0), same_format(F.regexp_replace(entity, r"^\+\d{1,3}(?=\D)|^\+\d", ""), seed)))
-        .when(kind == "name", _name(entity, gender, seed))
+        .when(kind == "name", _name(entity, gender, seed, turn))
         .otherwise(same_format(entity, seed))
     )
     return F.when(kind == "email", drawn).otherwise(F.concat(drawn, F.lit(spare), longer))
@@ -169,15 +179,32 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     found = rows.where(holds).select(digest, F.regexp_extract_all(body, F.lit(f"({ANY})"), F.lit(1)).alias("_found"), F.regexp_extract_all(body, F.lit(rf"(?:(\p{{L}}+(?:-\p{{L}}+)?)\.? )?({ANY})"), F.lit(1)).alias("_titles"))
     found = stage(found.dropDuplicates(["_digest"]), "entities")
     title = F.get("_titles", F.col("at"))
-    gender = F.when(title.isin(*MALE_TITLES), "m").when(title.isin(*FEMALE_TITLES), "f")
-    each = found.select("_digest", "_titles", F.posexplode("_found").alias("at", "entity")).withColumn("gender", gender)
+    gender = F.when(title.isin(*MALE_TITLES), "m").when(title.isin(*FEMALE_TITLES), "f").otherwise("x")
+    each = found.select("_digest", "_titles", F.posexplode("_found").alias("at", "entity")).withColumn("named", F.col("entity").rlike(NAME))
+    words = F.when(F.col("named"), F.split("entity", " ")).otherwise(F.array("entity"))
+    each = each.select("_digest", "at", "named", gender.alias("gender"), F.size(words).alias("words"), F.posexplode(words).alias("place", "entity"))
+    # Only the first of two words is a given name.
+    each = each.withColumn("gender", F.when((F.col("words") == 2) & (F.col("place") == 0), F.col("gender")))
     drawn = surrogates(stage(each.groupBy("entity").agg(F.min("gender").alias("gender")), "entities"), key)
-    lists = each.join(drawn, "entity").groupBy("_digest").agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("_new"))
+    lists = each.join(drawn, "entity").groupBy("_digest").agg(F.array_sort(F.collect_list(F.struct("at", "place", "surrogate", "entity", "named"))).alias("_words"))
+
+    def with_next(word: Column, i: Column) -> Column:
+        after = F.get("_words", i + 1)
+        return F.struct(word["place"].alias("place"), F.concat(word["surrogate"], F.when(after["place"] == 1, F.concat(F.lit(" "), after["surrogate"])).otherwise("")).alias("whole"))
+
+    whole = F.filter(F.transform("_words", with_next), lambda w: w["place"] == 0)["whole"]
+    names_ = F.array_distinct(F.transform(F.filter("_words", lambda w: w["named"]), lambda w: F.struct(w["entity"], w["surrogate"])))
+    lists = lists.select("_digest", whole.alias("_new"), F.map_from_entries(names_).alias("_names"))
+
+    def without_names(part: Column) -> Column:
+        replaced = F.transform(F.split(part, EDGE, -1), lambda w: F.coalesce(F.try_element_at("_names", w), w))
+        return F.when(F.size("_names") > 0, F.array_join(replaced, "")).otherwise(part)
+
     # The parts between entities, each followed by the stand-in of its place.
     changed = rows.where(holds).withColumn("_digest", digest).join(lists, "_digest")
     new = bound(
         F.split(body, ANY, -1),
-        lambda parts: F.array_join(F.transform(parts, lambda p, i: F.concat(p, F.coalesce(F.get(F.col("_new.surrogate"), i), F.lit("")))), ""),
+        lambda parts: F.array_join(F.transform(parts, lambda p, i: F.concat(without_names(p), F.coalesce(F.get("_new", i), F.lit("")))), ""),
     )
     return rows.where(~holds).unionByName(changed.withColumn(body, new).select(*names)).toDF(*columns)
 
