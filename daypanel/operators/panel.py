@@ -17,17 +17,24 @@ from pyspark.sql import functions as F
 from daypanel.functions.numeric import ratio_rounded
 
 
-def period_edges(spark: SparkSession, start: dt.date, length: int, count: int, lag: int) -> DataFrame:
-    """One row per period: start_date, end_date and the lagged exposure dates."""
+def period_edges(spark: SparkSession, start: dt.date, length: int, count: int, lag: int | list[int]) -> DataFrame:
+    """One row per period: start_date, end_date and the lagged exposure dates.
+
+    With a list of lags, one row per period and ``lag_days``.
+    """
     i = F.col("id").cast("int")
+    several = isinstance(lag, list)
+    days = F.explode(F.array(*map(F.lit, lag))) if several else F.lit(lag)
     return spark.range(count).select(
         F.date_add(F.lit(start), i * length).alias("start_date"),
         F.date_add(F.lit(start), (i + 1) * length).alias("end_date"),
+        days.alias("lag_days"),
     ).select(
         "start_date",
         "end_date",
-        F.date_sub("start_date", lag).alias("vax_start"),
-        F.date_sub("end_date", lag).alias("vax_end"),
+        F.date_sub("start_date", F.col("lag_days")).alias("vax_start"),
+        F.date_sub("end_date", F.col("lag_days")).alias("vax_end"),
+        *(["lag_days"] if several else []),
     )
 
 
@@ -40,8 +47,9 @@ def snapshot_pairs(
     second_edge: str,
     values: dict[str, str],
     carry: dict[str, Column] | None = None,
+    by: tuple[str, ...] = ("start_date",),
 ) -> DataFrame:
-    """Per (key, period): the largest value of each column on each of the two edge dates.
+    """Per key and period (``by`` names what tells rows of ``edges`` apart): the largest value of each column on each of the two edge dates.
 
     ``values`` maps a value column to an output prefix; outputs are
     ``<prefix>_start`` and ``<prefix>_end``.  ``carry`` adds further
@@ -52,7 +60,7 @@ def snapshot_pairs(
         F.struct(F.lit("start").alias("role"), F.col(first_edge).alias("edge")),
         F.struct(F.lit("end").alias("role"), F.col(second_edge).alias("edge")),
     )
-    long_edges = edges.select("start_date", F.explode(roles).alias("_e")).select("start_date", "_e.role", "_e.edge")
+    long_edges = edges.select(*by, F.explode(roles).alias("_e")).select(*by, "_e.role", "_e.edge")
     matched = facts.join(F.broadcast(long_edges), F.col(date_col) == F.col("edge"), "inner")
     aggs = []
     for v, prefix in values.items():
@@ -60,7 +68,7 @@ def snapshot_pairs(
         aggs.append(F.max(F.when(F.col("role") == "end", F.col(v))).alias(f"{prefix}_end"))
     for name, agg in (carry or {}).items():
         aggs.append(agg.alias(name))
-    return matched.groupBy(key, "start_date").agg(*aggs)
+    return matched.groupBy(key, *by).agg(*aggs)
 
 
 def mortality_panel(
@@ -78,13 +86,16 @@ def mortality_panel(
     Exposures are the midpoint of the two lagged readings per 100 people, and
     deaths are per 100,000, all rounded half to even to 1 place before the
     bounds are applied (exposures at most 100, and with ``lower_bounds`` also
-    at least 0, deaths at least 0).
+    at least 0, deaths at least 0).  Edges with several lags give a panel for
+    each, told apart by ``lag_days``; each table is still read once.
     """
-    d = snapshot_pairs(deaths, edges, "fips", "d", "start_date", "end_date", {"deaths": "deaths"})
+    lags = ["lag_days"] if "lag_days" in edges.columns else []
+    periods = edges.dropDuplicates(["start_date"]) if lags else edges
+    d = snapshot_pairs(deaths, periods, "fips", "d", "start_date", "end_date", {"deaths": "deaths"})
     v = snapshot_pairs(
-        vax, edges, "fips", "d", "vax_start", "vax_end", {"full": "full", "one": "one"}, {"label": F.max("label")}
+        vax, edges, "fips", "d", "vax_start", "vax_end", {"full": "full", "one": "one"}, {"label": F.max("label")}, ("start_date", *lags)
     )
-    ends = edges.select("start_date", "end_date")
+    ends = periods.select("start_date", "end_date")
     joined = (
         d.join(v, ["fips", "start_date"], "inner")
         .join(population.where(F.col("population") > 0), "fips", "inner")
@@ -99,6 +110,7 @@ def mortality_panel(
         & F.col("one_end").isNotNull()
     )
     out = complete.select(
+        *lags,
         "fips",
         "label",
         "start_date",

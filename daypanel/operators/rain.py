@@ -85,6 +85,11 @@ def station_days(raw: DataFrame, start: dt.date | None = START, end: dt.date | N
     )
 
 
+def station_mean(total: Column | str, count: Column | str) -> Column:
+    """Mean in inches of readings in hundredths, rounded half to even to 4 places."""
+    return ratio_rounded(total, count, 100, 0) / F.lit(10000.0)
+
+
 def with_station_gates(days: DataFrame, mean_bounds: tuple[float, float] = MEAN_BOUNDS) -> DataFrame:
     """Add per-station gate columns over the station partition.
 
@@ -95,7 +100,7 @@ def with_station_gates(days: DataFrame, mean_bounds: tuple[float, float] = MEAN_
     # Ordered like the calendar windows that follow, so the rows are sorted once.
     w = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lo, hi = mean_bounds
-    mean4 = ratio_rounded(F.sum("h").over(w), F.count("h").over(w), 100, 0) / F.lit(10000.0)
+    mean4 = station_mean(F.sum("h").over(w), F.count("h").over(w))
     first_unnamed = F.min_by(F.col("name_null"), F.col("obs_date")).over(w)
     return (
         days.withColumn("first_unnamed", F.coalesce(first_unnamed, F.lit(False)))
@@ -212,13 +217,16 @@ def outcome_table(
     by = [*(groups or {}), "kind", "streak"]
     # The sums side has at most (wet_cap + dry_cap) x group values rows;
     # adaptive execution sees that at run time and broadcasts it.
-    joined = grid.join(sums, by, "left")
-    days = F.coalesce(F.col("days"), F.lit(0)).cast("bigint")
-    return joined.select(
-        *(groups or {}),
+    return outcomes(grid.join(sums, by, "left"), list(groups or {}))
+
+
+def outcomes(sums: DataFrame, groups: list[str]) -> DataFrame:
+    """Bucket sums (days, sum_next, cont) as days, mean next-day inches and percent continuing; NULL sums are no days."""
+    return sums.select(
+        *groups,
         "kind",
         "streak",
-        days.alias("days"),
+        F.coalesce(F.col("days"), F.lit(0)).cast("bigint").alias("days"),
         (F.rint(safe_divide("sum_next", "days")) / F.lit(100.0)).alias("mean_next"),
         ratio_rounded("cont", "days", 100, 1).alias("pct_continues"),
     )

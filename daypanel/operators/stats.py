@@ -6,6 +6,8 @@ they scale with the number of groups, not the number of rows per group.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +65,56 @@ def spearman(df: DataFrame, x: str, y: str, groups: list[str] | None = None, pla
     return out.select(*groups, "rows", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "rho")
 
 
+def _solved(rows: list[list[Fraction]]) -> list[list[Fraction]] | None:
+    """The inverse of a square matrix, or None if its rows depend on each other."""
+    n = len(rows)
+    m = [[*row, *[Fraction(i == j) for j in range(n)]] for i, row in enumerate(rows)]
+    for i in range(n):
+        pivot = next((r for r in range(i, n) if m[r][i]), None)
+        if pivot is None:
+            return None
+        m[i], m[pivot] = m[pivot], m[i]
+        m[i] = [v / m[i][i] for v in m[i]]
+        for r in range(n):
+            if r != i and m[r][i]:
+                m[r] = [a - m[r][i] * b for a, b in zip(m[r], m[i], strict=True)]
+    return [row[n:] for row in m]
+
+
+def least_squares(df: DataFrame, y: str, models: dict[str, list[str]], scale: int = 4) -> DataFrame:
+    """Ordinary least squares of ``y`` on the columns of each model and an intercept, over the rows complete in all of them.
+
+    One aggregate gives all sums of products, as decimals with ``scale``
+    places of each column, so that they are exact: a constant added to a column
+    changes its slope not at all, and columns that depend on each other are
+    seen as such.  Columns: model, term, n, coefficient, std_error; the last
+    two are NULL where n doesn't exceed the number of terms or terms depend on
+    each other.
+    """
+    columns = list(dict.fromkeys([y, *[c for terms in models.values() for c in terms]]))
+    exact = df.dropna(subset=columns).select(*[F.col(c).cast(f"decimal(16,{scale})").alias(f"c{i}") for i, c in enumerate(columns)])
+    exact = exact.withColumn(f"c{len(columns)}", F.lit(1).cast("decimal(1,0)"))
+    place = {c: i for i, c in enumerate([*columns, "intercept"])}
+    sums = exact.agg(*[F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(f"{i},{j}") for i in place.values() for j in place.values() if i <= j]).first()
+
+    def total(a: str, b: str) -> Fraction:
+        i, j = sorted((place[a], place[b]))
+        return Fraction(sums[f"{i},{j}"] or 0)
+
+    n, out = int(total("intercept", "intercept")), []
+    for model, own in models.items():
+        terms = ["intercept", *own]
+        inverse = _solved([[total(a, b) for b in terms] for a in terms]) if n > len(terms) else None
+        if inverse is None:
+            out += [(model, term, n, None, None) for term in terms]
+            continue
+        against = [total(t, y) for t in terms]
+        found = [sum(v * b for v, b in zip(row, against, strict=True)) for row in inverse]
+        spread = (total(y, y) - sum(c * b for c, b in zip(found, against, strict=True))) / (n - len(terms))
+        out += [(model, t, n, float(c), float(spread * inverse[i][i]) ** 0.5) for i, (t, c) in enumerate(zip(terms, found, strict=True))]
+    return df.sparkSession.createDataFrame(out, "model string, term string, n bigint, coefficient double, std_error double")
+
+
 def _binned(long: DataFrame, bounds: DataFrame, bins: int) -> DataFrame:
     """Bin counts of (column, v) rows against per-column (lo, hi) bounds, every bin emitted.
 

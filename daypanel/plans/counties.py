@@ -50,6 +50,40 @@ def parse_county_income(spark: SparkSession, folder: str) -> DataFrame:
     return clean.county_income(read_table(spark, folder, "county_income"))
 
 
+def latest_per_county(typed: DataFrame) -> DataFrame:
+    """One aggregate per county code: last date, the largest counts on it, and all rows.
+
+    The largest (date, value) pair gives the largest value on the last date,
+    so one streaming aggregate suffices.
+    """
+    return typed.groupBy("fips").agg(
+        F.max("obs_date").alias("last_date"),
+        F.max(F.struct("obs_date", "cases"))["cases"].alias("cases"),
+        F.max(F.struct("obs_date", "deaths"))["deaths"].alias("deaths"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def metro_rates(latest: DataFrame, census: DataFrame, metros: DataFrame) -> DataFrame:
+    """Latest totals of counties, added up by metro area; counties in none share a row with NULL as its code."""
+    people = census.where(F.col("county") != "000").groupBy("state", "county").agg(F.max("popestimate").alias("population"))
+    area = metros.groupBy(F.col("fips_state_code").alias("state"), F.col("fips_county_code").alias("county")).agg(F.max("cbsa_code").alias("cbsa_code"))
+    placed = people.where(F.col("population") > 0).join(area, ["state", "county"], "left").withColumn("fips", F.concat("state", "county"))
+    totals = placed.join(latest, "fips").groupBy("cbsa_code").agg(
+        F.count(F.lit(1)).alias("counties"),
+        *[F.sum(c).alias(c) for c in ("population", "cases", "deaths")],
+        F.min("last_date").alias("oldest_date"),
+    )
+    rates = [ratio_rounded(c, "population", 100_000, 1).alias(f"{c}_per_100k") for c in ("cases", "deaths")]
+    return totals.select("cbsa_code", "counties", "population", "cases", "deaths", *rates, "oldest_date")
+
+
+def metro_area_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases and deaths per 100,000 people by metro area, each county as of its own latest report."""
+    latest = latest_per_county(clean.typed_counts(_counts(spark, folder)).where(F.col("fips").isNotNull()))
+    return metro_rates(latest, read_table(spark, folder, "census_population"), read_table(spark, folder, "metro_codes"))
+
+
 def latest_rates(counts: DataFrame, population: DataFrame, income: DataFrame) -> DataFrame:
     """Cumulative cases and deaths per 100,000 on the table-wide latest date, with income."""
     known = counts.where(F.col("county") != UNKNOWN_COUNTY)
@@ -63,18 +97,16 @@ def latest_rates(counts: DataFrame, population: DataFrame, income: DataFrame) ->
         parse_int_or_zero("cases").alias("cases"),
         parse_int_or_zero("deaths").alias("deaths"),
     )
-    per_county = on_latest.groupBy("state", "county").agg(
-        F.max("obs_date").alias("obs_date"),
-        F.max("fips").alias("fips"),
-        F.max("cases").alias("cases"),
-        F.max("deaths").alias("deaths"),
-    )
+    # Several codes of one name keep their own populations until the largest is taken.
+    values = ["obs_date", "cases", "deaths"]
+    per_code = on_latest.groupBy("state", "county", "fips").agg(*[F.max(c).alias(c) for c in values]).join(population, "fips", "left")
+    per_county = per_code.groupBy("state", "county").agg(*[F.max(c).alias(c) for c in [*values, "population"]])
     inc = income.select(
         F.col("state_name").alias("state"),
         strip_trailing_word("county", COUNTY_SUFFIXES).alias("county"),
         "annual_income",
     ).groupBy("state", "county").agg(F.max("annual_income").alias("annual_income"))
-    joined = per_county.join(population, "fips", "left").join(inc, ["state", "county"], "left")
+    joined = per_county.join(inc, ["state", "county"], "left")
     return joined.select(
         "obs_date",
         "state",
@@ -370,20 +402,20 @@ WITH t AS (
     coalesce({sql_int('cases')}, 0) AS cases, coalesce({sql_int('deaths')}, 0) AS deaths
   FROM county_counts WHERE county <> 'Unknown'
 ),
+p AS ({_POPULATION_SQL}),
 l AS (
-  SELECT state, county, max(obs_date) AS obs_date, max(fips) AS fips, max(cases) AS cases, max(deaths) AS deaths
-  FROM t WHERE obs_date = (SELECT max(obs_date) FROM t) GROUP BY state, county
+  SELECT state, county, max(obs_date) AS obs_date, max(cases) AS cases, max(deaths) AS deaths, max(population) AS population
+  FROM t LEFT JOIN p USING (fips) WHERE obs_date = (SELECT max(obs_date) FROM t) GROUP BY state, county
 ),
 inc AS (
   SELECT state_name AS state, regexp_replace(county, '( County| Parish| Borough| city)$', '') AS county,
     max({sql_int('annual_income')}) AS annual_income
   FROM county_income GROUP BY 1, 2
-),
-p AS ({_POPULATION_SQL})
+)
 SELECT l.obs_date, l.state, l.county, inc.annual_income,
-  round_even(l.cases * 1000000 / CAST(NULLIF(p.population, 0) AS DOUBLE), 0) / 10.0 AS cases_per_100k,
-  round_even(l.deaths * 1000000 / CAST(NULLIF(p.population, 0) AS DOUBLE), 0) / 10.0 AS deaths_per_100k
-FROM l LEFT JOIN p USING (fips) LEFT JOIN inc USING (state, county)
+  round_even(l.cases * 1000000 / CAST(NULLIF(l.population, 0) AS DOUBLE), 0) / 10.0 AS cases_per_100k,
+  round_even(l.deaths * 1000000 / CAST(NULLIF(l.population, 0) AS DOUBLE), 0) / 10.0 AS deaths_per_100k
+FROM l LEFT JOIN inc USING (state, county)
 """
 
 INCOME_RATE_CORRELATION_SQL = f"""

@@ -19,12 +19,16 @@ from daypanel.operators import rain, ranking
 from daypanel.operators.clean import typed_station_rain
 from daypanel.plans.sqltext import sql_int_plain, sql_iso_date
 from daypanel.session import run_folder
+from daypanel.sources.delimited import read_manifest
 from daypanel.sources.sinks import write_lines, write_table
 from daypanel.sources.tables import read_table
 
 
 # Days before this date train the next-day model; later days are held out.
 MODEL_SPLIT = dt.date(2016, 1, 1)
+# The eras whose rain persistence is compared, both ends included.
+EARLY = (dt.date(1995, 1, 1), dt.date(2005, 1, 1))
+LATE = (dt.date(2012, 1, 1), dt.date(2022, 1, 1))
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +69,32 @@ def station_manifest(spark: SparkSession, folder: str, out: str | None = None) -
     return names.select(F.regexp_replace("file_name", r"\.csv$", "").alias("station"), "file_name")
 
 
+def streaks_two_eras(raw: DataFrame, list_path: str, early: tuple[dt.date, dt.date] = EARLY, late: tuple[dt.date, dt.date] = LATE) -> DataFrame:
+    """The streak table of two eras over the stations that the early era has qualifying days for.
+
+    The early run saves its station list at ``list_path``, one entry to a
+    line, and the late run takes that file as its input.
+    """
+    before = rain.qualifying_days(raw, start=early[0], end=early[1])
+    write_lines(before.select("station").distinct(), list_path)
+    after = rain.qualifying_days(listed_rows(raw, list_path), start=late[0], end=late[1])
+    # Both eras go through one table, so an era without days still has its rows.
+    tagged = [rain.tag_streaks(days, (F.lit(era).alias("era"),)) for era, days in (("early", before), ("late", after))]
+    sums = rain.streak_sums(tagged[0].unionByName(tagged[1]), ["era", "kind", "streak"])
+    return rain.outcome_table(sums, groups={"era": ("early", "late")})
+
+
+def listed_rows(raw: DataFrame, list_path: str) -> DataFrame:
+    """The rows of the stations in a saved list."""
+    listed = read_manifest(raw.sparkSession, list_path).select(F.col("name").alias("station")).distinct()
+    return raw.join(listed, "station", "left_semi").select(*raw.columns)
+
+
+def streak_outcomes_two_eras(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rain persistence in two eras over the same stations."""
+    return streaks_two_eras(_raw(spark, folder), out or run_folder(spark, "early-stations"))
+
+
 def station_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per station: raw rows, clean rows, qualifying days and why a station was dropped."""
     gated = rain.with_station_gates(rain.station_days(_raw(spark, folder)))

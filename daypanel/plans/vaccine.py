@@ -30,6 +30,8 @@ START, LENGTH, COUNT, LAG = dt.date(2021, 7, 1), 180, 1, 30
 # The monthly panel: seven back-to-back 30-day periods from 2021-03-01, 21-day lag.
 MONTHLY = dict(start=dt.date(2021, 3, 1), length=30, count=7, lag=21)
 COUNTY_MARKER = " COUNTY"
+# Lags in days between vaccination and deaths that the lag scan compares.
+LAGS = (0, 7, 14, 21, 30, 45, 60, 90)
 EXPOSURES = ("full_vax_per_100", "one_plus_vax_per_100")
 RATE_COLUMNS = ("full_vax_per_100", "one_plus_vax_per_100", "deaths_per_100k")
 TAIL_LOW, TAIL_HIGH = 20.0, 70.0
@@ -71,14 +73,16 @@ def build_panel(
     start: dt.date = START,
     length: int = LENGTH,
     count: int = COUNT,
-    lag: int = LAG,
+    lag: int | list[int] = LAG,
     lower_bounds: bool = True,
 ) -> DataFrame:
+    """The panel of the given periods, or one for each ``lag_days`` if several lags are given."""
     edges = panel.period_edges(spark, start, length, count, lag)
     # The texts of the edge dates are filtered on too, as only that reaches the Parquet reader.
     days = sorted({start + dt.timedelta(days=length * i) for i in range(count + 1)})
     counts = read_table(spark, folder, "county_counts").where(F.col("obs_date").isin([d.isoformat() for d in days]))
-    lagged = us_date_texts([d - dt.timedelta(days=lag) for d in days])
+    lags = lag if isinstance(lag, list) else [lag]
+    lagged = us_date_texts(sorted({d - dt.timedelta(days=n) for d in days for n in lags}))
     vaccinations = read_table(spark, folder, "vaccinations").where(F.col("report_date").isin(lagged))
     return panel.mortality_panel(
         panel_deaths(counts),
@@ -183,6 +187,39 @@ def panel_spearman_by_state(spark: SparkSession, folder: str, panel_path: str |
     return spearman_by_exposure(rows, ["state"]).select("state", "exposure", "rows", "n", "rho")
 
 
+def mortality_lag_scan(spark: SparkSession, folder: str, lags: tuple[int, ...] = LAGS) -> DataFrame:
+    """Spearman rho of the death rate with each exposure, for every assumed lag between the two.
+
+    All lags come from one read of each table.
+    """
+    days = sorted(set(lags))
+    found = spearman_by_exposure(build_panel(spark, folder, lag=days), ["lag_days"])
+    # A lag without panel rows still gets its rows.
+    grid = spark.createDataFrame([(n, e) for n in days for e in EXPOSURES], "lag_days int, exposure string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "n")]
+    return grid.join(found, ["lag_days", "exposure"], "left").select("lag_days", "exposure", *counts, "rho")
+
+
+def county_incomes(census: DataFrame, income: DataFrame) -> DataFrame:
+    """(fips, income) in thousands, matched by the full names of county and state."""
+    typed = clean.county_income(income).groupBy(F.col("county").alias("ctyname"), F.col("state_name").alias("stname")).agg(F.max("annual_income").alias("annual_income"))
+    named = census.select(F.concat("state", "county").alias("fips"), "ctyname", "stname").distinct().join(typed, ["ctyname", "stname"])
+    return named.groupBy("fips").agg((F.max("annual_income") / F.lit(1000).cast("decimal(10,0)")).alias("income")).where(F.col("income").isNotNull())
+
+
+def income_adjusted(rows: DataFrame, incomes: DataFrame) -> DataFrame:
+    """Fits of the death rate on full vaccination alone, and on vaccination and income, over the same counties."""
+    seen = rows.join(incomes, "fips").select("deaths_per_100k", "full_vax_per_100", "income")
+    models = {"vaccination": ["full_vax_per_100"], "adjusted": ["full_vax_per_100", "income"]}
+    return stats.least_squares(seen, "deaths_per_100k", models)
+
+
+def mortality_income_adjusted(spark: SparkSession, folder: str, panel_path: str | None = None) -> DataFrame:
+    """Whether higher vaccination still goes with fewer deaths once county income is taken into account."""
+    incomes = county_incomes(read_table(spark, folder, "census_population"), read_table(spark, folder, "county_income"))
+    return income_adjusted(_stored_panel(spark, folder, panel_path), incomes)
+
+
 def exposure_tier_rates(rows: DataFrame, exposure: str = "full_vax_per_100", count: int = 10) -> DataFrame:
     """Per period and exposure tier (deciles by default): counties, exposure range and pooled death rate.
 

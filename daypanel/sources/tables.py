@@ -22,6 +22,8 @@ INPUT_TABLES = (
     "case_line_list",
     "official_totals",
     "survey_records",
+    "rain_stations",
+    "case_file_lines",
 )
 
 
@@ -32,7 +34,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one stored table; filters and projections reach the Parquet reader."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.operators import clean
+from daypanel.plans.counties import latest_per_county
 from daypanel.plans.sqltext import sql_int, sql_iso_date
 from daypanel.session import run_folder
 from daypanel.sources.sinks import write_table
@@ -13,20 +14,6 @@ from daypanel.sources.tables import read_table
 from daypanel.streaming.sources import run_available, stream_files, stream_table
 
 
-def latest_per_county(typed: DataFrame) -> DataFrame:
-    """One aggregate per county code: last date, the largest counts on it, and all rows.
-
-    The largest (date, value) pair gives the largest value on the last date,
-    so one streaming aggregate suffices.
-    """
-    return typed.groupBy("fips").agg(
-        F.max("obs_date").alias("last_date"),
-        F.max(F.struct("obs_date", "cases"))["cases"].alias("cases"),
-        F.max(F.struct("obs_date", "deaths"))["deaths"].alias("deaths"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
 def county_latest_stream(
     spark: SparkSession,
     folder: str,

@@ -1,9 +1,9 @@
 """Station rain streams: deduplicated station-days and a streak table kept current.
 
-Both jobs keep their state in tables partitioned by station instead of in
+Both jobs keep their state in tables partitioned by time instead of in
 streaming state, so late and out-of-order days are placed correctly and a
-replayed batch changes nothing.  Station-days are only ever appended: a batch
-reads the years that it touches and adds the rows that say something new.
+replayed batch changes nothing.  A batch reads the years or months that it
+touches and adds the rows that say something new.
 """
 
 from __future__ import annotations
@@ -21,7 +21,13 @@ from daypanel.streaming.sources import run_available, stream_files, stream_table
 DAY_VALUES = ["name", "inches", "flag"]
 DAY_COLUMNS = ["station", "obs_date", *DAY_VALUES]
 DAY_SCHEMA = "obs_date date, name string, inches double, flag string, station string, year int"
-SUM_SCHEMA = "kind string, streak int, days bigint, sum_next bigint, cont bigint, station string"
+# Days by which a reading reaches the streak sums of other days: ten on, or one back, and the history of those.
+REACH = rain.WET_CAP + 1
+DAY_STATE = "station string, day int, name_null boolean, h bigint, month string, batch bigint"
+CHANGE_STATE = (
+    "station string, kind string, streak int, days bigint, sum_next bigint, cont bigint, "
+    "first struct<day:int,named:boolean>, n_h bigint, sum_h bigint, batch bigint"
+)
 
 
 def _rows(spark: SparkSession, folder: str, source: str | None, max_files: int | None) -> DataFrame:
@@ -99,48 +105,69 @@ def rain_streaks_stream(
 ) -> DataFrame:
     """Run (or resume) the stream and return the streak outcome table over all rows seen.
 
-    Raw rows land partitioned by station and batch; each micro-batch then
-    recomputes the per-station bucket sums of the stations it touched (their
-    whole series, so late days change streaks correctly) and the outcome
-    table is the sum over stations.
+    A batch costs what the months around its days hold, not the history of its stations.
     """
     work = workdir or run_folder(spark, "rain-streaks-stream")
-    rows = _rows(spark, folder, source, max_files)
-    raw_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    landing, sums_path = f"{work}/raw", f"{work}/station_sums"
+    days_path, changes_path = f"{work}/days", f"{work}/changes"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("station", "batch")
-            .parquet(landing)
-        )
-        landed = spark.read.schema(f"{raw_schema}, batch bigint").parquet(landing)
-        touched = landed.where(F.col("batch") == batch_id).select("station").distinct()
-        history = landed.drop("batch").join(touched, "station", "left_semi")
-        sums = rain.streak_sums(rain.tag_streaks(rain.qualifying_days(history)), ["station", "kind", "streak"])
-        # One marker row per touched station, so a station whose days no
-        # longer qualify has its old sums replaced too.
-        markers = touched.select(
-            "station", F.lit(None).cast("string").alias("kind"), F.lit(None).cast("int").alias("streak"),
-            F.lit(0).cast("bigint").alias("days"), F.lit(None).cast("bigint").alias("sum_next"), F.lit(0).cast("bigint").alias("cont"),
-        )
-        (
-            sums.select(markers.columns).unionByName(markers)
-            .repartition("station")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("station")
-            .parquet(sums_path)
-        )
-
-    run_available(rows.writeStream.foreachBatch(publish), f"{work}/checkpoint")
-    per_station = spark.read.schema(SUM_SCHEMA).parquet(sums_path).where(F.col("kind").isNotNull())
-    totals = per_station.groupBy("kind", "streak").agg(
-        F.sum("days").alias("days"), F.sum("sum_next").alias("sum_next"), F.sum("cont").alias("cont")
-    )
-    result = rain.outcome_table(totals)
+        add_streak_changes(batch, batch_id, days_path, changes_path)
+
+    run_available(_rows(spark, folder, source, max_files).writeStream.foreachBatch(publish), f"{work}/checkpoint")
+    result = streak_table(spark, changes_path)
     write_table(result, f"{work}/outcomes")
     return spark.read.schema(result.schema).parquet(f"{work}/outcomes")
+
+
+def _by_batch(rows: DataFrame, path: str, *parts: str) -> None:
+    """Write the rows of one batch; a replay of the batch replaces what it wrote before."""
+    writer = rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*parts, "batch").parquet(path)
+
+
+def add_streak_changes(batch: DataFrame, batch_id: int, days_path: str, changes_path: str) -> None:
+    """Store the station-days of a batch and by how much they change the streak sums of their stations.
+
+    A reading counts towards the streaks of the ten days after it, which need
+    ten days before them, so the months within eleven days of the batch are
+    worked out twice, without and with the batch, and the difference is
+    stored.  Days that the batch leaves alone cancel out.
+    """
+    spark = batch.sparkSession
+    new = rain.station_days(batch).where(F.col("obs_date").isNotNull())
+    new = new.select("station", "day", "name_null", "h", F.date_format("obs_date", "yyyy-MM").alias("month"), F.lit(batch_id).cast("bigint").alias("batch"))
+    _by_batch(new, days_path, "month")
+    stored = spark.read.schema(DAY_STATE).parquet(days_path)
+    own = stored.where(F.col("batch") == batch_id)
+    around = F.array(*[F.date_format(F.date_from_unix_date(F.col("day") + n), "yyyy-MM") for n in (-REACH, 0, REACH)])
+    # A few months for each month of the batch.
+    months = [r["month"] for r in own.select(F.explode(around).alias("month")).distinct().collect()]
+    known = stored.where(F.col("month").isin(months) & (F.col("batch") <= batch_id)).join(own.select("station").distinct(), "station", "left_semi")
+    sides = F.when(F.col("batch") < batch_id, F.array(F.lit(-1), F.lit(1))).otherwise(F.array(F.lit(1)))
+    days = known.select("station", "day", "h", F.explode(sides).alias("side")).where(F.col("h").isNotNull())
+    days = days.groupBy("station", "side", "day").agg(F.max("h").alias("h"))
+    tagged = rain.tag_streaks(rain.day_features(days, entity=["station", "side"]).where("qualifies"), ("side",))
+    side = F.col("side")
+    sums = tagged.groupBy("station", "kind", "streak").agg(
+        F.sum(side).alias("days"), F.sum(side * F.col("next_h")).alias("sum_next"), F.sum(side * F.col("continues").cast("int")).alias("cont")
+    )
+    readings = days.groupBy("station").agg(F.sum(side).alias("n_h"), F.sum(side * F.col("h")).alias("sum_h"))
+    # Of the earliest day, a row without a name counts.
+    firsts = own.groupBy("station").agg(F.min(F.struct("day", (~F.col("name_null")).alias("named"))).alias("first"))
+    gates = firsts.join(readings, "station", "left")
+    changes = sums.unionByName(gates, allowMissingColumns=True).withColumn("batch", F.lit(batch_id).cast("bigint"))
+    _by_batch(changes, changes_path)
+
+
+def streak_table(spark: SparkSession, changes_path: str) -> DataFrame:
+    """The streak outcomes that all stored changes add up to, for the stations that pass the gates of the streak study."""
+    changes = spark.read.schema(CHANGE_STATE).parquet(changes_path)
+    stations = changes.where(F.col("kind").isNull()).groupBy("station").agg(
+        F.min("first").alias("first"), F.coalesce(F.sum("n_h"), F.lit(0)).alias("n_h"), F.coalesce(F.sum("sum_h"), F.lit(0)).alias("sum_h")
+    )
+    usable = F.coalesce(rain.station_mean("sum_h", "n_h").between(*rain.MEAN_BOUNDS), F.lit(False))
+    kept = stations.where(F.col("first.named") & usable).select("station")
+    totals = changes.where(F.col("kind").isNotNull()).join(kept, "station", "left_semi").groupBy("kind", "streak").agg(
+        *[F.sum(c).alias(c) for c in ("days", "sum_next", "cont")]
+    )
+    return rain.outcome_table(totals)

@@ -110,6 +110,23 @@ def test_a_day_of_readings_leaves_stored_files_alone(spark, tmp_path):
     assert got["007", day(2002, 3)][0] == "Seven" and got["007", day(2001, 1)] == (None, 0.1, None) and got["8", day(2001, 1)] == ("Eight", None, "P")
 
 
+def test_a_day_of_readings_reads_only_the_months_around_it(spark, tmp_path):
+    # Made-up readings of two stations over half a year, then a late one that breaks a dry spell and a repeat.
+    schema = "station string, name string, obs_date string, dly_sum string, dly_sum_qf string"
+    start = dt.date(2001, 1, 1)
+    rows = [(s, "n", str(start + dt.timedelta(i)), str(i * 31 % 97 if s == "a" else 2), None) for s in ("a", "b") for i in range(180) if i != 150]
+    late = [("b", "n", str(start + dt.timedelta(150)), "70", None), rows[0], ("c", None, "2001-05-31", "1", None)]
+    days, changes = str(tmp_path / "days"), str(tmp_path / "changes")
+    rain_streams.add_streak_changes(spark.createDataFrame(rows, schema), 0, days, changes)
+    # A file that can't be read shows that the batch leaves its month alone.
+    with open(os.path.join(days, "month=2001-03", "batch=0", "broken.parquet"), "w") as broken:
+        broken.write("not a table")
+    for _ in range(2):  # a replay changes nothing
+        rain_streams.add_streak_changes(spark.createDataFrame([late[0], late[2]], schema), 1, days, changes)
+        both = spark.createDataFrame(rows + late, schema)
+        assert same(rain_streams.streak_table(spark, changes), rain_ops.streak_outcomes(rain_ops.qualifying_days(both)))
+
+
 def test_county_latest_stream_counts_each_row_once(spark, small_dir, staged, tmp_path):
     paths, landing = staged("county_counts", "obs_date")
     work = str(tmp_path / "work")
