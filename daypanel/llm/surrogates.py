@@ -1,15 +1,17 @@
 """Surrogates for personal data: the same entity gets the same stand-in everywhere.
 
-Detected are email addresses, phone numbers, card numbers, IP addresses,
-credentials (access keys, ``password=`` and ``token=`` values) and names that
-follow a title.  A stand-in keeps the kind and the format: digits become
+Detected are email addresses, phone numbers, card, bank account and social
+security numbers, IP addresses, credentials (access keys, ``password=`` and
+``token=`` values) and names that follow a title or a phrase such as "my name
+is".  A stand-in keeps the kind and the format: digits become
 digits and letters letters of the same case, addresses stay addresses, and a
 name keeps its script and the gender that its title gives.  It is drawn from
 a keyed hash, so that without the key it can't be traced back.
 
 Names are drawn for word by word, so that "Mr John Smith" and "Mr Smith" keep
 a surname in common, and the words of a name are replaced wherever else they
-stand in the same text, with or without a title.
+stand in the same text, with or without a title, unless they are ordinary
+words too.
 
 All distinct entities are drawn for together.  Where two get the same
 stand-in, or one gets a string that is itself an entity, one of them draws
@@ -20,6 +22,8 @@ Everything is built-in column functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,15 @@ from daypanel.llm.tables import bound, documents, stage
 MALE_TITLES = ("Mr", "Mister", "Sir", "Herr", "Monsieur", "Señor", "Don", "Г-н", "Господин", "Κύριος")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Señorita", "Doña", "Г-жа", "Госпожа", "Κυρία")
 NEUTRAL_TITLES = ("Dr", "Prof", "Professor", "Mx")
+#: What people say before their own name.
+INTRODUCTIONS = ("My name is", "my name is", "Mein Name ist", "mein Name ist", "Ich heiße", "ich heiße", "Je m'appelle", "je m'appelle", "Me llamo", "me llamo", "Mi nombre es", "mi nombre es")
+#: Words that stand after a name or are names themselves, and are no part of a name for being written with a capital.
+ORDINARY = (
+    "The A An This That These Those He She It They We You I His Her Its Their And Or But Nor So Yet As If When While Then Than Who Whom Which What Where Why How"
+    " Of In On At To For From By With Without Into Over Under After Before About Against Between Is Was Are Were Be Been Has Had Have Do Does Did Will Would Can Could"
+    " May Might Must Shall Should Not Never Also Only Said Says Went Goes Came Comes Made Makes Took Takes Gave Gives Got Gets Told Tells Asked Asks Left Leaves Met"
+    " Meets Won Wins Lost Loses Died Dies Wrote Writes Spoke Speaks Thinks Thought Wants Wanted Und Oder Aber Der Die Das Ist War Hat Et Ou Mais Le La Les Est Y El Los Es Fue"
+).split()
 
 #: Given names by script and gender.
 NAMES = {
@@ -47,22 +60,26 @@ SYLLABLES = {
 }
 
 
-def _title(titles: tuple[str, ...]) -> str:
-    return "|".join(titles)
-
+TITLES = "|".join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)
 
 #: Kinds in the order in which they are looked for; a name is taken without its title.
 PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+%-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?i:(?<=\bpassword=)|(?<=\btoken = \")|(?<=\btoken=)|(?<=\bapi_key=)|(?<=\bsecret=))[A-Za-z0-9+/_-]{8,256}",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "card": r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\w-])",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<![\w-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])",
-    "name": rf"(?<=\b(?:{_title(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)})\.? )\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "ipv6": r"(?<![\w:.])(?=[A-Fa-f:]{0,30}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    "iban": r"(?<![\w-])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w-])",
+    "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "card": r"(?<![\w-])3[47]\d\d[ -]?\d{6}[ -]?\d{5}(?![\w-])|(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\w-])",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<![\w-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])|(?<![\w-])0\d{2,4}[ -]\d{3,4}[ -]?\d{3,4}(?![\w-])",
+    "name": rf"(?<=\b(?:(?:{TITLES})\.?|{'|'.join(INTRODUCTIONS)}) )\p{{Lu}}\p{{L}}+(?: (?!(?:{'|'.join(ORDINARY)})\b)\p{{Lu}}\p{{L}}+)?",
 }
 ANY = "|".join(p.replace(r"([ -]?)", r"(?<gap>[ -]?)").replace(r"\1", r"\k<gap>") for p in PATTERNS.values())
+#: The title before an entity, which one match takes with it.
+TITLED = rf"\b(?:{TITLES})\.? "
+MATCH = rf"(?:{TITLED})?(?:{ANY})"
 #: What every match of ``ANY`` holds, cheap to look for.
-HINT = rf"@|AKIA|\d[ .-]?\d\d|\d\.\d{{1,3}}\.\d|(?i:password=|token ?=|api_key=|secret=)|\b(?:{_title(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)})\.? \p{{Lu}}"
+HINT = rf"@|AKIA|\d[ .-]?\d\d|\d\.\d{{1,3}}\.\d|[0-9A-Fa-f]::?[0-9A-Fa-f]{{1,4}}:|[0-9A-Fa-f]::[0-9A-Fa-f]|(?i:password=|token ?=|api_key=|secret=)|(?:\b(?:{TITLES})\.?|{'|'.join(INTRODUCTIONS)}) \p{{Lu}}"
 #: A name as ``PATTERNS`` finds it: a surname, or a given name and a surname.
 NAME = r"^\p{Lu}\p{L}+( \p{Lu}\p{L}+)?$"
 #: Between letters and all else.
@@ -80,21 +97,38 @@ def kind_of(entity: Column) -> Column:
     return F.when((out == "name") & ~entity.rlike(NAME), "secret").otherwise(out)
 
 
+def checked(entity: Column) -> Column:
+    """Whether the check digits of a bank account number are right (ISO 7064, modulo 97)."""
+    account = F.regexp_replace(entity, " ", "")
+    turned = F.split(F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 4)), "")
+    letter = lambda c: F.ascii(c) - 55
+
+    def remainder(rest: Column, c: Column) -> Column:
+        return F.when(c.between("0", "9"), (rest * 10 + F.ascii(c) - 48) % 97).when(c != "", (rest * 100 + letter(c)) % 97).otherwise(rest)
+
+    return F.aggregate(turned, F.lit(0), remainder) == 1
+
+
+def secret_key(spark: SparkSession) -> str:
+    """The key in the setting ``spark.daypanel.surrogates.key``, or else a new one, which nobody can test guesses with."""
+    return spark.conf.get("spark.daypanel.surrogates.key", None) or secrets.token_hex(16)
+
+
 def _digits(seed: Column, n: int) -> Column:
     """A number below ``n`` from a hash in hexadecimal."""
     return F.pmod(F.conv(F.substring(seed, 1, 12), 16, 10).cast("bigint"), F.lit(n))
 
 
-def same_format(text: Column, seed: Column) -> Column:
-    """``text`` with other letters and digits: case and all other characters stay."""
+def same_format(text: Column, seed: Column, letters: int = 26) -> Column:
+    """``text`` with other digits and other ones of the first ``letters`` letters: case and all other characters stay."""
     characters = F.split(text, "")
 
     def other(c: Column, i: Column) -> Column:
         draw = F.pmod(F.xxhash64(seed, i), F.lit(1 << 20))
         return (
             F.when(c.between("0", "9"), F.pmod(draw, F.lit(10)).cast("string"))
-            .when(c.between("a", "z"), F.char(F.pmod(draw, F.lit(26)) + 97))
-            .when(c.between("A", "Z"), F.char(F.pmod(draw, F.lit(26)) + 65))
+            .when(c.between("a", "z"), F.char(F.pmod(draw, F.lit(letters)) + 97))
+            .when(c.between("A", "Z"), F.char(F.pmod(draw, F.lit(letters)) + 65))
             .otherwise(c)
         )
 
@@ -128,7 +162,9 @@ def draw(kind: Column, entity: Column, gender: Column, key: str, turn: int) -> C
     drawn = (
         F.when(kind == "email", F.concat(same_format(F.substr(entity, F.lit(1), at - 1), seed), longer, F.lit("@mail"), _digits(seed, 10).cast("string"), F.lit(".example.org")))
         .when(kind == "ip", F.concat_ws(".", *[o.cast("string") for o in octet]))
-        # The country code of a phone number stays.
+        .when(kind == "ipv6", same_format(entity, seed, 6))
+        # The country of a bank account or phone number stays.
+        .when(kind == "iban", F.concat(F.substring(entity, 1, 2), same_format(F.substr(entity, F.lit(3)), seed)))
         .when((kind == "phone") & entity.startswith("+"), F.concat(F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)|^\+\d", 0), same_format(F.regexp_replace(entity, r"^\+\d{1,3}(?=\D)|^\+\d", ""), seed)))
         .when(kind == "name", _name(entity, gender, seed, turn))
         .otherwise(same_format(entity, seed))
@@ -142,18 +178,20 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     A draw counts if nobody drew the same before and it is not itself one of
     the entities; of several that draw the same at once, the least keeps it.
     """
-    open_ = entities.withColumn("kind", kind_of(F.col("entity")))
+    every = entities.withColumn("kind", kind_of(F.col("entity")))
+    # What only looks like a bank account number stays.
+    account = (F.col("kind") != "iban") | checked(F.col("entity"))
+    open_ = every.where(account)
     real = entities.select(F.col("entity").alias("surrogate"))
-    done: DataFrame | None = None
+    done = every.where(~account).select("entity", F.col("entity").alias("surrogate"))
     turn = 0
     while True:
         drawn = open_.withColumn("surrogate", draw(F.col("kind"), F.col("entity"), F.col("gender"), key, turn))
-        taken = real if done is None else real.unionByName(done.select("surrogate"))
+        taken = real.unionByName(done.select("surrogate"))
         first = drawn.groupBy("surrogate").agg(F.min("entity").alias("keeper")).join(taken, "surrogate", "left_anti")
         settled = drawn.join(first, "surrogate", "left").withColumn("own", F.coalesce(F.col("keeper") == F.col("entity"), F.lit(False)))
         settled = stage(settled.select("entity", "gender", "kind", "surrogate", "own"), "surrogates")
-        own = settled.where("own").select("entity", "surrogate")
-        done = own if done is None else done.unionByName(own)
+        done = done.unionByName(settled.where("own").select("entity", "surrogate"))
         open_ = settled.where("NOT own").select("entity", "gender", "kind")
         if open_.isEmpty():
             return done
@@ -165,7 +203,8 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
 
     ``key`` is the secret that the draws depend on: equal keys give equal
     stand-ins for equal entities, also in another run over the same corpus.
-    NULL and empty texts stay as they are; repeated rows stay equal.
+    NULL and empty texts stay as they are, long ones are read whole, repeated
+    rows stay equal, and an empty table stays empty.
 
     Texts without an entity pass straight through.  Of the others, only the
     entities and a digest of the text are shuffled to find the stand-ins.
@@ -176,24 +215,27 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     rows = docs.toDF(*names)
     holds = F.coalesce(F.col(body).rlike(HINT) & F.col(body).rlike(ANY), F.lit(False))
     digest = F.md5(body).alias("_digest")
-    found = rows.where(holds).select(digest, F.regexp_extract_all(body, F.lit(f"({ANY})"), F.lit(1)).alias("_found"), F.regexp_extract_all(body, F.lit(rf"(?:(\p{{L}}+(?:-\p{{L}}+)?)\.? )?({ANY})"), F.lit(1)).alias("_titles"))
+    found = rows.where(holds).select(digest, F.regexp_extract_all(body, F.lit(MATCH), F.lit(0)).alias("_found"))
     found = stage(found.dropDuplicates(["_digest"]), "entities")
-    title = F.get("_titles", F.col("at"))
+    each = found.select("_digest", F.posexplode("_found").alias("at", "_match"))
+    # A title belongs to the match, so it can't get to another entity.
+    each = each.select("_digest", "at", F.regexp_extract("_match", f"^{TITLED}", 0).alias("title"), F.regexp_replace("_match", f"^{TITLED}", "").alias("entity"))
+    title = F.regexp_replace("title", r"\.? $", "")
     gender = F.when(title.isin(*MALE_TITLES), "m").when(title.isin(*FEMALE_TITLES), "f").otherwise("x")
-    each = found.select("_digest", "_titles", F.posexplode("_found").alias("at", "entity")).withColumn("named", F.col("entity").rlike(NAME))
+    each = each.withColumn("named", F.col("entity").rlike(NAME))
     words = F.when(F.col("named"), F.split("entity", " ")).otherwise(F.array("entity"))
-    each = each.select("_digest", "at", "named", gender.alias("gender"), F.size(words).alias("words"), F.posexplode(words).alias("place", "entity"))
+    each = each.select("_digest", "at", "title", "named", gender.alias("gender"), F.size(words).alias("words"), F.posexplode(words).alias("place", "entity"))
     # Only the first of two words is a given name.
     each = each.withColumn("gender", F.when((F.col("words") == 2) & (F.col("place") == 0), F.col("gender")))
     drawn = surrogates(stage(each.groupBy("entity").agg(F.min("gender").alias("gender")), "entities"), key)
-    lists = each.join(drawn, "entity").groupBy("_digest").agg(F.array_sort(F.collect_list(F.struct("at", "place", "surrogate", "entity", "named"))).alias("_words"))
+    lists = each.join(drawn, "entity").groupBy("_digest").agg(F.array_sort(F.collect_list(F.struct("at", "place", "title", "surrogate", "entity", "named"))).alias("_words"))
 
     def with_next(word: Column, i: Column) -> Column:
         after = F.get("_words", i + 1)
-        return F.struct(word["place"].alias("place"), F.concat(word["surrogate"], F.when(after["place"] == 1, F.concat(F.lit(" "), after["surrogate"])).otherwise("")).alias("whole"))
+        return F.struct(word["place"].alias("place"), F.concat(F.when(word["place"] == 0, word["title"]).otherwise(""), word["surrogate"], F.when(after["place"] == 1, F.concat(F.lit(" "), after["surrogate"])).otherwise("")).alias("whole"))
 
     whole = F.filter(F.transform("_words", with_next), lambda w: w["place"] == 0)["whole"]
-    names_ = F.array_distinct(F.transform(F.filter("_words", lambda w: w["named"]), lambda w: F.struct(w["entity"], w["surrogate"])))
+    names_ = F.array_distinct(F.transform(F.filter("_words", lambda w: w["named"] & ~w["entity"].isin(*ORDINARY)), lambda w: F.struct(w["entity"], w["surrogate"])))
     lists = lists.select("_digest", whole.alias("_new"), F.map_from_entries(names_).alias("_names"))
 
     def without_names(part: Column) -> Column:
@@ -203,12 +245,12 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     # The parts between entities, each followed by the stand-in of its place.
     changed = rows.where(holds).withColumn("_digest", digest).join(lists, "_digest")
     new = bound(
-        F.split(body, ANY, -1),
+        F.split(body, MATCH, -1),
         lambda parts: F.array_join(F.transform(parts, lambda p, i: F.concat(without_names(p), F.coalesce(F.get("_new", i), F.lit("")))), ""),
     )
     return rows.where(~holds).unionByName(changed.withColumn(body, new).select(*names)).toDF(*columns)
 
 
-def document_surrogates(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+def document_surrogates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """All documents with personal data replaced."""
-    return replace_entities(documents(spark, folder, "*"), key)
+    return replace_entities(documents(spark, folder, "*"), key or secret_key(spark))
