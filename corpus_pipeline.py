@@ -31,7 +31,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put stand-ins in the place of personal data."""
-    return surrogates.replace_entities(docs, "corpus")
+    return surrogates.replace_entities(docs, surrogates.secret_key(spark))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
