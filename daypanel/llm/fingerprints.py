@@ -103,10 +103,12 @@ def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ordered = docs.select(key, text).repartitionByRange(down).sortWithinPartitions(down, F.col(text))
     walked = stage(ordered.mapInArrow(walk, schema), "fingerprints")
     edges = walked.where(F.col("_part").isNotNull())
-    # One row for each range.
+    # Only the numbers of the ranges are put in order together; texts are joined to them.
     by_part = Window.orderBy("_part")
-    after = F.coalesce(F.lead("_first").over(by_part), F.first("_first").over(by_part.rowsBetween(Window.unboundedPreceding, 0)))
-    closed = edges.withColumn("_next", after).select(key, "_last", "_next").mapInArrow(close, schema)
+    after = F.coalesce(F.lead("_part").over(by_part), F.first("_part").over(by_part.rowsBetween(Window.unboundedPreceding, 0)))
+    numbers = edges.select("_part").withColumn("_after", after)
+    firsts = edges.select(F.col("_part").alias("_after"), F.col("_first").alias("_next"))
+    closed = edges.select(key, "_part", "_last").join(numbers, "_part").join(firsts, "_after").select(key, "_last", "_next").mapInArrow(close, schema)
     done = walked.where(F.col("_part").isNull()).unionByName(closed).drop("_part", "_last", "_first")
     return done.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
