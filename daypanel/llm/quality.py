@@ -34,6 +34,8 @@ MEASURES = {
 }
 #: Size of the sketches: ranks are right to about 0.3%.
 SKETCH = 1000
+#: Shares at which values are read from a sketch.
+GRID = [(i + 0.5) / 200 for i in range(200)]
 
 
 def _covered(positions: Column) -> Column:
@@ -104,14 +106,44 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def limits(measured: DataFrame, group_columns: list[str], enough: int) -> DataFrame:
+def _quantiles(sketches: list[Column], counts: list[Column], wider: int, shares: tuple[float, ...]) -> list[Column]:
+    """Quantiles of a group to which ``wider`` documents of the next level are added, and to that level likewise.
+
+    ``sketches`` and ``counts`` go from the group to the whole corpus.  Each
+    level gives values at even shares, which weigh as much as the level does.
+    """
+
+    def weighted(values: Column, weight: Column) -> Column:
+        return F.transform(values, lambda v: F.struct(v.alias("value"), weight.alias("weight")))
+
+    left, points = F.lit(1.0), []
+    for i, (sketch, n) in enumerate(zip(sketches, counts, strict=True)):
+        part = F.lit(1.0) if i + 1 == len(sketches) else n / (n + wider)
+        points.append(weighted(F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, GRID))), left * part / len(GRID)))
+        left = left * (1 - part)
+    ordered = F.array_sort(F.concat(*points))
+
+    def reached(share: float) -> Column:
+        start = F.struct(F.lit(0.0).alias("seen"), F.lit(None).cast("double").alias("value"))
+
+        def step(so_far: Column, point: Column) -> Column:
+            seen = so_far["seen"] + point["weight"]
+            return F.struct(seen.alias("seen"), F.coalesce(so_far["value"], F.when(seen >= share, point["value"])).alias("value"))
+
+        return F.aggregate(ordered, start, step)["value"]
+
+    return [reached(share) for share in shares]
+
+
+def limits(measured: DataFrame, group_columns: list[str], wider: int) -> DataFrame:
     """Per group the highest value of each measure that is still kept: usual + spread x (usual - middle), by ``MEASURES``.
 
     Documents that fail outright have no say, and a group of only such ones has no row.
 
     Sketches are built per group and merged upwards (all columns, then one
-    fewer, down to the whole corpus); a group uses the first level that holds
-    ``enough`` documents.
+    fewer, down to the whole corpus).  A group's quantiles are those of its own
+    documents and ``wider`` ones of the level above: a handful of documents
+    follows the others, a large group itself, without a break between.
     """
     names = list(MEASURES)
     rates = _rates()
@@ -127,19 +159,16 @@ def limits(measured: DataFrame, group_columns: list[str], enough: int) -> DataFr
         merged = merged.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keep)], *merged.columns[len(keep) :])
         on = [out[k].eqNullSafe(merged[f"_k{i}"]) for i, k in enumerate(keep)]
         out = (out.join(merged, on) if on else out.crossJoin(F.broadcast(merged))).drop(*[f"_k{i}" for i in range(len(keep))])
-    last = len(group_columns)
+    levels = range(len(group_columns) + 1)
     tops = []
     for m, (quantile, spread, guard) in MEASURES.items():
-        chosen = F.col(f"{m}_{last}")
-        for level in range(last - 1, -1, -1):
-            chosen = F.when(F.col(f"_n{level}") >= enough, F.col(f"{m}_{level}")).otherwise(chosen)
-        usual, middle = (F.kll_sketch_get_quantile_double(chosen, F.lit(q)) for q in (quantile, 0.5))
+        usual, middle = _quantiles([F.col(f"{m}_{i}") for i in levels], [F.col(f"_n{i}") for i in levels], wider, (quantile, 0.5))
         tops.append(F.greatest(F.lit(guard), usual + spread * (usual - middle)).alias(f"max_{m}"))
     return out.select(*group_columns, *tops)
 
 
 def apply_rules(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ("lang", "source"), enough: int = 1000
+    docs: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ("lang", "source"), wider: int = 100
 ) -> DataFrame:
     """Counts and verdict for every row.
 
@@ -148,11 +177,12 @@ def apply_rules(
     words in repeated 5-word windows) and kept (false if base_failed or if a
     measure passes the limit of the row's group).  A NULL text counts as
     empty and fails.  A NULL language or source is a group like any other.
-    Repeated rows get equal verdicts.  Other columns of ``docs`` are ignored.
+    Long texts are measured whole, repeated rows get equal verdicts, and an
+    empty table gives an empty result.  Other columns of ``docs`` are ignored.
     """
     measured = stage(measures(docs, key, text, list(groups)), "quality-measures")
     columns = [f"_g{i}" for i in range(len(groups))]
-    tops = limits(measured, columns, enough)
+    tops = limits(measured, columns, wider)
     tops = tops.select(*[F.col(c).alias(f"{c}_of") for c in columns], *[f"max_{m}" for m in MEASURES])
     joined = measured.join(tops, [measured[c].eqNullSafe(tops[f"{c}_of"]) for c in columns], "left")
     within = F.lit(True)
