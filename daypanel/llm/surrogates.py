@@ -206,17 +206,18 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     NULL and empty texts stay as they are, long ones are read whole, repeated
     rows stay equal, and an empty table stays empty.
 
-    Texts without an entity pass straight through.  Of the others, only the
-    entities and a digest of the text are shuffled to find the stand-ins.
+    Texts without an entity pass straight through.  The others are stored with
+    what was found, so that the patterns are looked for once; only entities and
+    a digest of the text are shuffled to find the stand-ins.
     """
     columns = docs.columns
     names = [f"_c{i}" for i in range(len(columns))]
     body = names[columns.index(text)]
     rows = docs.toDF(*names)
     holds = F.coalesce(F.col(body).rlike(HINT) & F.col(body).rlike(ANY), F.lit(False))
-    digest = F.md5(body).alias("_digest")
-    found = rows.where(holds).select(digest, F.regexp_extract_all(body, F.lit(MATCH), F.lit(0)).alias("_found"))
-    found = stage(found.dropDuplicates(["_digest"]), "entities")
+    held = rows.where(holds).select("*", F.md5(body).alias("_digest"), F.regexp_extract_all(body, F.lit(MATCH), F.lit(0)).alias("_found"))
+    held = stage(held, "texts-with-entities")
+    found = stage(held.select("_digest", "_found").dropDuplicates(["_digest"]), "entities")
     each = found.select("_digest", F.posexplode("_found").alias("at", "_match"))
     # A title belongs to the match, so it can't get to another entity.
     each = each.select("_digest", "at", F.regexp_extract("_match", f"^{TITLED}", 0).alias("title"), F.regexp_replace("_match", f"^{TITLED}", "").alias("entity"))
@@ -243,7 +244,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
         return F.when(F.size("_names") > 0, F.array_join(replaced, "")).otherwise(part)
 
     # The parts between entities, each followed by the stand-in of its place.
-    changed = rows.where(holds).withColumn("_digest", digest).join(lists, "_digest")
+    changed = held.join(lists, "_digest")
     new = bound(
         F.split(body, MATCH, -1),
         lambda parts: F.array_join(F.transform(parts, lambda p, i: F.concat(without_names(p), F.coalesce(F.get("_new", i), F.lit("")))), ""),
