@@ -20,6 +20,9 @@ NEAR_KM = 50.0
 #: Distances below this count as this, so that a station next door doesn't outweigh all others without bound.
 LEAST_KM = 1.0
 HIGHEST_MEAN = 9900
+#: Upper ends of the distances, and the directions, by which the spread of rain is told apart.
+SPREAD_KM = (50, 100)
+DIRECTIONS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 
 def usable_days(raw: DataFrame) -> DataFrame:
@@ -93,6 +96,38 @@ def streak_outcomes_completed(spark: SparkSession, folder: str) -> DataFrame:
     return rain.streak_outcomes(counted.withColumn("next_h", F.col("next_h").cast("bigint")))
 
 
+def spread_by_direction(days: DataFrame, stations: DataFrame) -> DataFrame:
+    """How often rain at a station is followed by rain at others on the next day, by distance and direction.
+
+    ``pct_usual`` says how often those others are wet anyway.  Days are counted
+    for each pair of stations first, so directions are added up from few rows.
+    """
+    places = nearby.located(stations, "station")
+    pairs = nearby.neighbours(places, "station", SPREAD_KM[-1]).where(F.col("km") > 1e-6)
+    other = places.select(F.col("station").alias("other"), F.radians("lat").alias("lat2"), F.radians("lon").alias("lon2"))
+    lat, across = F.radians("lat"), F.col("lon2") - F.radians("lon")
+    bearing = F.degrees(F.atan2(F.sin(across) * F.cos("lat2"), F.cos(lat) * F.sin("lat2") - F.sin(lat) * F.cos("lat2") * F.cos(across)))
+    sector = F.pmod(F.floor((bearing + 22.5) / 45), F.lit(8)).cast("int")
+    band = F.when(F.col("km") <= SPREAD_KM[0], SPREAD_KM[0]).otherwise(SPREAD_KM[1])
+    placed = pairs.join(places, "station").join(other, "other").select("station", "other", band.alias("max_km"), F.get(F.array(*map(F.lit, DIRECTIONS)), sector).alias("direction"))
+
+    wet = (F.col("h") >= rain.WET_HUNDREDTHS).cast("int")
+    usual = days.groupBy(F.col("station").alias("other")).agg((F.avg(wet) * 100).alias("usual"))
+    next_days = days.select(F.col("station").alias("other"), (F.col("day") - 1).alias("day"), wet.alias("wet"))
+    asked = days.where(wet == 1).select("station", "day").join(placed, "station")
+    by_pair = asked.join(next_days, ["other", "day"]).groupBy("other", "max_km", "direction").agg(F.count(F.lit(1)).alias("cases"), F.sum("wet").alias("wet"))
+    sums = by_pair.join(usual, "other").select("max_km", "direction", "cases", "wet", (F.col("cases") * F.col("usual")).alias("usual"))
+    grid = days.sparkSession.createDataFrame([(k, d, 0) for k in SPREAD_KM for d in DIRECTIONS], "max_km int, direction string, cases bigint")
+    total = sums.unionByName(grid, allowMissingColumns=True).groupBy("max_km", "direction").agg(*[F.sum(c).alias(c) for c in ("cases", "wet", "usual")])
+    share = lambda c, by=1: F.when(F.col("cases") > 0, by * F.col(c) / F.col("cases"))
+    return total.select("max_km", "direction", "cases", share("wet", 100).alias("pct_wet"), share("usual").alias("pct_usual"))
+
+
+def rain_spread_by_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether rain at one station predicts rain at others the next day, by distance and compass direction."""
+    return spread_by_direction(usable_days(read_table(spark, folder, "station_rain")), read_table(spark, folder, "rain_stations"))
+
+
 def streaks_by_region(qualifying: DataFrame, stations: DataFrame) -> DataFrame:
     """The streak table for each (region, climate_zone) with qualifying days.
 

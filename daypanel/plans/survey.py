@@ -7,7 +7,7 @@ slices are listed, never summed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daypanel.functions.numeric import ratio_rounded
@@ -60,6 +60,36 @@ def load_survey_records(spark: SparkSession, folder: str) -> DataFrame:
     return clean.survey_records(read_table(spark, folder, "survey_records"))
 
 
+def coverage_changes(records: DataFrame) -> DataFrame:
+    """Per vaccine, dose, area and season: coverage against that of the season before, and whether they really differ.
+
+    ``records``: typed records.  Those of an area and season are pooled by
+    sample size.  A change counts as a rise or fall if it is larger than 1.96
+    standard errors of the difference of two sampled shares.
+    """
+    series = ["vaccine", "dose", "geography"]
+    chosen = records.where(
+        (F.col("geography_type") == "States/Local Areas") & (F.col("dimension_type") == "Age") & (F.col("dimension") == "35 Months")
+        & F.col("geography").isNotNull() & F.col("coverage").between(0, 100) & (F.col("sample_size") > 0)
+    ).distinct()
+    size = F.sum("sample_size")
+    pooled = chosen.groupBy(*series, "year_season").agg(size.alias("sample_size"), (F.sum(F.col("coverage") * F.col("sample_size")) / size).alias("coverage"))
+    pooled = pooled.withColumn("_variance", F.col("coverage") * (100 - F.col("coverage")) / F.col("sample_size"))
+    before = Window.partitionBy(*series).orderBy("year_season")
+    pairs = pooled.select(
+        *series, "year_season", F.lag("year_season").over(before).alias("previous_season"), "sample_size", "coverage",
+        F.lag("coverage").over(before).alias("previous_coverage"), F.sqrt(F.col("_variance") + F.lag("_variance").over(before)).alias("std_error"),
+    ).where(F.col("previous_season").isNotNull())
+    change = F.col("coverage") - F.col("previous_coverage")
+    verdict = F.when(F.abs(change) <= 1.96 * F.col("std_error"), "none").when(change > 0, "rise").otherwise("fall")
+    return pairs.withColumn("verdict", verdict)
+
+
+def survey_coverage_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Where coverage of three-year-olds rose or fell between seasons by more than sampling error explains."""
+    return coverage_changes(load_survey_records(spark, folder))
+
+
 def season_order(season: str) -> F.Column:
     """Sort key of a season: its first four characters as a year, a ranged season after the plain year."""
     return F.struct(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from daypanel.operators import clean, panel, ranking, stats
 from daypanel.plans import counties
 from daypanel.plans.counties import county_population
 from daypanel.plans.sqltext import sql_int, sql_iso_date, sql_us_date
-from daypanel.session import run_folder
+from daypanel.session import checkpointed, run_folder
 from daypanel.sources.sinks import write_table, write_with_rejects
 from daypanel.sources.tables import read_table
 
@@ -220,6 +221,43 @@ def mortality_income_adjusted(spark: SparkSession, folder: str, panel_path: str
     return income_adjusted(_stored_panel(spark, folder, panel_path), incomes)
 
 
+def within_effect(rows: DataFrame, exposure: str) -> tuple:
+    """(n, counties, slope, standard error) of the death rate on ``exposure`` with constants for each county and period.
+
+    County means are taken out first, by a window.  What is left of the few
+    period constants is fitted from one table of sums, so the constants of the
+    counties are never estimated.  Errors may be related within a county.
+    """
+    starts = [r[0] for r in rows.select("start_date").distinct().orderBy("start_date").collect()]  # one for each period
+    county = Window.partitionBy("fips")
+    values = {"x": F.col(exposure).cast("double"), "y": F.col("deaths_per_100k").cast("double")}
+    values |= {f"p{i}": (F.col("start_date") == F.lit(s)).cast("double") for i, s in enumerate(starts[1:])}
+    names = list(values)
+    left = rows.where(F.col(exposure).isNotNull() & F.col("deaths_per_100k").isNotNull()).select("fips", *[(v - F.avg(v).over(county)).alias(c) for c, v in values.items()])
+    products = [F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0)) for a in names for b in names]
+    found = left.agg(F.count(F.lit(1)), F.count_distinct("fips"), *products).first()
+    n, counties, sums = found[0], found[1], np.array(found[2:]).reshape(len(names), len(names))
+    periods = np.linalg.pinv(sums[2:, 2:], rcond=1e-12) @ sums[2:, :2]
+    inner = sums[:2, :2] - sums[:2, 2:] @ periods
+    if inner[0, 0] <= 1e-9 * max(sums[0, 0], 1e-300):
+        return n, counties, None, None
+    slope = float(inner[0, 1] / inner[0, 0])
+
+    def rest(name: str, column: int) -> Column:
+        return reduce(lambda a, b: a - b, [F.col(f"p{i}") * float(g) for i, g in enumerate(periods[:, column])], F.col(name))
+
+    scores = left.select("fips", rest("x", 0).alias("x"), rest("y", 1).alias("y")).groupBy("fips").agg(F.sum(F.col("x") * (F.col("y") - slope * F.col("x"))).alias("s"))
+    spread = scores.agg(F.sum(F.col("s") * F.col("s"))).first()[0]
+    return n, counties, slope, float(spread**0.5 / inner[0, 0]) if counties >= 3 else None
+
+
+def mortality_within_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a county has fewer deaths after its own vaccination rises, whatever else sets counties and periods apart."""
+    rows = checkpointed(vaccine_mortality_panel_monthly(spark, folder))
+    found = [(e, *within_effect(rows, e)) for e in EXPOSURES]
+    return spark.createDataFrame(found, "exposure string, n bigint, counties bigint, coefficient double, std_error double")
+
+
 def exposure_tier_rates(rows: DataFrame, exposure: str = "full_vax_per_100", count: int = 10) -> DataFrame:
     """Per period and exposure tier (deciles by default): counties, exposure range and pooled death rate.
 

@@ -121,3 +121,18 @@ def test_stations_without_a_region_form_their_own_group(spark):
         # Of twelve wet days, the tenth and eleventh have nine days before them and one after; both are day ten or more of the spell.
         assert got[*place, "wet", 10] == (2, 0.6, 100.0)
         assert got[*place, "dry", 1] == (0, None, None)
+
+
+def test_spread_of_rain_by_direction(spark):
+    # Made-up stations: b lies 33 km north-east of a, c 89 km west of a, d at the same spot as a.
+    places = spark.createDataFrame([("a", "0", "0"), ("b", "0.21", "0.21"), ("c", "0", "-0.8"), ("d", "0", "0")], PLACES)
+    days = {"a": {1: 50, 2: 0, 3: 80}, "b": {2: 60, 4: 10, 5: 0, 6: 0}, "c": {2: 0}, "d": {2: 99}}
+    table = spark.createDataFrame([(s, d, h) for s, own in days.items() for d, h in own.items()], "station string, day int, h bigint")
+    found = station_network.spread_by_direction(table, places).collect()
+    got = {(r["max_km"], r["direction"]): tuple(r)[2:] for r in found}
+    assert len(found) == len(got) == 16
+    # From a: wet on days 1 and 3, b is wet on day 2 and dry on day 4, and usually wet on one day of four.
+    assert got[50, "NE"] == (2, 50.0, 25.0)
+    # From b and d, wet on day 2: a is wet on day 3, as on two days of three.  c is dry after a's first day.
+    assert got[50, "SW"] == (1, 100.0, pytest.approx(200 / 3)) and got[100, "W"] == (1, 0.0, 0.0)
+    assert sum(n for n, _, _ in got.values()) == 4 and got[50, "N"] == (0, None, None)
