@@ -52,32 +52,11 @@ def streak(entity: str | list[str], day: str, state: Column, cap: int) -> Column
     return F.when(state, run).otherwise(F.lit(0)).cast("int")
 
 
-def with_full_history(df: DataFrame, entity: str, day: str, before: int, after: int = 1, name: str = "qualifies") -> DataFrame:
-    """Flag rows whose ``before`` previous calendar days and ``after`` next days all exist."""
-    return df.withColumn(name, full_history(entity, day, before, after))
-
-
 def with_next_day_value(df: DataFrame, entity: str, day: str, value: str, name: str) -> DataFrame:
     """The value on the next calendar day, NULL when that day has no row."""
     return df.withColumn(name, next_day_value(entity, day, value))
 
 
-def with_calendar_lag(df: DataFrame, entity: str, day: str, value: str, days: int, name: str) -> DataFrame:
-    """The value exactly ``days`` calendar days earlier, NULL when absent."""
-    w = calendar_window(entity, day).rangeBetween(-days, -days)
-    return df.withColumn(name, F.max(value).over(w))
-
-
-def with_streak(df: DataFrame, entity: str, day: str, state: Column, cap: int, name: str) -> DataFrame:
-    """Consecutive calendar days in ``state`` ending today, capped at ``cap`` (see ``streak``)."""
-    return df.withColumn(name, streak(entity, day, state, cap))
-
-
-def with_previous_present(df: DataFrame, entity: str, day: str, value: str, name: str) -> DataFrame:
-    """The value on the previous row of the entity (the previous present date)."""
-    return df.withColumn(name, F.lag(value).over(calendar_window(entity, day)))
-
-
 def with_run_ids(df: DataFrame, entity: str, day: str, state: Column, name: str = "run") -> DataFrame:
     """Number maximal runs of consecutive calendar days in ``state``.
 

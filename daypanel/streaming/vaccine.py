@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypanel.operators import panel
+from daypanel.operators import merge, panel
 from daypanel.plans import vaccine
 from daypanel.plans.counties import county_population
 from daypanel.session import checkpointed, run_folder
@@ -107,9 +106,8 @@ def vaccination_panel_incremental(
             )
 
     run_available(snapshots.writeStream.foreachBatch(publish), f"{work}/checkpoint")
-    try:
-        current = spark.read.schema(STORED_PANEL_SCHEMA).parquet(panel_path)
-    except AnalysisException:
+    current = merge.existing(spark, panel_path, STORED_PANEL_SCHEMA)
+    if current is None:
         # No snapshot date has received rows yet.
-        return spark.createDataFrame([], STORED_PANEL_SCHEMA).select(*PANEL_COLUMNS)
+        current = spark.createDataFrame([], STORED_PANEL_SCHEMA)
     return current.select(*PANEL_COLUMNS)
