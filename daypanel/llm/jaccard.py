@@ -3,9 +3,11 @@
 Every run samples one shingle of each text, the least under the run's hash
 function, so that two texts share it as often as their sets overlap.  Texts
 with the same sample fall into a bucket.  Small buckets are compared pair by
-pair; large ones are split again on further samples, which no other run uses.
-Runs are repeated until a pair at the threshold is found with the wanted
-probability, even if every bucket that it is in is split.
+pair.  Large ones are split again and again on fresh samples, as long as that
+tells their texts apart; a bucket whose texts share most fresh samples holds
+near copies, whose links all have to be counted, so it is compared in blocks.
+Runs are repeated until a pair at the threshold is found with the
+wanted probability, even if every bucket that it is in is split.
 
 Equal sets are one node from the start, so copies cost nothing, and a link
 found in several buckets counts once: in the first bucket that both texts share.
@@ -27,19 +29,21 @@ from daypanel.llm.components import components
 from daypanel.llm.shingles import MinHash, mix, shingle_set
 from daypanel.llm.tables import documents, groups, slices, stage
 
-#: Texts that are compared pair by pair, further samples for each split, and splits.
+#: Texts, and shingles of texts, that are compared pair by pair in one task.
 BUCKET = 4000
+SHINGLES = 4_000_000
+#: Fresh samples for each split, and splits of a bucket at most.
 BRANCHES = 3
-LEVELS = 2
-#: Samples of a run: its own, then those of its splits.
-SAMPLES = 1 + LEVELS * BRANCHES
+LEVELS = 8
+#: Mean similarity of a bucket's texts from which on splits send more rows than a comparison in blocks.
+ALIKE = 0.4
 #: Odd multipliers that make one number of the parts of a sample.
 STEPS = np.array([2 * k + 1 for k in range(0, 16_000, 1000)], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=4)
-def sampler(samples: int) -> MinHash:
-    return MinHash(samples, seed=10)
+def sampler(samples: int, level: int) -> MinHash:
+    return MinHash(samples, seed=10 + level)
 
 
 def runs_for(threshold: float, recall: float, width: int = 1) -> int:
@@ -52,57 +56,75 @@ def set_id(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def sampled(docs: DataFrame, runs: int, key: str, text: str, width: int = 1) -> DataFrame:
-    """``key``, set_id (equal for equal shingle sets) and ``SAMPLES`` samples of every text for each run.
+def sampled(docs: DataFrame, count: int, key: str, text: str, width: int = 1, level: int = 0) -> DataFrame:
+    """``key``, set_id (equal for equal shingle sets), n_shingles and ``count`` samples of every text.
 
-    A run's own sample is drawn from ``width`` hash functions, those of its splits from one each.
+    A sample is drawn from ``width`` hash functions; every ``level`` has functions of its own.
     """
-    each = width + SAMPLES - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             sets = [shingle_set(t.as_py()) for t in batch.column(text)]
-            least = np.array([sampler(runs * each)(s) for s in sets]).astype(np.uint64).reshape(-1, each)
-            parts = np.column_stack([least[:, :width] @ STEPS[:width], least[:, width:]])
-            rows = (mix(parts) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            drawn = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * runs * SAMPLES, pa.int32()), pa.array(rows.ravel()))
+            least = np.array([sampler(count * width, level)(s) for s in sets]).astype(np.uint64).reshape(-1, count, width)
+            rows = (mix(least @ STEPS[:width]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            drawn = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * count, pa.int32()), pa.array(rows.ravel()))
             ids = pa.array([set_id(s) if len(s) else None for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(key), ids, drawn], [key, "set_id", "samples"])
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(key), ids, sizes, drawn], [key, "set_id", "n_shingles", "samples"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, set_id binary, samples array<int>")
-
-
-def buckets(nodes: DataFrame, runs: int, size: int = BUCKET, levels: int = LEVELS) -> DataFrame:
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, set_id binary, n_shingles bigint, samples array<int>")
+
+
+def _split(large: DataFrame, docs: DataFrame, nodes: DataFrame, runs: int, level: int, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """The parts of ``large`` buckets under fresh samples, and the rows of buckets that are too much alike to be split."""
+    firsts = nodes.join(large.select("set_id").distinct(), "set_id").select(F.col("first").alias(key))
+    fresh = sampled(docs.select(key, text).join(firsts, key), runs * BRANCHES, key, text, level=level).dropDuplicates(["set_id"])
+    drawn = stage(large.join(fresh.select("set_id", "samples"), "set_id"), f"split{level}")
+    # Two texts share a sample as often as their sets overlap, so shared samples tell the mean similarity.
+    sizes = drawn.select("bucket", "members", F.posexplode("samples").alias("at", "sample")).groupBy("bucket", "at", "sample")
+    sizes = sizes.agg(F.count(F.lit(1)).alias("n"), F.first("members").alias("members"))
+    n, members = F.col("n").cast("double"), F.col("members").cast("double")
+    shared = F.sum(n * (n - 1)) / F.first(members * (members - 1)) / (runs * BRANCHES)
+    alike = stage(sizes.groupBy("bucket").agg(shared.alias("similarity")).where(F.col("similarity") > ALIKE).select("bucket"), f"alike{level}")
+    own = F.slice("samples", F.col("run") * BRANCHES + 1, BRANCHES)
+    parts = drawn.join(alike, "bucket", "left_anti").select("*", F.posexplode(own).alias("branch", "sample"))
+    parts = parts.select("set_id", "n_shingles", "run", F.xxhash64("bucket", "branch", "sample").alias("bucket"))
+    return parts, large.join(alike, "bucket", "left_semi")
+
+
+def _blocks(large: DataFrame, size: int) -> DataFrame:
+    """(bucket, set_id): members dealt to blocks, every two of which meet in a bucket of their own, so no pair is lost."""
+    blocks = F.least("members", F.ceil(F.greatest(2 * F.col("members") / size, 2 * F.col("shingles") / SHINGLES)))
+    own = large.select("bucket", "set_id", blocks.alias("blocks"), F.pmod(F.xxhash64("set_id"), blocks).alias("own"))
+    met = own.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return met.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "set_id")
+
+
+def buckets(docs: DataFrame, nodes: DataFrame, runs: int, key: str, text: str, size: int = BUCKET) -> DataFrame:
     """(bucket, set_id) for every bucket of two texts or more.
 
-    Buckets of more than ``size`` are split ``levels`` times at most, each
-    time on ``BRANCHES`` further samples; a pair that shares none of them is
-    lost to this run, which ``runs_for`` allows for.  What is still large then
-    holds texts that are nearly all alike: its members are dealt to blocks,
-    and every two blocks meet in a bucket of their own, which loses no pair.
+    Buckets of more than ``size`` texts or ``SHINGLES`` shingles are split,
+    each time on ``BRANCHES`` fresh samples; a pair that shares none of them
+    is lost to this run, which ``runs_for`` allows for.  Buckets whose texts are
+    alike (near copies of each other) are compared in blocks instead.
     """
-    now = nodes.select("set_id", "samples", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("at"))
-    now = now.select("set_id", "at", F.slice("samples", F.col("at") * SAMPLES + 1, SAMPLES).alias("samples"))
-    now = now.select("set_id", "samples", F.xxhash64("at", F.get("samples", F.lit(0))).alias("bucket"))
+    now = nodes.select("set_id", "n_shingles", F.posexplode("samples").alias("run", "sample"))
+    now = now.select("set_id", "n_shingles", "run", F.xxhash64("run", "sample").alias("bucket"))
     done = []
-    for level in range(levels + 1):
-        sizes = now.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    for level in range(LEVELS + 1):
+        sizes = now.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("shingles")).where("members > 1")
         held = stage(now.join(sizes, "bucket"), f"buckets{level}")
-        done.append(held.where(F.col("members") <= size).select("bucket", "set_id"))
-        large = held.where(F.col("members") > size)
+        small = (F.col("members") <= size) & (F.col("shingles") <= SHINGLES)
+        done.append(held.where(small).select("bucket", "set_id"))
+        large = held.where(~small)
         if large.isEmpty():
             break
-        if level < levels:
-            step = F.explode(F.sequence(F.lit(BRANCHES * level + 1), F.lit(BRANCHES * (level + 1)))).alias("at")
-            further = large.select("set_id", "samples", "bucket", step)
-            now = further.select("set_id", "samples", F.xxhash64("bucket", "at", F.get("samples", F.col("at"))).alias("bucket"))
-        else:
-            blocks = F.ceil(2 * F.col("members") / size)
-            own = large.select("bucket", "set_id", blocks.alias("blocks"), F.pmod(F.xxhash64("set_id"), blocks).alias("own"))
-            met = own.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            pair = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")
-            done.append(met.select(pair, "set_id"))
+        if level == LEVELS:
+            done.append(_blocks(large, size))
+            break
+        now, alike = _split(large, docs, nodes, runs, level + 1, key, text)
+        done.append(_blocks(alike, size))
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
@@ -201,13 +223,14 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     (shingle sets) linked with this one, n_copies the rows with an equal set,
     itself included.  A text of fewer than five words is one shingle.  Texts
     without a word (or NULL) form no links and are each a class of their own.
-    Repeated rows are copies.  Other columns of ``docs`` are ignored.
+    Repeated rows are copies.  Long texts are compared whole.  Other columns of
+    ``docs`` are ignored; an empty table gives an empty result.
     """
     runs = runs_for(threshold, recall, width)
     drawn = stage(sampled(docs, runs, key, text, width), "jaccard-samples")
-    nodes = drawn.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("n_copies"), F.first("samples").alias("samples"))
+    nodes = drawn.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("n_copies"), F.first("n_shingles").alias("n_shingles"), F.first("samples").alias("samples"))
     nodes = stage(nodes, "jaccard-nodes")
-    placed = stage(buckets(nodes, runs), "jaccard-buckets")
+    placed = stage(buckets(docs, nodes, runs, key, text), "jaccard-buckets")
     found = stage(verified(docs, nodes, placed, threshold, key, text), "jaccard-links")
     links = found.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("n_links"))
     tied = components(found.select("a", "b"))
@@ -222,10 +245,10 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
 def one_of_each(docs: DataFrame, text: str = "text", threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of every class of near copies; columns unchanged.
 
-    Rows are told apart by all of their columns, so repeated rows become one.
+    Rows are told apart by 128 bits of all their columns, so repeated rows become one.
     """
     names = [f"_c{i}" for i in range(len(docs.columns))]
-    rows = docs.toDF(*names).withColumn("_row", F.xxhash64(*names))
+    rows = docs.toDF(*names).withColumn("_row", F.concat_ws(" ", F.xxhash64(*names), F.xxhash64(F.lit(1), *names)))
     classes = similar_texts(rows, "_row", names[docs.columns.index(text)], threshold)
     keepers = classes.where(F.col("_row") == F.col("class_id")).select("_row")
     return rows.join(keepers, "_row", "left_semi").dropDuplicates(["_row"]).select(*names).toDF(*docs.columns)
