@@ -131,6 +131,11 @@ def buckets(docs: DataFrame, nodes: DataFrame, runs: int, key: str, text: str, s
     return out.distinct()
 
 
+def _strips(n: int) -> list[slice]:
+    """Some rows of a table of all pairs at a time, so that only results are held for all of them."""
+    return [slice(start, start + 256) for start in range(0, n, 256)]
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections."""
     if len(sets) == 2:
@@ -147,12 +152,13 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     out = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
+    width = 1024
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [start, start + width])
         block = np.zeros((len(sets), width), np.float32)
         block[owner[a:b], column[a:b] - start] = 1
-        out += block @ block.T
+        for strip in _strips(len(sets)):
+            out[strip] += block[strip] @ block.T
     return out
 
 
@@ -163,7 +169,10 @@ def links_of(bucket: int, ids: list[bytes], joined: list[list[int]], sets: list[
     """
     sizes = np.array([len(s) for s in sets])
     inner = _overlaps(sets)
-    linked = inner >= threshold * (sizes[:, None] + sizes[None, :] - inner) - 1e-3
+    linked = np.empty(inner.shape, bool)
+    for strip in _strips(len(ids)):
+        linked[strip] = inner[strip] >= threshold * (sizes[strip, None] + sizes[None, :] - inner[strip]) - 1e-3
+    del inner
     np.fill_diagonal(linked, False)
     if not linked.any():
         return []
@@ -172,13 +181,14 @@ def links_of(bucket: int, ids: list[bytes], joined: list[list[int]], sets: list[
     held = np.zeros((len(ids), len(earlier)), np.float32)
     for i, own in enumerate(joined):
         held[i, [column[b] for b in own if b < bucket]] = 1
-    counts = (linked & (held @ held.T == 0)).sum(axis=1)
+    counts = np.concatenate([(linked[strip] & (held[strip] @ held.T == 0)).sum(axis=1) for strip in _strips(len(ids))])
     rank = np.empty(len(ids), np.int64)
     order = sorted(range(len(ids)), key=ids.__getitem__)
     rank[order] = np.arange(len(ids))
     least = rank.copy()
     while True:
-        lower = np.minimum(least, np.where(linked, least[None, :], len(ids)).min(axis=1))
+        near = [np.where(linked[strip], least[None, :], len(ids)).min(axis=1) for strip in _strips(len(ids))]
+        lower = np.minimum(least, np.concatenate(near))
         if (lower == least).all():
             break
         least = lower
