@@ -78,7 +78,8 @@ def sampled(docs: DataFrame, count: int, key: str, text: str, width: int = 1, le
 
 def _split(large: DataFrame, docs: DataFrame, nodes: DataFrame, runs: int, level: int, key: str, text: str) -> tuple[DataFrame, DataFrame]:
     """The parts of ``large`` buckets under fresh samples, and the rows of buckets that are too much alike to be split."""
-    firsts = nodes.join(large.select("set_id").distinct(), "set_id").select(F.col("first").alias(key))
+    # Stored first, so that Spark knows its size: while it is small, the texts are filtered where they are read.
+    firsts = stage(nodes.join(large.select("set_id").distinct(), "set_id").select(F.col("first").alias(key)), f"firsts{level}")
     fresh = sampled(docs.select(key, text).join(firsts, key), runs * BRANCHES, key, text, level=level).dropDuplicates(["set_id"])
     drawn = stage(large.join(fresh.select("set_id", "samples"), "set_id"), f"split{level}")
     # Two texts share a sample as often as their sets overlap, so shared samples tell the mean similarity.
