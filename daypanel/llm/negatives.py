@@ -139,7 +139,7 @@ def _tile(packed: dict) -> dict[str, np.ndarray]:
     return {c: np.frombuffer(packed[c], np.int64).reshape(-1, packed[f"{c}_width"]) for c in packed if f"{c}_width" in packed}
 
 
-def _best(anchors: DataFrame, candidates: DataFrame, parts: int, strips: int, places: int, size: int, bounds: Callable) -> DataFrame:
+def _best(anchors: DataFrame, candidates: DataFrame, strips: int, places: int, size: int, bounds: Callable) -> DataFrame:
     """(anchor_id, place, id, score): the best candidates of every anchor in each of ``places`` heaps of ``size``.
 
     ``bounds`` gives the lowest and highest scores of each heap for a tile of
@@ -169,12 +169,11 @@ def _best(anchors: DataFrame, candidates: DataFrame, parts: int, strips: int, pl
                         ["anchor_id", "place", "id", "score"],
                     )
 
-    def numbers(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
-
-    one = anchors.select("part", numbers(strips).alias("strip"), F.struct(*anchors.columns[1:]).alias("anchors"))
-    other = candidates.select("strip", numbers(parts).alias("part"), F.struct(*candidates.columns[1:]).alias("candidates"))
-    found = one.join(other, ["part", "strip"]).select("anchors", "candidates").mapInArrow(run, "anchor_id bigint, place int, id bigint, score bigint")
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(strips - 1).cast("bigint")))
+    one = anchors.select(copies.alias("strip"), F.struct(*anchors.columns[1:]).alias("anchors"))
+    other = candidates.select("strip", F.struct(*candidates.columns[1:]).alias("candidates"))
+    # Spark's estimate knows neither the size of a tile nor the number of copies; by it, all copies would pass through the driver.
+    found = one.join(other.hint("merge"), "strip").select("anchors", "candidates").mapInArrow(run, "anchor_id bigint, place int, id bigint, score bigint")
     order = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
 
@@ -211,10 +210,10 @@ def hard_negatives(
         known = np.where(score == NONE, 0, score)
         return np.where(score == NONE, 1, -(-low * known // 100)), np.where(score == NONE, 0, high * known // 100), False
 
-    near = stage(_best(tiles(chosen, parts, "part"), candidates, parts, strips, 1, positives, any_score), "negatives-positives")
+    near = stage(_best(tiles(chosen, parts, "part"), candidates, strips, 1, positives, any_score), "negatives-positives")
     listed = F.transform(F.array_sort(F.collect_list(F.struct("rank", "score"))), lambda p: p["score"])
     with_scores = chosen.join(near.groupBy(F.col("anchor_id").alias("id")).agg(listed.alias("positives")), "id")
-    far = _best(tiles(with_scores, parts, "part"), candidates, parts, strips, positives, negatives, windows)
+    far = _best(tiles(with_scores, parts, "part"), candidates, strips, positives, negatives, windows)
     named = near.select("anchor_id", (F.col("rank") - 1).alias("place"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score"))
     out = far.join(named, ["anchor_id", "place"])
     return out.select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

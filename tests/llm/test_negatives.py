@@ -58,3 +58,10 @@ def test_repeated_rows_count_once_and_empty_tables_give_nothing(spark):
     assert list(map(tuple, negatives.hard_negatives(docs, first).collect())) == [(0, 1, 1, 2, 65536, 32768)]
     assert negatives.hard_negatives(docs.limit(0), first).count() == 0
     assert negatives.hard_negatives(docs, F.lit(None).cast("boolean")).count() == 0
+
+
+def test_copies_of_tiles_do_not_pass_through_the_driver(spark):
+    rows = spark.createDataFrame([(k, [1.0, k / 8], k % 2, "") for k in range(40)], SCHEMA)
+    plan = negatives.hard_negatives(rows, F.col("vec_id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and "strip#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
