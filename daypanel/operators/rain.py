@@ -5,9 +5,9 @@ exact; they are turned into inches only on output.
 
 The shape of the work is:
 
-1. ``station_days``: one row per (station, date) from the raw rows, a
-   partial aggregate, so repeated rows and hot stations collapse before any
-   shuffle by station.
+1. ``station_days``: one row per (station, date) from the raw rows, dealt out
+   by both, so repeated rows and hot stations collapse before any shuffle by
+   station.
 2. ``with_station_gates``: per-station gates (earliest row unnamed, station mean out
    of bounds) as unordered windows over the station partition.
 3. ``day_features``: calendar windows (history, next day, streaks) over the
@@ -69,13 +69,14 @@ def station_days(raw: DataFrame, start: dt.date | None = START, end: dt.date | N
         in_range = in_range & (d >= F.lit(start))
     if end is not None:
         in_range = in_range & (d <= F.lit(end))
+    rows = raw.select(
+        "station",
+        d.alias("obs_date"),
+        F.col("name").isNull().alias("name_null"),
+        F.when(in_range, clean_reading(raw)).alias("h"),
+    )
     return (
-        raw.select(
-            "station",
-            d.alias("obs_date"),
-            F.col("name").isNull().alias("name_null"),
-            F.when(in_range, clean_reading(raw)).alias("h"),
-        )
+        series.dealt_out(rows, "station", "obs_date")
         .groupBy("station", "obs_date", series.day_number(d).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("raw_rows"),

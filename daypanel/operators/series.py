@@ -25,6 +25,17 @@ def calendar_window(entity: str | list[str], day: str = "day"):
     return Window.partitionBy(*keys).orderBy(day)
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys``, to be grouped or ordered where they arrive.
+
+    Daily rows are so alike that a small file or shuffle block holds many
+    millions of them.  Grouped as they are read, they would all sit in one
+    task's memory; so would they if adaptive execution merged small blocks,
+    which it doesn't do for a given number of parts.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def full_history(entity: str | list[str], day: str, before: int, after: int = 1) -> Column:
     """True when the ``before`` previous calendar days and ``after`` next days all have rows."""
     w = calendar_window(entity, day)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.functions.parse import INTEGER_TEXT, parse_iso_date
-from daypanel.operators import merge, rain
+from daypanel.operators import merge, rain, series
 from daypanel.session import run_folder
 from daypanel.sources.sinks import write_table
 from daypanel.sources.tables import read_table
@@ -145,7 +145,7 @@ def add_streak_changes(batch: DataFrame, batch_id: int, days_path: str, changes_
     known = stored.where(F.col("month").isin(months) & (F.col("batch") <= batch_id)).join(own.select("station").distinct(), "station", "left_semi")
     sides = F.when(F.col("batch") < batch_id, F.array(F.lit(-1), F.lit(1))).otherwise(F.array(F.lit(1)))
     days = known.select("station", "day", "h", F.explode(sides).alias("side")).where(F.col("h").isNotNull())
-    days = days.groupBy("station", "side", "day").agg(F.max("h").alias("h"))
+    days = series.dealt_out(days, "station", "side").groupBy("station", "side", "day").agg(F.max("h").alias("h"))
     tagged = rain.tag_streaks(rain.day_features(days, entity=["station", "side"]).where("qualifies"), ("side",))
     side = F.col("side")
     sums = tagged.groupBy("station", "kind", "streak").agg(
@@ -153,7 +153,10 @@ def add_streak_changes(batch: DataFrame, batch_id: int, days_path: str, changes_
     )
     readings = days.groupBy("station").agg(F.sum(side).alias("n_h"), F.sum(side * F.col("h")).alias("sum_h"))
     # Of the earliest day, a row without a name counts.
-    firsts = own.groupBy("station").agg(F.min(F.struct("day", (~F.col("name_null")).alias("named"))).alias("first"))
+    # Both are packed into one number, for which a task keeps one value for each station instead of sorting its rows.
+    packed = F.min(F.col("day").cast("bigint") * 2 + (~F.col("name_null")).cast("int"))
+    first = F.struct(F.shiftright("packed", 1).cast("int").alias("day"), (F.col("packed").bitwiseAND(1) == 1).alias("named"))
+    firsts = own.groupBy("station").agg(packed.alias("packed")).select("station", first.alias("first"))
     gates = firsts.join(readings, "station", "left")
     changes = sums.unionByName(gates, allowMissingColumns=True).withColumn("batch", F.lit(batch_id).cast("bigint"))
     _by_batch(changes, changes_path)

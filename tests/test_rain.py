@@ -175,3 +175,9 @@ def test_seasons_split_the_streak_table(spark):
     assert [seasons[dt.date(2005, m, 1)] for m in (12, 1, 2, 3, 6, 9, 11)] == [
         "winter", "winter", "winter", "spring", "summer", "autumn", "autumn"
     ]
+
+
+def test_station_days_are_not_grouped_as_they_are_read(spark):
+    # A file of many alike rows would otherwise sit in one task's memory.
+    plan = rain.station_days(spark.createDataFrame(rows_for("A", [1, 2]), SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
