@@ -72,18 +72,19 @@ def read_days(spark: SparkSession, target: str) -> DataFrame:
 def append_new_days(target: str, batch: DataFrame) -> None:
     """Append the station-days of ``batch`` that are new, or raise a value of what the table has.
 
-    Stored files are never rewritten.  Only the years of the batch are read;
-    their list is short whatever the size of the batch.
+    Stored files are never rewritten.  A batch adds one file to each of its
+    stations, whatever years it covers, under the last year of the batch.  So
+    files of years before the batch are not read.
     """
-    new = batch.withColumn("year", F.year("obs_date"))
-    years = [r["year"] for r in new.select("year").distinct().collect()]
-    if not years:
+    first, last = batch.agg(F.min("obs_date"), F.max("obs_date")).first()
+    if first is None:
         return
-    rows = new.withColumn("_stored", F.lit(False))
+    rows = batch.withColumn("_stored", F.lit(False))
     stored = merge.existing(batch.sparkSession, target, DAY_SCHEMA)
     if stored is not None:
-        rows = rows.unionByName(stored.where(F.col("year").isin(years)).withColumn("_stored", F.lit(True)))
-    best = rows.groupBy("station", "year", "obs_date").agg(
+        near = stored.where((F.col("year") >= first.year) & F.col("obs_date").between(first, last))
+        rows = rows.unionByName(near.drop("year").withColumn("_stored", F.lit(True)))
+    best = series.dealt_out(rows, "station", "obs_date").groupBy("station", "obs_date").agg(
         F.bool_or("_stored").alias("_stored"),
         *[F.max(v).alias(v) for v in DAY_VALUES],
         *[F.max(F.when(F.col("_stored"), F.col(v))).alias(f"_{v}") for v in DAY_VALUES],
@@ -91,9 +92,9 @@ def append_new_days(target: str, batch: DataFrame) -> None:
     same = F.col("_stored")
     for v in DAY_VALUES:
         same = same & F.col(v).eqNullSafe(F.col(f"_{v}"))
-    # A station's year has at most 366 rows, so one file each is no burden on a task.
-    fresh = best.where(~same).select("station", "year", "obs_date", *DAY_VALUES).repartition("station", "year")
-    fresh.write.mode("append").partitionBy("station", "year").parquet(target)
+    # A station has at most one row for each day of its history, so one file each is no burden on a task.
+    fresh = best.where(~same).select("station", F.lit(last.year).alias("year"), "obs_date", *DAY_VALUES)
+    series.dealt_out(fresh, "station").write.mode("append").partitionBy("station", "year").parquet(target)
 
 
 def rain_streaks_stream(

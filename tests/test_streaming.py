@@ -110,6 +110,18 @@ def test_a_day_of_readings_leaves_stored_files_alone(spark, tmp_path):
     assert got["007", day(2002, 3)][0] == "Seven" and got["007", day(2001, 1)] == (None, 0.1, None) and got["8", day(2001, 1)] == ("Eight", None, "P")
 
 
+def test_a_long_history_takes_one_file_for_each_station(spark, tmp_path):
+    # Made-up readings: three stations over thirty years, then an early day that comes late.
+    target = str(tmp_path / "days")
+    schema = "station string, obs_date date, name string, inches double, flag string"
+    rows = [(s, dt.date(y, 5, 1), "n", 0.1, None) for s in "abc" for y in range(1990, 2020)]
+    late = [("a", dt.date(1991, 5, 2), "n", 0.2, None), rows[0]]
+    for batch, files in ((rows, 3), (late, 4), (late, 4)):
+        rain_streams.append_new_days(target, spark.createDataFrame(batch, schema))
+        assert sum(f.endswith(".parquet") for _, _, names in os.walk(target) for f in names) == files
+    assert sorted(map(tuple, rain_streams.read_days(spark, target).collect())) == sorted([*rows, late[0]])
+
+
 def test_a_day_of_readings_reads_only_the_months_around_it(spark, tmp_path):
     # Made-up readings of two stations over half a year, then a late one that breaks a dry spell and a repeat.
     schema = "station string, name string, obs_date string, dly_sum string, dly_sum_qf string"
