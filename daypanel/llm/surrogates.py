op7_pii_surrogates: test texts for each kind of entity apart before the full patterns

Symptom: op7_pii_surrogates took 1785 JVM seconds a GB over 0.10 GB, for documents of which 7 % hold an entity.
Evidence: the quick test for such texts was one pattern with some 50 alternatives, all tried at every character; it took three quarters of the search. The pattern of names looked back for a title at every character, too.
Fix: one test for each kind, each beginning with a character that few places have; titles are looked for only at capitals.
Effect: at 0.6 GB of input CPU 1332 -> 451 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 10763 -> 3010 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.62 -> 12.61 GB, longest task 119 -> 43 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 532 -> 241 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -61,6 +61,8 @@ SYLLABLES = {
 
 
 TITLES = "|".join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)
+#: What stands before a name.
+CALLED = rf"(?<=\b(?:(?:{TITLES})\.?|{'|'.join(INTRODUCTIONS)}) )"
 
 #: Kinds in the order in which they are looked for; a name is taken without its title.
 PATTERNS = {
@@ -72,14 +74,13 @@ PATTERNS = {
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])3[47]\d\d[ -]?\d{6}[ -]?\d{5}(?![\w-])|(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\w-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<![\w-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])|(?<![\w-])0\d{2,4}[ -]\d{3,4}[ -]?\d{3,4}(?![\w-])",
-    "name": rf"(?<=\b(?:(?:{TITLES})\.?|{'|'.join(INTRODUCTIONS)}) )\p{{Lu}}\p{{L}}+(?: (?!(?:{'|'.join(ORDINARY)})\b)\p{{Lu}}\p{{L}}+)?",
+    # The capital is looked for first: only there is it worth looking back for a title.
+    "name": rf"(?=\p{{Lu}}){CALLED}\p{{Lu}}\p{{L}}+(?: (?!(?:{'|'.join(ORDINARY)})\b)\p{{Lu}}\p{{L}}+)?",
 }
 ANY = "|".join(p.replace(r"([ -]?)", r"(?<gap>[ -]?)").replace(r"\1", r"\k<gap>") for p in PATTERNS.values())
-#: The title before an entity, which one match takes with it.
-TITLED = rf"\b(?:{TITLES})\.? "
+#: The title before an entity, which one match takes with it.  All titles begin with a capital, which is quick to look for.
+TITLED = rf"(?=\p{{Lu}})\b(?:{TITLES})\.? "
 MATCH = rf"(?:{TITLED})?(?:{ANY})"
-#: What every match of ``ANY`` holds, cheap to look for.
-HINT = rf"@|AKIA|\d[ .-]?\d\d|\d\.\d{{1,3}}\.\d|[0-9A-Fa-f]::?[0-9A-Fa-f]{{1,4}}:|[0-9A-Fa-f]::[0-9A-Fa-f]|(?i:password=|token ?=|api_key=|secret=)|(?:\b(?:{TITLES})\.?|{'|'.join(INTRODUCTIONS)}) \p{{Lu}}"
 #: A name as ``PATTERNS`` finds it: a surname, or a given name and a surname.
 NAME = r"^\p{Lu}\p{L}+( \p{Lu}\p{L}+)?$"
 #: Between letters and all else.
@@ -88,6 +89,22 @@ EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
 ROUNDS = 8
 
 
+def may_hold(text: Column) -> Column:
+    """Whether ``text`` has something that every match of ``ANY`` has.
+
+    Each test begins with a character that few places in a text have.  As
+    alternatives of one pattern they would all be tried at every character.
+    """
+    return (
+        text.contains("@")
+        | text.contains("AKIA")
+        | text.rlike(r"\d(?:[ .-]?\d\d|\.\d{1,3}\.\d)")
+        | text.rlike(r":(?<=[0-9A-Fa-f]:)(?::?[0-9A-Fa-f]{1,4}:|:[0-9A-Fa-f])")
+        | (text.contains("=") & text.rlike(r"(?i:password=|token ?=|api_key=|secret=)"))
+        | text.rlike(rf" (?=\p{{Lu}}){CALLED}")
+    )
+
+
 def kind_of(entity: Column) -> Column:
     out = F.lit("name")
     for kind, pattern in list(PATTERNS.items())[-2::-1]:
@@ -214,7 +231,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     names = [f"_c{i}" for i in range(len(columns))]
     body = names[columns.index(text)]
     rows = docs.toDF(*names)
-    holds = F.coalesce(F.col(body).rlike(HINT) & F.col(body).rlike(ANY), F.lit(False))
+    holds = F.coalesce(may_hold(F.col(body)) & F.col(body).rlike(ANY), F.lit(False))
     held = rows.where(holds).select("*", F.md5(body).alias("_digest"), F.regexp_extract_all(body, F.lit(MATCH), F.lit(0)).alias("_found"))
     held = stage(held, "texts-with-entities")
     found = stage(held.select("_digest", "_found").dropDuplicates(["_digest"]), "entities")
