rain_daily_stream_dedup: read stored days without a shuffle where none was appended again

Symptom: rain_daily_stream_dedup shuffled 82 MB over 2.9 million rows, which take 6 MB as stored.
Evidence: all rows were shuffled three times: to drop repeats of a batch, to write a file for each station, and once more when the table was read, for repeats of other batches, even if there were none.
Fix: a row that adds to a station-day of the table is marked; reading groups only the dates from the first to the last marked row. Tables without the mark are grouped whole, as before.
Effect: at 1 GB of input CPU 748 -> 644 s, shuffle 1.07 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 42 MB; at 6 GB of input CPU 2995 -> 2458 s, shuffle 6.40 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.81 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 638 -> 168 MB; with hot keys, at 1 GB of input CPU 781 -> 642 s, shuffle 1.07 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 42 MB.

@@ -20,7 +20,8 @@ from daypanel.streaming.sources import run_available, stream_files, stream_table
 
 DAY_VALUES = ["name", "inches", "flag"]
 DAY_COLUMNS = ["station", "obs_date", *DAY_VALUES]
-DAY_SCHEMA = "obs_date date, name string, inches double, flag string, station string, year int"
+# again: the table had the station-day before; tables stored without this column have NULL.
+DAY_SCHEMA = "obs_date date, name string, inches double, flag string, again boolean, station string, year int"
 # Days by which a reading reaches the streak sums of other days: ten on, or one back, and the history of those.
 REACH = rain.WET_CAP + 1
 DAY_STATE = "station string, day int, name_null boolean, h bigint, month string, batch bigint"
@@ -62,11 +63,21 @@ def rain_daily_stream_dedup(
 
 
 def read_days(spark: SparkSession, target: str) -> DataFrame:
-    """One row per (station, date) of the appended days: the largest value of each column, a non-NULL name among them."""
+    """One row per (station, date) of the appended days: the largest value of each column, a non-NULL name among them.
+
+    Only dates from the first to the last that was appended again can have
+    several rows for a station, so only those are shuffled to be grouped.
+    """
     stored = merge.existing(spark, target, DAY_SCHEMA)
     if stored is None:
         stored = spark.createDataFrame([], DAY_SCHEMA)
-    return stored.groupBy("station", "obs_date").agg(*[F.max(v).alias(v) for v in DAY_VALUES]).select(*DAY_COLUMNS)
+    again = stored.where(F.col("again") | F.col("again").isNull())
+    first, last = again.agg(F.min("obs_date"), F.max("obs_date")).first()
+    if first is None:
+        return stored.select(*DAY_COLUMNS)
+    repeated = F.col("obs_date").between(first, last)
+    best = stored.where(repeated).groupBy("station", "obs_date").agg(*[F.max(v).alias(v) for v in DAY_VALUES])
+    return stored.where(~repeated).select(*DAY_COLUMNS).unionByName(best)
 
 
 def append_new_days(target: str, batch: DataFrame) -> None:
@@ -79,11 +90,12 @@ def append_new_days(target: str, batch: DataFrame) -> None:
     first, last = batch.agg(F.min("obs_date"), F.max("obs_date")).first()
     if first is None:
         return
-    rows = batch.withColumn("_stored", F.lit(False))
+    # Folders are named after stations, and one without a name is stored like NULL.
+    rows = batch.withColumn("station", F.nullif("station", F.lit(""))).withColumn("_stored", F.lit(False))
     stored = merge.existing(batch.sparkSession, target, DAY_SCHEMA)
     if stored is not None:
         near = stored.where((F.col("year") >= first.year) & F.col("obs_date").between(first, last))
-        rows = rows.unionByName(near.drop("year").withColumn("_stored", F.lit(True)))
+        rows = rows.unionByName(near.drop("year", "again").withColumn("_stored", F.lit(True)))
     best = series.dealt_out(rows, "station", "obs_date").groupBy("station", "obs_date").agg(
         F.bool_or("_stored").alias("_stored"),
         *[F.max(v).alias(v) for v in DAY_VALUES],
@@ -93,7 +105,7 @@ def append_new_days(target: str, batch: DataFrame) -> None:
     for v in DAY_VALUES:
         same = same & F.col(v).eqNullSafe(F.col(f"_{v}"))
     # A station has at most one row for each day of its history, so one file each is no burden on a task.
-    fresh = best.where(~same).select("station", F.lit(last.year).alias("year"), "obs_date", *DAY_VALUES)
+    fresh = best.where(~same).select("station", F.lit(last.year).alias("year"), "obs_date", *DAY_VALUES, F.col("_stored").alias("again"))
     series.dealt_out(fresh, "station").write.mode("append").partitionBy("station", "year").parquet(target)
 
 

@@ -122,6 +122,28 @@ def test_a_long_history_takes_one_file_for_each_station(spark, tmp_path):
     assert sorted(map(tuple, rain_streams.read_days(spark, target).collect())) == sorted([*rows, late[0]])
 
 
+def test_only_dates_with_repeats_are_shuffled_to_be_read(spark, tmp_path):
+    # Made-up readings, among them stations without a key or a name.
+    schema = "station string, obs_date date, name string, inches double, flag string"
+    day = lambda n: dt.date(2001, 3, n)
+    rows = [(s, day(n), None, 0.1, None) for s in ("a", "b") for n in (1, 2, 3)] + [(None, day(1), "x", 0.2, None), ("", day(1), "y", 0.1, None)]
+    target = str(tmp_path / "days")
+    rain_streams.append_new_days(target, spark.createDataFrame(rows * 2, schema))
+    days = rain_streams.read_days(spark, target)
+    assert "Exchange" not in days._jdf.queryExecution().executedPlan().toString()
+    once = {**{(s, day(n)): (None, 0.1, None) for s in ("a", "b") for n in (1, 2, 3)}, (None, day(1)): ("y", 0.2, None)}
+    rows_of = lambda df: sorted(((tuple(r[:2]), tuple(r[2:])) for r in df.collect()), key=str)
+    assert rows_of(days) == sorted(once.items(), key=str)
+    rain_streams.append_new_days(target, spark.createDataFrame([("a", day(2), "A", 0.0, "Q"), ("c", day(9), None, None, None)], schema))
+    once |= {("a", day(2)): ("A", 0.1, "Q"), ("c", day(9)): (None, None, None)}
+    assert rows_of(rain_streams.read_days(spark, target)) == sorted(once.items(), key=str)
+    # A table stored without the mark of repeats is grouped whole.
+    old = str(tmp_path / "old")
+    spark.read.schema(rain_streams.DAY_SCHEMA).parquet(target).drop("again").write.partitionBy("station", "year").parquet(old)
+    assert rows_of(rain_streams.read_days(spark, old)) == sorted(once.items(), key=str)
+    assert rain_streams.read_days(spark, str(tmp_path / "none")).isEmpty()
+
+
 def test_a_day_of_readings_reads_only_the_months_around_it(spark, tmp_path):
     # Made-up readings of two stations over half a year, then a late one that breaks a dry spell and a repeat.
     schema = "station string, name string, obs_date string, dly_sum string, dly_sum_qf string"
